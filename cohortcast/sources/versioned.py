@@ -1,0 +1,155 @@
+"""Output tables whose writes replace earlier rows without deleting any file.
+
+Each write adds an immutable version folder and then appends one commit row per key it
+replaces (a run date, or a run date and segment). Readers take, per key, the latest committed
+version. A write that stops part way leaves an uncommitted version that no reader sees, so a
+rerun simply writes again; nothing is ever removed, so a path handed in by a caller is never
+at risk. Old versions stay readable for audits until an operator prunes them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Up to this many (key, version) pairs are broadcast when selecting current rows.
+_BROADCAST_KEYS = 100_000
+
+
+def new_version() -> str:
+    """A version id that sorts in write order: UTC time to the microsecond, then a random tag."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+class VersionedTable:
+    """A folder of versioned data plus a commit log, keyed by ``keys`` (possibly none).
+
+    ``schema`` lists every column, keys included. ``subpartitions`` are extra folder levels
+    inside a version (for example one folder per segment of an export). ``fmt`` and
+    ``options`` choose the file format.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        keys: tuple[str, ...] = (),
+        subpartitions: tuple[str, ...] = (),
+        fmt: str = "parquet",
+        options: dict[str, str] | None = None,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = tuple(keys)
+        self.subpartitions = tuple(subpartitions)
+        self.fmt = fmt
+        self.options = dict(options or {})
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.root}/data"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/commits"
+
+    def _partition_columns(self) -> list[str]:
+        return [*self.keys, "version", *self.subpartitions]
+
+    def _file_schema(self) -> T.StructType:
+        parts = self._partition_columns()
+        fields = [f for f in self.schema.fields if f.name not in parts]
+        by_name = {f.name: f for f in self.schema.fields}
+        part_fields = [by_name[p] if p in by_name else T.StructField(p, T.StringType(), True) for p in parts]
+        return T.StructType(fields + part_fields)
+
+    def _commit_schema(self) -> T.StructType:
+        by_name = {f.name: f for f in self.schema.fields}
+        return T.StructType(
+            [by_name[k] for k in self.keys]
+            + [T.StructField("version", T.StringType(), False), T.StructField("committed_at", T.TimestampType(), False)]
+        )
+
+    def write_version(self, df: DataFrame, repartition: list[str] | None = None) -> str:
+        """Write ``df`` as a new, not yet committed version; return its id."""
+        version = new_version()
+        out = df.select(*[F.col(f.name) for f in self.schema.fields]).withColumn("version", F.lit(version))
+        if repartition:
+            out = out.repartition(*repartition)
+        writer = out.write.mode("append").partitionBy(*self._partition_columns())
+        if self.options:
+            writer = writer.options(**self.options)
+        writer.format(self.fmt).save(self.data_path)
+        return version
+
+    def commit(self, version: str, replaced: DataFrame | None = None) -> None:
+        """Publish ``version`` for every key row in ``replaced`` (the whole table when keyless)."""
+        if self.keys:
+            if replaced is None:
+                raise ValueError("a keyed table needs the keys a version replaces")
+            rows = replaced.select(*self.keys).distinct()
+        else:
+            rows = self.spark.range(1).select()
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = rows.select(
+            *self.keys, F.lit(version).alias("version"), F.lit(now).cast("timestamp").alias("committed_at")
+        )
+        self.spark.createDataFrame(rows.collect(), self._commit_schema()).write.mode("append").parquet(
+            self.commits_path
+        )
+
+    def write(self, df: DataFrame, replaced: DataFrame | None = None, repartition: list[str] | None = None) -> str:
+        """Write and commit in one step."""
+        version = self.write_version(df, repartition)
+        self.commit(version, replaced)
+        return version
+
+    def _read_files(self) -> DataFrame:
+        reader = self.spark.read.schema(self._file_schema())
+        if self.options:
+            reader = reader.options(**self.options)
+        return reader.format(self.fmt).load(self.data_path)
+
+    def latest_versions(self) -> list:
+        """Per key, the latest committed version. The commit log has one row per key and write."""
+        try:
+            commits = self.spark.read.schema(self._commit_schema()).parquet(self.commits_path)
+        except AnalysisException:
+            return []
+        return commits.groupBy(*self.keys).agg(F.max("version").alias("version")).collect()
+
+    def _current(self, data: DataFrame, latest: list) -> DataFrame:
+        # A static filter on the version folder prunes every file of other versions at planning time;
+        # the join then keeps, within those versions, only the keys each one still owns.
+        versions = sorted({r["version"] for r in latest})
+        picked = data.where(F.col("version").isin(versions))
+        if not self.keys:
+            return picked
+        owned = self.spark.createDataFrame(latest, self._commit_schema()[: len(self.keys) + 1])
+        if len(latest) <= _BROADCAST_KEYS:
+            owned = F.broadcast(owned)
+        return picked.join(owned, [*self.keys, "version"])
+
+    def read(self) -> DataFrame:
+        """The current rows: for every key, the rows of its latest committed version."""
+        latest = self.latest_versions()
+        if not latest:
+            return self.spark.createDataFrame([], self.schema)
+        try:
+            data = self._read_files()
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+        return self._current(data, latest).select(*[F.col(f.name) for f in self.schema.fields])
+
+    def read_current_files(self) -> DataFrame:
+        """Current rows with the file each came from, for checking what was written."""
+        latest = self.latest_versions()
+        data = self._read_files().withColumn("file", F.input_file_name())
+        return self._current(data, latest)
