@@ -75,12 +75,11 @@ _HOLDERS_B2B = """(
         SELECT h.email FROM eligible AS h
         WHERE h.run_date = e.run_date AND h.day_offset = 2
           AND h.subscription_type NOT IN ('UNIV') AND h.product_code = 'DIGITAL_IMPRESO')"""
-SEGMENT_FILTERS = {
+SEGMENT_RULES = {
     "a1": "day_offset = 1 AND subscription_type NOT IN ('FIDE', 'UNIV', 'CORTESIA')",
     "b1": "day_offset = 1 AND subscription_type = 'FIDELIZACION'",
     "b2a": "day_offset = 2 AND subscription_type NOT IN ('UNIV') AND product_code = 'DIGITAL_SIN_CLUB'",
-    "b2b": "day_offset = 2 AND subscription_type NOT IN ('UNIV') AND product_code = 'DIGITAL_CON_CLUB'"
-    f" AND raw_email NOT IN {_HOLDERS_B2B}",
+    "b2b": "day_offset = 2 AND subscription_type NOT IN ('UNIV') AND product_code = 'DIGITAL_CON_CLUB'",
     "b2c": "day_offset = 2 AND subscription_type NOT IN ('UNIV') AND product_code = 'DIGITAL_CLUB_IMPRESO'",
     "b3": "day_offset = 3 AND subscription_type NOT IN ('UNIV')",
     "b4": "day_offset = 4 AND subscription_type NOT IN ('UNIV')",
@@ -88,6 +87,7 @@ SEGMENT_FILTERS = {
     "b6": "day_offset = 12 AND subscription_type NOT IN ('UNIV')",
     "b7": "day_offset = 19 AND subscription_type NOT IN ('UNIV')",
 }
+SEGMENT_FILTERS = {**SEGMENT_RULES, "b2b": SEGMENT_RULES["b2b"] + f" AND raw_email NOT IN {_HOLDERS_B2B}"}
 SEGMENT_POSITIONS = {s: i + 1 for i, s in enumerate(SEGMENT_FILTERS)}
 
 _KEPT = "kept AS (\n" + "\n    UNION ALL\n".join(

@@ -21,6 +21,10 @@ from pyspark.sql import types as T
 _BROADCAST_KEYS = 100_000
 
 
+def _column(name: str):
+    return F.col(f"`{name}`")
+
+
 def new_version() -> str:
     """A version id that sorts in write order: UTC time to the microsecond, then a random tag."""
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -80,7 +84,7 @@ class VersionedTable:
     def write_version(self, df: DataFrame, repartition: list[str] | None = None) -> str:
         """Write ``df`` as a new, not yet committed version; return its id."""
         version = new_version()
-        out = df.select(*[F.col(f.name) for f in self.schema.fields]).withColumn("version", F.lit(version))
+        out = df.select(*[_column(f.name) for f in self.schema.fields]).withColumn("version", F.lit(version))
         if repartition:
             out = out.repartition(*repartition)
         writer = out.write.mode("append").partitionBy(*self._partition_columns())
@@ -146,7 +150,7 @@ class VersionedTable:
             data = self._read_files()
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
-        return self._current(data, latest).select(*[F.col(f.name) for f in self.schema.fields])
+        return self._current(data, latest).select(*[_column(f.name) for f in self.schema.fields])
 
     def read_current_files(self) -> DataFrame:
         """Current rows with the file each came from, for checking what was written."""

@@ -25,10 +25,10 @@ def duck(location: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
