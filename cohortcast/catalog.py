@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortcast import schemas
 from cohortcast.functions.text import export_clean
+from cohortcast.sources.local import local_frame
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def default_catalog(spark: SparkSession, project_id: str = DEFAULT_PROJECT) -> D
         (sid, pos, name, project_id, f"segment-{sid}", f"campaign-{sid}", tpl, days, s_in, s_out, p_in, p_out, excl)
         for sid, pos, name, tpl, days, s_in, s_out, p_in, p_out, excl in DEFAULT_SEGMENTS
     ]
-    return spark.createDataFrame(rows, schemas.SEGMENT_CATALOG)
+    return local_frame(spark, rows, schemas.SEGMENT_CATALOG)
 
 
 def list_rule(value: Column, allow: Column, deny: Column) -> Column:

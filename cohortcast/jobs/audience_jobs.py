@@ -13,6 +13,7 @@ from cohortcast.jobs import defaults as d
 from cohortcast.operators import audience as aud
 from cohortcast.operators import rules, selection
 from cohortcast.sources import tables
+from cohortcast.sources.local import local_frame
 
 
 def _sources(spark: SparkSession, location: str) -> tables.Sources:
@@ -174,6 +175,8 @@ def other_plan_holders(
 ) -> DataFrame:
     """Distinct normalized addresses holding a segment's excluded plan in the same cohort."""
     st = aud.audience_stages(_sources(spark, location), _catalog(spark, catalog), run_date)
+    if st.holders is None:
+        return local_frame(spark, [], "run_date date, segment_id string, email string")
     return st.holders.select("run_date", "segment_id", "email")
 
 

@@ -80,12 +80,11 @@ def joined_lines(
     (activation day, recipient, subscription type, plan code); ``n_lines`` then counts the
     combinations each row stands for, so sums over it equal row counts of the full join.
     """
-    activation_days = F.broadcast(days.keys.select("activation_date").distinct())
+    activation_date = F.to_date("activated_at")
     orders = (
         live_orders(sources.subscription_orders, policy)
-        .where(days.activation_window())
-        .select("order_id", "subscription_type", F.to_date("activated_at").alias("activation_date"))
-        .join(activation_days, "activation_date", "left_semi")
+        .where(days.activation_window() & activation_date.isin(list(days.activation_dates)))
+        .select("order_id", "subscription_type", activation_date.alias("activation_date"))
     )
     lines = brand_lines(sources.order_lines, policy).select("order_id", "recipient_id", "product_code")
     cohort = lines.join(orders, "order_id")
@@ -118,7 +117,7 @@ class AudienceStages:
     eligible: DataFrame
     by_segment: DataFrame
     ruled: DataFrame
-    holders: DataFrame
+    holders: DataFrame | None
     kept: DataFrame
     recipients: DataFrame
 
@@ -138,17 +137,47 @@ def audience_stages(
     eligible = expand_days(suppress(joined_raw, sources.hard_bounces), days)
     rules = F.broadcast(catalog.select(*_RULE_COLUMNS))
     by_segment = eligible.join(rules, "day_offset")
-    subscribed = by_segment.where(subscription_rule())
-    ruled = subscribed.where(product_rule())
-    # Holders of the excluded plan: normalized addresses in the same cohort and subscription rules.
-    holders = (
-        subscribed.where(F.col("exclude_product").isNotNull() & (F.col("product_code") == F.col("exclude_product")))
+    ruled = by_segment.where(subscription_rule() & product_rule())
+    holders = plan_holders(sources, catalog, days, policy)
+    kept = exclude_holders(ruled, holders) if holders is not None else ruled
+    recipients = kept.groupBy("run_date", "segment_id", "email", "name").agg(F.sum("n_lines").alias("n_lines"))
+    return AudienceStages(days, joined, eligible, by_segment, ruled, holders, kept, recipients)
+
+
+def excluded_plans(catalog: DataFrame) -> list[str]:
+    """Plan codes whose holders some catalog segment leaves out (configuration: a few values)."""
+    rows = catalog.where(F.col("exclude_product").isNotNull()).select("exclude_product").distinct().collect()
+    return sorted(r[0] for r in rows)
+
+
+def plan_holders(
+    sources: Sources, catalog: DataFrame, days: CohortDays, policy: Policy = DEFAULT_POLICY
+) -> DataFrame | None:
+    """Normalized addresses holding a segment's excluded plan in the segment's cohort.
+
+    Holders are eligible rows (every shared filter and suppression) that pass the segment's
+    subscription rules and carry the excluded plan code. Only lines with an excluded code can
+    make a holder, so this pass reads the lines through a plan-code filter the scan applies;
+    with no exclusion in the catalog there is no pass at all (``None``).
+    """
+    codes = excluded_plans(catalog)
+    if not codes:
+        return None
+    narrowed = Sources(
+        sources.contacts,
+        sources.subscribers,
+        sources.order_lines.where(F.col("product_code").isin(codes)),
+        sources.subscription_orders,
+        sources.hard_bounces,
+    )
+    rows = expand_days(suppress(joined_lines(narrowed, days, policy), sources.hard_bounces), days)
+    rules = F.broadcast(catalog.where(F.col("exclude_product").isNotNull()).select(*_RULE_COLUMNS))
+    return (
+        rows.join(rules, "day_offset")
+        .where(subscription_rule() & (F.col("product_code") == F.col("exclude_product")))
         .select("run_date", "segment_id", "email")
         .distinct()
     )
-    kept = exclude_holders(ruled, holders)
-    recipients = kept.groupBy("run_date", "segment_id", "email", "name").agg(F.sum("n_lines").alias("n_lines"))
-    return AudienceStages(days, joined, eligible, by_segment, ruled, holders, kept, recipients)
 
 
 def exclude_holders(rows: DataFrame, holders: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast import catalog as cat
+from cohortcast.sources.local import local_frame
 from cohortcast.functions.clock import elapsed_label, next_run_time, ntz_literal, same_day
 
 
 def _names(spark: SparkSession, jobs: list[str] | tuple[str, ...]) -> DataFrame:
-    return spark.createDataFrame([(j,) for j in dict.fromkeys(jobs)], "job_name string")
+    return local_frame(spark, [(j,) for j in dict.fromkeys(jobs)], "job_name string")
 
 
 def ledger_lookup(ledger: DataFrame, jobs: list[str] | tuple[str, ...]) -> DataFrame:

@@ -93,14 +93,14 @@ def contact_quality(contacts: DataFrame, subscribers: DataFrame, policy: Policy
     return rows.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def _rules_applied(rows: DataFrame, catalog: DataFrame, holders: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _rules_applied(rows: DataFrame, catalog: DataFrame, holders: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     rules = F.broadcast(
         catalog.select(
             "segment_id", "day_offset", "subscription_in", "subscription_not_in", "product_in", "product_not_in", "exclude_product"
         )
     )
     ruled = rows.join(rules, "day_offset").where(subscription_rule() & product_rule())
-    return ruled, exclude_holders(ruled, holders)
+    return ruled, (exclude_holders(ruled, holders) if holders is not None else ruled)
 
 
 def eligibility_funnel(orders: DataFrame, stages: AudienceStages, catalog: DataFrame, run_dates: list[dt.date]) -> DataFrame:

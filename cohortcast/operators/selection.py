@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortcast.catalog import DEFAULT_POLICY, Policy
 from cohortcast.functions.clock import ntz_literal
 from cohortcast.functions.text import normalize_email, valid_email
+from cohortcast.sources.local import local_frame
 
 
 def valid_contacts(contacts: DataFrame) -> DataFrame:
@@ -64,6 +65,7 @@ class CohortDays:
     keys: DataFrame
     start: dt.date
     end: dt.date
+    activation_dates: tuple[dt.date, ...] = ()
 
     def activation_window(self, column: str = "activated_at"):
         c = F.col(column)
@@ -80,8 +82,9 @@ def cohort_days(spark: SparkSession, run_dates: list[dt.date], offsets: list[int
     rows = [(r, int(n), r - dt.timedelta(days=int(n))) for r in run_dates for n in sorted(set(offsets))]
     if not rows:
         raise ValueError("no run dates or no day offsets")
-    keys = spark.createDataFrame(rows, "run_date date, day_offset int, activation_date date")
-    return CohortDays(keys, min(r[2] for r in rows), max(r[2] for r in rows))
+    keys = local_frame(spark, rows, "run_date date, day_offset int, activation_date date")
+    days = tuple(sorted({r[2] for r in rows}))
+    return CohortDays(keys, days[0], days[-1], days)
 
 
 def cohort_orders(orders: DataFrame, days: CohortDays) -> DataFrame:

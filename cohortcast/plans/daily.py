@@ -23,6 +23,7 @@ from cohortcast.operators import audience as aud
 from cohortcast.operators import campaigns as camp
 from cohortcast.operators import ledger as led
 from cohortcast.operators.selection import date_range
+from cohortcast.sources.local import local_frame
 from cohortcast.sources.tables import Sources
 from cohortcast.sources.versioned import VersionedTable
 
@@ -52,7 +53,7 @@ class RunOutputs:
 
 
 def dates_frame(spark: SparkSession, run_dates: list[dt.date]) -> DataFrame:
-    return spark.createDataFrame([(d,) for d in run_dates], "run_date date")
+    return local_frame(spark, [(d,) for d in run_dates], "run_date date")
 
 
 @dataclass
@@ -113,7 +114,7 @@ def run_daily(
     outputs = RunOutputs(spark, out)
     ledger = outputs.current_ledger(initial_ledger)
     gates = check_gates(ledger, as_of, force)
-    empty = spark.createDataFrame([], schemas.ENDPOINTS)
+    empty = local_frame(spark, [], schemas.ENDPOINTS)
     if not gates.passed:
         return DailyResult(False, gates, empty)
 
@@ -214,7 +215,7 @@ def loop_replay(
 
     final = aud.final_audience(sources, catalog, seeds, days)
     counts = final.groupBy("run_date").agg(F.count(F.lit(1)).alias("_n"))
-    plan = spark.createDataFrame([(d, ran[d]) for d in days], "run_date date, ran boolean")
+    plan = local_frame(spark, [(d, ran[d]) for d in days], "run_date date, ran boolean")
     result = plan.join(counts, "run_date", "left").select(
         "run_date", "ran", F.when(F.col("ran"), F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("n_endpoints")
     )

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortcast.sources.local import local_frame
+
 # Up to this many (key, version) pairs are broadcast when selecting current rows.
 _BROADCAST_KEYS = 100_000
 
@@ -105,7 +107,7 @@ class VersionedTable:
         rows = rows.select(
             *self.keys, F.lit(version).alias("version"), F.lit(now).cast("timestamp").alias("committed_at")
         )
-        self.spark.createDataFrame(rows.collect(), self._commit_schema()).write.mode("append").parquet(
+        local_frame(self.spark, [tuple(r) for r in rows.collect()], self._commit_schema()).write.mode("append").parquet(
             self.commits_path
         )
 
@@ -136,7 +138,7 @@ class VersionedTable:
         picked = data.where(F.col("version").isin(versions))
         if not self.keys:
             return picked
-        owned = self.spark.createDataFrame(latest, self._commit_schema()[: len(self.keys) + 1])
+        owned = local_frame(self.spark, [tuple(r) for r in latest], self._commit_schema()[: len(self.keys) + 1])
         if len(latest) <= _BROADCAST_KEYS:
             owned = F.broadcast(owned)
         return picked.join(owned, [*self.keys, "version"])
@@ -145,11 +147,11 @@ class VersionedTable:
         """The current rows: for every key, the rows of its latest committed version."""
         latest = self.latest_versions()
         if not latest:
-            return self.spark.createDataFrame([], self.schema)
+            return local_frame(self.spark, [], self.schema)
         try:
             data = self._read_files()
         except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+            return local_frame(self.spark, [], self.schema)
         return self._current(data, latest).select(*[_column(f.name) for f in self.schema.fields])
 
     def read_current_files(self) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from cohortcast import schemas
 from cohortcast.operators import audience as aud
 from cohortcast.operators.selection import live_orders
+from cohortcast.sources.local import local_frame
 from cohortcast.sources.tables import Sources
 from cohortcast.sources.versioned import VersionedTable
 from cohortcast.streaming.feeds import read_feed, run_available
@@ -52,7 +53,7 @@ def plan_on_activation(
 
     def decide(batch: DataFrame, epoch_id: int) -> None:
         arrived.write(batch.withColumn("batch_id", F.lit(epoch_id).cast("long")),
-                      spark.createDataFrame([(epoch_id,)], "batch_id long"))
+                      local_frame(spark, [(epoch_id,)], "batch_id long"))
         days = [
             r[0]
             for r in live_orders(batch)
@@ -68,7 +69,7 @@ def plan_on_activation(
         so_far = arrived.read().drop("batch_id")
         now = Sources(sources.contacts, sources.subscribers, sources.order_lines, so_far, sources.hard_bounces)
         audience = aud.all_segments(now, catalog, run_dates)
-        planned.write(audience, spark.createDataFrame([(d,) for d in run_dates], "run_date date"))
+        planned.write(audience, local_frame(spark, [(d,) for d in run_dates], "run_date date"))
 
     orders = read_feed(spark, feed_path, schemas.SUBSCRIPTION_ORDERS, max_files_per_trigger)
     return (
