@@ -129,7 +129,11 @@ def audience_stages(
     policy: Policy = DEFAULT_POLICY,
     aggregate: bool = True,
     spark: SparkSession | None = None,
+    match: str = "raw",
 ) -> AudienceStages:
+    """Build every stage of the plan. ``match`` chooses how the plan exclusion compares
+    addresses: ``"raw"`` (the raw address must equal a holder's normalized address, so padded
+    or upper-case addresses escape it) or ``"normalized"`` (normalized to normalized)."""
     spark = spark or catalog.sparkSession
     days = cohort_days(spark, _as_dates(run_dates), catalog_offsets(catalog))
     joined_raw = joined_lines(sources, days, policy, aggregate)
@@ -139,7 +143,7 @@ def audience_stages(
     by_segment = eligible.join(rules, "day_offset")
     ruled = by_segment.where(subscription_rule() & product_rule())
     holders = plan_holders(sources, catalog, days, policy)
-    kept = exclude_holders(ruled, holders) if holders is not None else ruled
+    kept = exclude_holders(ruled, holders, match) if holders is not None else ruled
     recipients = kept.groupBy("run_date", "segment_id", "email", "name").agg(F.sum("n_lines").alias("n_lines"))
     return AudienceStages(days, joined, eligible, by_segment, ruled, holders, kept, recipients)
 
@@ -180,7 +184,7 @@ def plan_holders(
     )
 
 
-def exclude_holders(rows: DataFrame, holders: DataFrame) -> DataFrame:
+def exclude_holders(rows: DataFrame, holders: DataFrame, match: str = "raw") -> DataFrame:
     """Drop rows whose raw address equals a holder's normalized address, per run date and segment.
 
     A holder address is normalized, so a raw address can only equal it when the raw address is
@@ -193,7 +197,10 @@ def exclude_holders(rows: DataFrame, holders: DataFrame) -> DataFrame:
         F.col("segment_id").alias("_h_segment_id"),
         F.col("email").alias("_h_email"),
     )
-    marked = rows.withColumn("_raw_is_normal", F.col("raw_email") == F.col("email"))
+    if match not in ("raw", "normalized"):
+        raise ValueError(f"match must be 'raw' or 'normalized', not {match!r}")
+    same_form = F.col("raw_email") == F.col("email") if match == "raw" else F.lit(True)
+    marked = rows.withColumn("_raw_is_normal", same_form)
     cond = (
         (marked["run_date"] == h["_h_run_date"])
         & (marked["segment_id"] == h["_h_segment_id"])
