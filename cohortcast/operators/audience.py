@@ -36,6 +36,7 @@ from cohortcast.operators.selection import (
     suppress,
     valid_contacts,
 )
+from cohortcast.sources.locations import materialize
 from cohortcast.sources.tables import Sources
 
 _RULE_COLUMNS = [
@@ -229,15 +230,22 @@ def segment_slots(catalog: DataFrame, run_dates: dt.date | list[dt.date]) -> Dat
 
 
 def with_fallback(
-    audience: DataFrame, catalog: DataFrame, seeds: DataFrame, run_dates: dt.date | list[dt.date]
+    audience: DataFrame,
+    catalog: DataFrame,
+    seeds: DataFrame,
+    run_dates: dt.date | list[dt.date],
+    present: DataFrame | None = None,
 ) -> DataFrame:
     """Final audience: a segment with no recipients on a run date gets the seed recipients.
 
     Seed rows skip every filter and suppression and carry ``is_seed``. The list of empty
     (run date, segment) slots is bounded by dates times catalog rows; it reaches the seed rows
-    as one scalar value, so the seeds are never joined against anything large.
+    as one scalar value, so the seeds are never joined against anything large. ``present``
+    (run_date, segment_id of every non-empty slot) may be given when the caller has a cheaper
+    way to know it.
     """
-    present = audience.select("run_date", "segment_id").distinct()
+    if present is None:
+        present = audience.select("run_date", "segment_id").distinct()
     empty = segment_slots(catalog, run_dates).join(present, ["run_date", "segment_id"], "left_anti")
     targets = empty.agg(F.collect_list(F.struct("run_date", "segment_id")).alias("t")).scalar()
     fallback = (
@@ -278,6 +286,18 @@ def final_audience(
     seeds: DataFrame,
     run_dates: dt.date | list[dt.date],
     policy: Policy = DEFAULT_POLICY,
+    stored: bool = True,
 ) -> DataFrame:
-    """All segments with the seed fallback applied: run_date, segment_id, email, greeting, is_seed."""
-    return with_fallback(all_segments(sources, catalog, run_dates, policy), catalog, seeds, run_dates)
+    """All segments with the seed fallback applied: run_date, segment_id, email, greeting, is_seed.
+
+    The recipients feed two readers (the rows, and the list of non-empty slots), so they are
+    computed once and written to the cluster's shared folder; both readers scan that copy, and
+    a lost executor never forces the audience plan to run again. With ``stored=False`` nothing
+    is written and the plan stays lazy (each reader then recomputes the recipients).
+    """
+    recipients = audience_stages(sources, catalog, run_dates, policy).recipients
+    if stored:
+        recipients = materialize(recipients, "recipients")
+    audience = recipients.select("run_date", "segment_id", "email", greeting_name("name").alias("greeting"))
+    present = recipients.select("run_date", "segment_id").distinct()
+    return with_fallback(audience, catalog, seeds, run_dates, present)

@@ -118,9 +118,10 @@ def run_daily(
     if not gates.passed:
         return DailyResult(False, gates, empty)
 
-    final = aud.final_audience(sources, catalog, seeds, [run_date])
     if dry_run:
-        return DailyResult(True, gates, camp.endpoint_rows(final, catalog, token_date))
+        preview = aud.final_audience(sources, catalog, seeds, [run_date], stored=False)
+        return DailyResult(True, gates, camp.endpoint_rows(preview, catalog, token_date))
+    final = aud.final_audience(sources, catalog, seeds, [run_date])
 
     done: list[str] = []
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,3 +24,15 @@ def new_output(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one invocation of ``job`` under the shared folder."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_folder(spark)}/cohortcast/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared folder and return a reader of it.
+
+    Used where one intermediate result feeds several readers: it is computed a single time,
+    the readers scan the stored copy, and its lineage is cut, so a lost executor re-reads
+    files instead of re-running the plan.
+    """
+    path = new_output(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

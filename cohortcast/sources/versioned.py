@@ -84,11 +84,18 @@ class VersionedTable:
         )
 
     def write_version(self, df: DataFrame, repartition: list[str] | None = None) -> str:
-        """Write ``df`` as a new, not yet committed version; return its id."""
+        """Write ``df`` as a new, not yet committed version; return its id.
+
+        ``repartition`` puts all rows of each value of those columns in one task (one file per
+        folder); otherwise rows are rebalanced by the keys, so each key's folder gets few files
+        while adaptive execution still splits a key that holds an outsized share of the rows.
+        """
         version = new_version()
         out = df.select(*[_column(f.name) for f in self.schema.fields]).withColumn("version", F.lit(version))
         if repartition:
             out = out.repartition(*repartition)
+        elif self.keys:
+            out = out.hint("rebalance", *self.keys)
         writer = out.write.mode("append").partitionBy(*self._partition_columns())
         if self.options:
             writer = writer.options(**self.options)

@@ -1,6 +1,8 @@
 """Plan shape: no Python in the plan, filters reach the scans, schemas are enforced."""
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 
@@ -12,7 +14,10 @@ from cohortcast.sources.tables import SchemaError, conform
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_audience_plan_is_jvm_only_and_pushes_filters(spark, sf001):
@@ -22,7 +27,8 @@ def test_audience_plan_is_jvm_only_and_pushes_filters(spark, sf001):
         assert python_node not in plan
     assert "GreaterThanOrEqual(activated_at,2024-01-18T00:00)" in plan
     assert "LessThan(activated_at,2024-02-06T00:00)" in plan
-    assert "In(product_code, [DIGITAL_IMPRESO])" in plan
+    assert "EqualTo(product_code,DIGITAL_IMPRESO)" in plan
+    assert "StringContains(email,@)" in plan
 
 
 def test_normalized_exclusion_drops_more(spark, sf001):
