@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the audience jobs, one constant per job.
+"""DuckDB check SQL for the audience jobs, one constant per job.
 
 Each is written from the rules of the welcome sequence, one segment at a time, independently
 of the Spark plan, and is used by the tests to check the jobs. Placeholders (``$run_date``,
@@ -130,7 +130,7 @@ WHERE e.day_offset = 2 AND e.subscription_type NOT IN ('UNIV') AND e.product_cod
 
 
 def single_segment(segment_id: str) -> str:
-    """Reference SQL of one welcome step: email, greeting."""
+    """Check SQL of one welcome step: email, greeting."""
     return AUDIENCE_CTES + (
         f"\nSELECT email, greeting FROM audience WHERE run_date = DATE '$run_date' AND segment_id = '{segment_id}'"
     )

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the campaign and run jobs.
+"""DuckDB check SQL for the campaign and run jobs.
 
 Built on the final-audience CTEs of ``audience_sql``; placeholders as there, plus ``$as_of``
 (the run's local start time) and ``$display_time`` (it as 'yyyy-MM-dd HH:mm:ss').

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the ledger and clock jobs. Placeholders: ``$as_of``, ``$start``, ``$end``."""
+"""DuckDB check SQL for the ledger and clock jobs. Placeholders: ``$as_of``, ``$start``, ``$end``."""
 
 ZONE = "America/Santiago"
 WELCOME = "Bienvenida nuevos clientes [Marca]"

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the report jobs, built on the audience CTEs of ``audience_sql``."""
+"""DuckDB check SQL for the report jobs, built on the audience CTEs of ``audience_sql``."""
 
 from cohortcast.jobs.audience_sql import AUDIENCE_CTES, SEGMENT_POSITIONS, SEGMENT_RULES, _HOLDERS_B2B
 

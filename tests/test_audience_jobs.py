@@ -1,4 +1,4 @@
-"""Each audience job equals its DuckDB reference SQL at sf0.01 and on the odd tables."""
+"""Each audience job equals its DuckDB check SQL at sf0.01 and on the odd tables."""
 
 import pytest
 
@@ -51,7 +51,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,query,params", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, query, params):
+def test_matches_check_sql(spark, sf001, name, job, query, params):
     assert_same(job(spark, sf001), sf001, sql.render(query, **params))
 
 

@@ -1,4 +1,4 @@
-"""Campaign and run jobs equal their DuckDB reference SQL at sf0.01."""
+"""Campaign and run jobs equal their DuckDB check SQL at sf0.01."""
 
 import datetime as dt
 
@@ -34,5 +34,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,query,params", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, query, params):
+def test_matches_check_sql(spark, sf001, name, job, query, params):
     assert_same(job(spark, sf001), sf001, audience_sql.render(query, **params))

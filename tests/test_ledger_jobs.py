@@ -1,4 +1,4 @@
-"""Ledger and clock jobs equal their DuckDB reference SQL."""
+"""Ledger and clock jobs equal their DuckDB check SQL."""
 
 import pytest
 
@@ -27,6 +27,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, job, query):
+def test_matches_check_sql(spark, request, which, name, job, query):
     location = request.getfixturevalue(which)
     assert_same(job(spark, location), location, audience_sql.render(query, **P))

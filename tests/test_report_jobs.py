@@ -1,4 +1,4 @@
-"""Report jobs equal their DuckDB reference SQL; approximate counts stay within 5% (exact up to 100)."""
+"""Report jobs equal their DuckDB check SQL; approximate counts stay within 5% (exact up to 100)."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,query,params", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, job, query, params):
+def test_matches_check_sql(spark, request, which, name, job, query, params):
     location = request.getfixturevalue(which)
     assert_same(job(spark, location), location, audience_sql.render(query, **params))
 
