@@ -12,7 +12,9 @@ from cohortcast.jobs import defaults as d
 from cohortcast.operators import audience as aud
 from cohortcast.operators import reports
 from cohortcast.operators.selection import date_range
+from cohortcast.plans import daily
 from cohortcast.sources import tables
+from cohortcast.sources.locations import new_output
 
 
 def segment_overlap(spark: SparkSession, location: str, run_date: dt.date = d.RUN_DATE) -> DataFrame:
@@ -72,3 +74,22 @@ def approx_distinct_bounces(spark: SparkSession, location: str) -> DataFrame:
     return reports.approx_distinct(
         feed, [F.to_date("bounced_at").alias("bounce_date")], "destination", "approx_destinations"
     )
+
+
+def run_summary(
+    spark: SparkSession, location: str, as_of: dt.datetime = d.DAILY_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Run the daily job, then report per segment what it wrote: recipients, seed fallback,
+    exported and registered endpoints, pause flag and send time."""
+    c = cat.default_catalog(spark)
+    out = output or new_output(spark, "run_summary")
+    daily.run_daily(
+        spark, tables.load_sources(spark, location), c, tables.load_seeds(spark, location),
+        tables.load_ledger(spark, location), as_of, out, d.ZONE,
+    )
+    return reports.run_summary(daily.RunOutputs(spark, out), c, as_of.date())
+
+
+def seed_bounce_check(spark: SparkSession, location: str) -> DataFrame:
+    """Seed recipients whose address is on the hard-bounce list (seeds skip suppression)."""
+    return reports.seed_bounce_check(tables.load_seeds(spark, location), tables.load_sources(spark, location).hard_bounces)

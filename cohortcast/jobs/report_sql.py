@@ -1,6 +1,7 @@
 """DuckDB check SQL for the report jobs, built on the audience CTEs of ``audience_sql``."""
 
-from cohortcast.jobs.audience_sql import AUDIENCE_CTES, SEGMENT_POSITIONS, SEGMENT_RULES, _HOLDERS_B2B
+from cohortcast.jobs.audience_sql import AUDIENCE_CTES, SEED_NORMALIZE, SEGMENT_POSITIONS, SEGMENT_RULES, _HOLDERS_B2B
+from cohortcast.jobs.campaign_sql import _START, ENDPOINT_CTES
 
 _POS = ", ".join(f"('{s}', {p})" for s, p in SEGMENT_POSITIONS.items())
 _POSITIONS = f",\npositions AS (SELECT * FROM (VALUES {_POS}) AS t(segment_id, position))"
@@ -90,3 +91,26 @@ SELECT CAST(activated_at AS DATE) AS activation_date, subscription_type, count(*
 FROM subscription_orders
 WHERE state = 'CO' AND status = 'ACTIVO' AND order_type IN ('NUEVO', 'RENOVACION') AND activated_at IS NOT NULL
 GROUP BY CAST(activated_at AS DATE), subscription_type"""
+
+RUN_SUMMARY = ENDPOINT_CTES + f"""
+SELECT s.run_date, s.segment_id,
+       (SELECT count(*) FROM audience AS a WHERE a.run_date = s.run_date AND a.segment_id = s.segment_id) AS n_recipients,
+       s.n_final,
+       (SELECT count(*) FROM audience AS a WHERE a.run_date = s.run_date AND a.segment_id = s.segment_id) = 0
+           AND s.n_final > 0 AS used_seeds,
+       s.n_final AS n_exported,
+       s.n_final AS n_registered,
+       s.n_final = 0 AS is_paused,
+       CASE WHEN s.n_final > 0 THEN strftime(({_START}) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') END AS start_time
+FROM sizes AS s
+WHERE s.run_date = CAST(TIMESTAMP '$as_of' AS DATE)
+  AND EXISTS (SELECT 1 FROM run_ledger WHERE job_name = 'Adempiere'
+              HAVING CAST(max(last_run_at) AS DATE) = CAST(TIMESTAMP '$as_of' AS DATE))"""
+
+SEED_BOUNCE_CHECK = f"""
+WITH seeds AS ({SEED_NORMALIZE})
+SELECT s.email, s.greeting,
+       EXISTS (SELECT 1 FROM hard_bounces AS b WHERE b.destination = s.email) AS bounced_as_stored,
+       (SELECT count(*) FROM hard_bounces AS b WHERE lower(trim(b.destination, ' ')) = s.email) AS n_reports
+FROM seeds AS s
+WHERE EXISTS (SELECT 1 FROM hard_bounces AS b WHERE b.destination = s.email OR lower(trim(b.destination, ' ')) = s.email)"""

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.catalog import DEFAULT_POLICY, Policy, product_rule, subscription_rule
+from cohortcast.catalog import DEFAULT_POLICY, Policy, product_rule, seed_recipients, subscription_rule
 from cohortcast.functions.text import normalize_email
 from cohortcast.operators.audience import (
     AudienceStages,
@@ -188,3 +188,60 @@ def approx_distinct(df: DataFrame, keys: list, column: str, name: str) -> DataFr
     return df.groupBy(*keys).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K)).cast("double").alias(name)
     )
+
+
+def run_summary(outputs, catalog: DataFrame, run_date: dt.date) -> DataFrame:
+    """Per catalog segment, what a daily run wrote for ``run_date``, read back from its outputs.
+
+    ``outputs`` is the run's ``RunOutputs``. Recipients and seed rows come from the audience
+    table, exported rows from the current export files, registered rows from the registry, and
+    the pause flag and send time from the campaign plan.
+    """
+    day = F.col("run_date") == F.lit(run_date)
+    audience = outputs.audience.read().where(day).groupBy("segment_id").agg(
+        F.count(F.when(~F.col("is_seed"), F.lit(1))).alias("n_recipients"), F.count(F.lit(1)).alias("n_final")
+    )
+    exported = outputs.exports.read().where(day).groupBy("segment_id").agg(F.count(F.lit(1)).alias("n_exported"))
+    registered = outputs.registry.read().where(day).groupBy("segment_id").agg(F.count(F.lit(1)).alias("n_registered"))
+    plan = outputs.plan.read().where(day).select("segment_id", "is_paused", F.col("schedule.start_time").alias("start_time"))
+    zero = F.lit(0).cast("long")
+    return (
+        segment_slots(catalog, [run_date])
+        .join(audience, "segment_id", "left")
+        .join(exported, "segment_id", "left")
+        .join(registered, "segment_id", "left")
+        .join(plan, "segment_id", "left")
+        .select(
+            "run_date",
+            "segment_id",
+            F.coalesce("n_recipients", zero).alias("n_recipients"),
+            F.coalesce("n_final", zero).alias("n_final"),
+            ((F.coalesce("n_recipients", zero) == 0) & (F.coalesce("n_final", zero) > 0)).alias("used_seeds"),
+            F.coalesce("n_exported", zero).alias("n_exported"),
+            F.coalesce("n_registered", zero).alias("n_registered"),
+            "is_paused",
+            "start_time",
+        )
+    )
+
+
+def seed_bounce_check(seeds: DataFrame, bounces: DataFrame) -> DataFrame:
+    """Seed recipients whose fallback address is on the hard-bounce list.
+
+    Seeds skip suppression, so a bounced seed address means the fallback mail of every empty
+    step bounces. One row per seed row whose cleaned address equals a destination as stored or
+    trimmed and lower-cased; ``n_reports`` counts the matching bounce reports.
+    """
+    cleaned = seed_recipients(seeds).select("email", "greeting")
+    listed = bounces.select(F.col("destination"), normalize_email("destination").alias("_folded"))
+    as_stored = listed.groupBy(F.col("destination").alias("_d")).agg(F.count(F.lit(1)).alias("_n_stored"))
+    folded = listed.groupBy(F.col("_folded").alias("_f")).agg(F.count(F.lit(1)).alias("_n_folded"))
+    marked = cleaned.join(as_stored, cleaned["email"] == as_stored["_d"], "left").join(
+        folded, cleaned["email"] == folded["_f"], "left"
+    )
+    return marked.where(F.col("_n_stored").isNotNull() | F.col("_n_folded").isNotNull()).select(
+        "email",
+        "greeting",
+        F.col("_n_stored").isNotNull().alias("bounced_as_stored"),
+        F.coalesce("_n_folded", F.lit(0).cast("long")).alias("n_reports"),
+    )

@@ -302,3 +302,12 @@ def test_restart_replaces_partial_outputs(spark):
     assert reg.count() == 10 and reg.select("run_date", "segment_id").distinct().count() == 10
     assert outputs.audience.read().count() == 10
     assert outputs.ledger.read().where(F.col("job_name") == cat.WELCOME_JOB).count() == 1
+
+
+def test_bounced_seed_is_reported(spark):
+    from cohortcast.operators import reports
+
+    seeds = local_frame(spark, [(" Seed@Example.com ", "Seed"), ("ok@example.com", None)], schemas.SEED_RECIPIENTS)
+    bounces = local_frame(spark, [(" SEED@example.com",), ("seed@example.com",)], schemas.HARD_BOUNCES)
+    rows = reports.seed_bounce_check(seeds, bounces).collect()
+    assert [(r.email, r.greeting, r.bounced_as_stored, r.n_reports) for r in rows] == [("seed@example.com", "Seed", True, 2)]

@@ -18,6 +18,8 @@ CASES = [
     ("eligibility_funnel", report_jobs.eligibility_funnel, sql.ELIGIBILITY_FUNNEL, ONE),
     ("bounce_suppression_report", report_jobs.bounce_suppression_report, sql.BOUNCE_SUPPRESSION_REPORT, ONE),
     ("welcome_journey", report_jobs.welcome_journey, sql.WELCOME_JOURNEY, RANGE),
+    ("run_summary", report_jobs.run_summary, sql.RUN_SUMMARY, dict(audience_sql.date_params(d.DAILY_AS_OF.date()), as_of=d.DAILY_AS_OF)),
+    ("seed_bounce_check", report_jobs.seed_bounce_check, sql.SEED_BOUNCE_CHECK, ONE),
 ]
 
 
