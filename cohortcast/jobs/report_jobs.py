@@ -38,7 +38,7 @@ def eligibility_funnel(spark: SparkSession, location: str, run_date: dt.date = d
     """Rows surviving each stage of selection, per segment, to explain small or empty segments."""
     src = tables.load_sources(spark, location)
     c = cat.default_catalog(spark)
-    stages = aud.audience_stages(src, c, run_date)
+    stages = aud.audience_stages(src, c, run_date, store=True)
     return reports.eligibility_funnel(src.subscription_orders, stages, c, [run_date])
 
 
@@ -46,7 +46,7 @@ def bounce_suppression_report(spark: SparkSession, location: str, run_date: dt.d
     """Would-be recipients removed by suppression, and those escaping it through case or spacing."""
     src = tables.load_sources(spark, location)
     c = cat.default_catalog(spark)
-    stages = aud.audience_stages(src, c, run_date)
+    stages = aud.audience_stages(src, c, run_date, store=True)
     return reports.bounce_suppression(stages, c, src.hard_bounces, [run_date])
 
 

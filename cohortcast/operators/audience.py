@@ -131,19 +131,31 @@ def audience_stages(
     aggregate: bool = True,
     spark: SparkSession | None = None,
     match: str = "raw",
+    store: bool = False,
 ) -> AudienceStages:
     """Build every stage of the plan. ``match`` chooses how the plan exclusion compares
     addresses: ``"raw"`` (the raw address must equal a holder's normalized address, so padded
-    or upper-case addresses escape it) or ``"normalized"`` (normalized to normalized)."""
+    or upper-case addresses escape it) or ``"normalized"`` (normalized to normalized).
+
+    With ``store=True`` the joined rows (before suppression; cohort-sized) are written once to
+    the shared folder and every later stage, holders included, reads that copy. Use it when
+    several stages are consumed, as reports do, so the large scans and joins run once.
+    """
     spark = spark or catalog.sparkSession
     days = cohort_days(spark, _as_dates(run_dates), catalog_offsets(catalog))
     joined_raw = joined_lines(sources, days, policy, aggregate)
+    if store:
+        joined_raw = materialize(joined_raw, "joined-lines")
     joined = expand_days(joined_raw, days)
-    eligible = expand_days(suppress(joined_raw, sources.hard_bounces), days)
+    suppressed = suppress(joined_raw, sources.hard_bounces)
+    eligible = expand_days(suppressed, days)
     rules = F.broadcast(catalog.select(*_RULE_COLUMNS))
     by_segment = eligible.join(rules, "day_offset")
     ruled = by_segment.where(subscription_rule() & product_rule())
-    holders = plan_holders(sources, catalog, days, policy)
+    if store:
+        holders = holders_among(eligible, catalog)
+    else:
+        holders = plan_holders(sources, catalog, days, policy)
     kept = exclude_holders(ruled, holders, match) if holders is not None else ruled
     recipients = kept.groupBy("run_date", "segment_id", "email", "name").agg(F.sum("n_lines").alias("n_lines"))
     return AudienceStages(days, joined, eligible, by_segment, ruled, holders, kept, recipients)
@@ -155,6 +167,20 @@ def excluded_plans(catalog: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
+def holders_among(eligible: DataFrame, catalog: DataFrame) -> DataFrame | None:
+    """Distinct (run date, segment, normalized address) of eligible rows that pass a segment's
+    subscription rules and carry its excluded plan code; ``None`` when no segment excludes."""
+    if not excluded_plans(catalog):
+        return None
+    rules = F.broadcast(catalog.where(F.col("exclude_product").isNotNull()).select(*_RULE_COLUMNS))
+    return (
+        eligible.join(rules, "day_offset")
+        .where(subscription_rule() & (F.col("product_code") == F.col("exclude_product")))
+        .select("run_date", "segment_id", "email")
+        .distinct()
+    )
+
+
 def plan_holders(
     sources: Sources, catalog: DataFrame, days: CohortDays, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame | None:
@@ -176,13 +202,7 @@ def plan_holders(
         sources.hard_bounces,
     )
     rows = expand_days(suppress(joined_lines(narrowed, days, policy), sources.hard_bounces), days)
-    rules = F.broadcast(catalog.where(F.col("exclude_product").isNotNull()).select(*_RULE_COLUMNS))
-    return (
-        rows.join(rules, "day_offset")
-        .where(subscription_rule() & (F.col("product_code") == F.col("exclude_product")))
-        .select("run_date", "segment_id", "email")
-        .distinct()
-    )
+    return holders_among(rows, catalog)
 
 
 def exclude_holders(rows: DataFrame, holders: DataFrame, match: str = "raw") -> DataFrame:
