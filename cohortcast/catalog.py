@@ -101,3 +101,34 @@ def seed_recipients(seeds: DataFrame) -> DataFrame:
         F.coalesce(F.col("name"), F.lit("")).alias("greeting"),
         F.lit(True).alias("is_seed"),
     )
+
+
+class CatalogError(ValueError):
+    """A segment catalog that cannot drive a run."""
+
+
+def validate_catalog(catalog: DataFrame) -> DataFrame:
+    """Check a catalog before it drives a run and return it unchanged.
+
+    Segment ids and positions must be unique and present, day offsets non-negative and
+    segment names non-empty (they feed the batch token). The catalog is a few rows, so the
+    checks read it on the driver.
+    """
+    missing = [f.name for f in schemas.SEGMENT_CATALOG.fields if f.name not in catalog.columns]
+    if missing:
+        raise CatalogError(f"catalog lacks columns {missing}")
+    rows = catalog.select("segment_id", "position", "segment_name", "day_offset").collect()
+    ids = [r.segment_id for r in rows]
+    positions = [r.position for r in rows]
+    problems = []
+    if None in ids or len(set(ids)) != len(ids):
+        problems.append("segment ids must be present and unique")
+    if None in positions or len(set(positions)) != len(positions):
+        problems.append("positions must be present and unique")
+    if any(r.day_offset is None or r.day_offset < 0 for r in rows):
+        problems.append("day offsets must be present and non-negative")
+    if any(not r.segment_name for r in rows):
+        problems.append("segment names must be non-empty")
+    if problems:
+        raise CatalogError("; ".join(problems))
+    return catalog

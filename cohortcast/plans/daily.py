@@ -111,6 +111,7 @@ def run_daily(
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; steps are {STEPS}")
     run_date = as_of.date()
+    cat.validate_catalog(catalog)
     outputs = RunOutputs(spark, out)
     ledger = outputs.current_ledger(initial_ledger)
     gates = check_gates(ledger, as_of, force)

@@ -311,3 +311,15 @@ def test_bounced_seed_is_reported(spark):
     bounces = local_frame(spark, [(" SEED@example.com",), ("seed@example.com",)], schemas.HARD_BOUNCES)
     rows = reports.seed_bounce_check(seeds, bounces).collect()
     assert [(r.email, r.greeting, r.bounced_as_stored, r.n_reports) for r in rows] == [("seed@example.com", "Seed", True, 2)]
+
+
+def test_catalog_validation(spark):
+    good = cat.default_catalog(spark)
+    assert cat.validate_catalog(good) is good
+    rows = [tuple(r) for r in good.collect()]
+    twice = local_frame(spark, rows + [rows[0]], schemas.SEGMENT_CATALOG)
+    with pytest.raises(cat.CatalogError, match="segment ids"):
+        cat.validate_catalog(twice)
+    negative = local_frame(spark, [rows[0][:7] + (-1,) + rows[0][8:]], schemas.SEGMENT_CATALOG)
+    with pytest.raises(cat.CatalogError, match="day offsets"):
+        cat.validate_catalog(negative)
