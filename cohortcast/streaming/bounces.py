@@ -3,6 +3,12 @@
 Per destination as stored: how many reports and the latest report time. Every row counts
 however late or out of order its time is; there is no watermark, and the state holds one row
 per destination, the size of the list itself.
+
+Each trigger emits only the destinations whose totals changed. The published list is split
+into hash buckets of destinations; a trigger rewrites just the buckets it touched (their
+current rows, minus the changed destinations, plus the new totals) as a new committed version,
+so publishing costs the touched buckets, not the whole list, and a replayed trigger writes the
+same result again.
 """
 
 from __future__ import annotations
@@ -12,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortcast import schemas
+from cohortcast.sources.local import local_frame
 from cohortcast.sources.versioned import VersionedTable
 from cohortcast.streaming.feeds import read_feed, run_available
 
@@ -22,10 +29,35 @@ SUPPRESSION_LIST = T.StructType(
         T.StructField("last_bounced_at", T.TimestampNTZType(), True),
     ]
 )
+_PUBLISHED = T.StructType([*SUPPRESSION_LIST.fields, T.StructField("bucket", T.IntegerType(), True)])
+
+# Hash buckets of the published list; a trigger rewrites only the buckets it changed.
+BUCKETS = 64
+
+
+def _bucket(column: str = "destination"):
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(BUCKETS)).cast("int")
 
 
 def suppression_list_table(spark: SparkSession, out: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out.rstrip('/')}/suppression_list", SUPPRESSION_LIST)
+    return VersionedTable(spark, f"{out.rstrip('/')}/suppression_list", _PUBLISHED, keys=("bucket",))
+
+
+def publish_changes(table: VersionedTable, changed: DataFrame) -> None:
+    """Merge changed destination totals into the published list, bucket by bucket."""
+    spark = changed.sparkSession
+    changed = changed.withColumn("bucket", _bucket())
+    touched = sorted(r[0] for r in changed.select("bucket").distinct().collect())
+    if not touched:
+        return
+    current = table.read().where(F.col("bucket").isin(touched))
+    stale = current.join(
+        changed.select(F.col("destination").alias("_d")),
+        current["destination"].eqNullSafe(F.col("_d")),
+        "left_anti",
+    )
+    merged = stale.unionByName(changed.select(*_PUBLISHED.fieldNames()))
+    table.write(merged, local_frame(spark, [(b,) for b in touched], "bucket int"))
 
 
 def maintain_suppression_list(
@@ -48,10 +80,10 @@ def maintain_suppression_list(
     table = suppression_list_table(spark, out)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        table.write(batch)
+        publish_changes(table, batch)
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{out.rstrip('/')}/_checkpoints/suppression_list")
     )
@@ -61,7 +93,7 @@ def maintain_suppression_list(
 
 def current_suppression_list(spark: SparkSession, out: str) -> DataFrame:
     """The published list; its ``destination`` column is a bounce table for audience runs."""
-    return suppression_list_table(spark, out).read()
+    return suppression_list_table(spark, out).read().select(*SUPPRESSION_LIST.fieldNames())
 
 
 def refresh_suppression_list(spark: SparkSession, feed_path: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
