@@ -28,9 +28,11 @@ def endpoint_rows(
     return camp.endpoint_rows(_final(spark, location, [run_date], c), c, token_date)
 
 
-def _export(spark, location, outputs: RunOutputs, run_dates: list[dt.date], catalog, token_date=None) -> None:
+def _export(spark, location, outputs: RunOutputs, run_dates: list[dt.date], catalog, token_date=None) -> DataFrame:
+    """Export the run dates' endpoints; returns their final audience."""
     final = _final(spark, location, run_dates, catalog)
     camp.export_endpoints(camp.endpoint_rows(final, catalog, token_date), outputs.exports, dates_frame(spark, run_dates))
+    return final
 
 
 def endpoint_export(
@@ -46,10 +48,13 @@ def endpoint_export(
     return camp.exported_files(outputs.exports).where(F.col("run_date") == F.lit(run_date))
 
 
-def _registry_over(spark, location, outputs: RunOutputs, run_dates: list[dt.date], catalog, token_date=None) -> DataFrame:
-    _export(spark, location, outputs, run_dates, catalog, token_date)
+def _registry_over(
+    spark, location, outputs: RunOutputs, run_dates: list[dt.date], catalog, token_date=None
+) -> tuple[DataFrame, DataFrame]:
+    """Export and import the run dates; returns the whole registry and the final audience."""
+    final = _export(spark, location, outputs, run_dates, catalog, token_date)
     imported = camp.read_exports(outputs.exports, catalog).where(F.col("run_date").isin(run_dates))
-    return camp.import_endpoints(imported, outputs.registry)
+    return camp.import_endpoints(imported, outputs.registry), final
 
 
 def endpoint_import(
@@ -65,7 +70,7 @@ def endpoint_import(
     """
     outputs = RunOutputs(spark, output or new_output(spark, "endpoint_import"))
     run_dates = [run_date - dt.timedelta(days=i) for i in reversed(range(days))]
-    return _registry_over(spark, location, outputs, run_dates, cat.default_catalog(spark))
+    return _registry_over(spark, location, outputs, run_dates, cat.default_catalog(spark))[0]
 
 
 def segment_definitions(
@@ -105,6 +110,6 @@ def segment_members(
     c = cat.default_catalog(spark)
     outputs = RunOutputs(spark, output or new_output(spark, "segment_members"))
     run_dates = [as_of.date() - dt.timedelta(days=i) for i in reversed(range(days))]
-    registry = _registry_over(spark, location, outputs, run_dates, c, token_date)
-    sizes = camp.sizes_of_final(_final(spark, location, [as_of.date()], c), c, [as_of.date()])
+    registry, final = _registry_over(spark, location, outputs, run_dates, c, token_date)
+    sizes = camp.sizes_of_final(final.where(F.col("run_date") == F.lit(as_of.date())), c, [as_of.date()])
     return camp.segment_members(registry, camp.segment_definitions(sizes, c, as_of, token_date))
