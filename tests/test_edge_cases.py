@@ -323,3 +323,32 @@ def test_catalog_validation(spark):
     negative = local_frame(spark, [rows[0][:7] + (-1,) + rows[0][8:]], schemas.SEGMENT_CATALOG)
     with pytest.raises(cat.CatalogError, match="day offsets"):
         cat.validate_catalog(negative)
+
+
+def test_frozen_token_selects_both_days(spark, sf0001):
+    from cohortcast.jobs import campaign_jobs
+
+    as_of = dt.datetime(2024, 2, 6, 5, 16)
+    frozen = campaign_jobs.segment_members(spark, sf0001, as_of=as_of, token_date=dt.date(2024, 2, 5))
+    days = {r.endpoint_run_date for r in frozen.select("endpoint_run_date").distinct().collect()}
+    assert days == {dt.date(2024, 2, 5), dt.date(2024, 2, 6)}
+    fresh = campaign_jobs.segment_members(spark, sf0001, as_of=as_of)
+    assert {r.endpoint_run_date for r in fresh.select("endpoint_run_date").distinct().collect()} == {dt.date(2024, 2, 6)}
+
+
+def test_loop_replay_waits_for_upstream(spark):
+    out = tempfile.mkdtemp(prefix="loop-", dir="/tmp")
+    c = cat.default_catalog(spark)
+    src = make_sources(spark)
+    seeds = local_frame(spark, [("seed@example.com", "Seed")], schemas.SEED_RECIPIENTS)
+    lg = _ledger(spark, [
+        (cat.UPSTREAM_JOB, None, dt.datetime(2024, 1, 25, 4, 0), None, None, None, None),
+        (cat.WELCOME_JOB, None, dt.datetime(2024, 1, 24, 5, 16), None, None, None, None),
+    ])
+    days = (dt.date(2024, 1, 24), dt.date(2024, 1, 26))
+    checked = {r.run_date: (r.ran, r.n_endpoints) for r in daily.loop_replay(spark, src, c, seeds, lg, *days, out, check_upstream=True).collect()}
+    assert checked == {dt.date(2024, 1, 24): (False, 0), dt.date(2024, 1, 25): (True, 10), dt.date(2024, 1, 26): (False, 0)}
+    free = {r.run_date: r.ran for r in daily.loop_replay(spark, src, c, seeds, lg, *days, out).collect()}
+    assert free == {dt.date(2024, 1, 24): False, dt.date(2024, 1, 25): True, dt.date(2024, 1, 26): True}
+    final = daily.RunOutputs(spark, out).ledger.read().where(F.col("job_name") == cat.WELCOME_JOB).collect()
+    assert [r.last_run_at for r in final] == [dt.datetime(2024, 1, 26, 5, 16)]
