@@ -82,17 +82,29 @@ def export_table(spark, root: str) -> VersionedTable:
     )
 
 
-def export_endpoints(endpoints: DataFrame, table: VersionedTable, run_dates: DataFrame) -> str:
-    """Write each segment's endpoints of the given run dates as one quoted CSV file.
+def export_endpoints(
+    endpoints: DataFrame, table: VersionedTable, run_dates: DataFrame, files_per_segment: int = 1
+) -> str:
+    """Write each segment's endpoints of the given run dates as quoted CSV, one file per segment.
 
     Rows are hashed by (run date, segment) so each segment's file is written by one task; the
     run dates in ``run_dates`` are replaced as a whole, so a segment that became empty loses
-    its old file. Returns the version written.
+    its old file. For very large segments, ``files_per_segment`` > 1 spreads each segment over
+    up to that many part files in its folder (hashed by address into a fixed number of
+    partitions, written in parallel) for services that import a folder. Returns the version
+    written.
     """
+    if files_per_segment < 1:
+        raise ValueError("files_per_segment must be at least 1")
     files = endpoints.select(
         "run_date", "segment_id", *[F.col(src).alias(header) for header, src in schemas.EXPORT_HEADER]
     )
-    version = table.write_version(files, repartition=["run_date", "segment_id"])
+    spread = [F.col("run_date"), F.col("segment_id")]
+    if files_per_segment > 1:
+        # A fixed partition count keeps adaptive execution from merging a segment's parts again.
+        parts = max(int(endpoints.sparkSession.conf.get("spark.sql.shuffle.partitions")), files_per_segment)
+        spread = [parts, *spread, F.pmod(F.xxhash64(F.col("Address")), F.lit(files_per_segment))]
+    version = table.write_version(files, repartition=spread)
     table.commit(version, run_dates)
     return version
 

@@ -83,11 +83,11 @@ class VersionedTable:
             + [T.StructField("version", T.StringType(), False), T.StructField("committed_at", T.TimestampType(), False)]
         )
 
-    def write_version(self, df: DataFrame, repartition: list[str] | None = None) -> str:
+    def write_version(self, df: DataFrame, repartition: list | None = None) -> str:
         """Write ``df`` as a new, not yet committed version; return its id.
 
-        ``repartition`` puts all rows of each value of those columns in one task (one file per
-        folder); otherwise rows are rebalanced by the keys, so each key's folder gets few files
+        ``repartition`` (column names or expressions) puts all rows of each value in one task
+        (one file per folder); otherwise rows are rebalanced by the keys, so each key's folder gets few files
         while adaptive execution still splits a key that holds an outsized share of the rows.
         """
         version = new_version()
@@ -118,7 +118,7 @@ class VersionedTable:
             self.commits_path
         )
 
-    def write(self, df: DataFrame, replaced: DataFrame | None = None, repartition: list[str] | None = None) -> str:
+    def write(self, df: DataFrame, replaced: DataFrame | None = None, repartition: list | None = None) -> str:
         """Write and commit in one step."""
         version = self.write_version(df, repartition)
         self.commit(version, replaced)

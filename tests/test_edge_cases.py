@@ -352,3 +352,19 @@ def test_loop_replay_waits_for_upstream(spark):
     assert free == {dt.date(2024, 1, 24): False, dt.date(2024, 1, 25): True, dt.date(2024, 1, 26): True}
     final = daily.RunOutputs(spark, out).ledger.read().where(F.col("job_name") == cat.WELCOME_JOB).collect()
     assert [r.last_run_at for r in final] == [dt.datetime(2024, 1, 26, 5, 16)]
+
+
+def test_export_can_spread_a_segment_over_files(spark, sf001):
+    from cohortcast.operators import audience as aud_ops
+    from cohortcast.sources import tables as tbl
+
+    out = tempfile.mkdtemp(prefix="spread-", dir="/tmp")
+    c = cat.default_catalog(spark)
+    day = dt.date(2024, 2, 6)
+    final = aud_ops.final_audience(tbl.load_sources(spark, sf001), c, tbl.load_seeds(spark, sf001), [day])
+    ends = camp.endpoint_rows(final, c)
+    table = camp.export_table(spark, f"{out}/exports")
+    camp.export_endpoints(ends, table, local_frame(spark, [(day,)], "run_date date"), files_per_segment=3)
+    files = camp.exported_files(table).where(F.col("segment_id") == "a1").collect()
+    assert 1 < len(files) <= 3 and sum(r.n_rows for r in files) == ends.where(F.col("segment_id") == "a1").count()
+    assert sorted(map(tuple, camp.read_exports(table, c).collect())) == sorted(map(tuple, ends.collect()))
