@@ -17,6 +17,54 @@ _OUTER_WHITESPACE = rf"^{EXPORT_WHITESPACE}+|{EXPORT_WHITESPACE}+\z"
 _NAME_PIECES = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
 
 
+def _quote(literal: str) -> str:
+    return "\\Q" + literal.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
+def like_as_regex(pattern: str, escape: str = "\\") -> str:
+    """A Java regex that a string contains a match of exactly when it is SQL ``LIKE pattern``.
+
+    ``%`` is any run of characters and ``_`` any one character (line breaks included); the
+    escape character makes the next character literal. Leading and trailing ``%`` become an
+    unanchored search, which avoids the backtracking of a whole-string match on long values.
+    """
+    tokens: list[str] = []
+    literal = ""
+    i = 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == escape and i + 1 < len(pattern):
+            literal += pattern[i + 1]
+            i += 2
+            continue
+        if ch in "%_":
+            if literal:
+                tokens.append(_quote(literal))
+                literal = ""
+            tokens.append(ch)
+        else:
+            literal += ch
+        i += 1
+    if literal:
+        tokens.append(_quote(literal))
+    if tokens and all(t == "%" for t in tokens):
+        return "(?s)"
+    start, end = 0, len(tokens)
+    while tokens[start:end] and tokens[start] == "%":
+        start += 1
+    while tokens[start:end] and tokens[end - 1] == "%":
+        end -= 1
+    body = "".join(".*" if t == "%" else "." if t == "_" else t for t in tokens[start:end])
+    head = "" if start > 0 else "\\A"
+    tail = "" if end < len(tokens) else "\\z"
+    return "(?s)" + head + body + tail
+
+
+def matches_like(c: Column | str, pattern: str) -> Column:
+    """``c LIKE pattern`` evaluated as a regex search (same result, no backtracking blow-up)."""
+    return _col(c).rlike(like_as_regex(pattern))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

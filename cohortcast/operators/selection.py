@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.catalog import DEFAULT_POLICY, Policy
 from cohortcast.functions.clock import ntz_literal
-from cohortcast.functions.text import normalize_email, valid_email
+from cohortcast.functions.text import matches_like, normalize_email, valid_email
 from cohortcast.sources.local import local_frame
 
 
@@ -40,7 +40,7 @@ def eligible_subscribers(subscribers: DataFrame, policy: Policy = DEFAULT_POLICY
 
 def brand_lines(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Order lines whose product matches the brand's SQL LIKE pattern (case-sensitive)."""
-    return lines.where(F.col("product").like(policy.product_pattern))
+    return lines.where(matches_like("product", policy.product_pattern))
 
 
 def live_orders(orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
