@@ -67,12 +67,12 @@ def shared_addresses(contacts: DataFrame) -> DataFrame:
     )
 
 
-# Reasons a contact row stays out of the audience, in the order they are checked.
-QUALITY_REASONS = ("null_email", "empty_email", "no_at", "inactive", "not_default", "other_type", "orphan", "ok")
-
-
 def contact_quality(contacts: DataFrame, subscribers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Contact rows counted under the first reason that keeps them out, repeats counted."""
+    """Contact rows counted under the first reason that keeps them out, repeats counted.
+
+    Reasons, in the order they are checked: null_email, empty_email, no_at, inactive,
+    not_default, other_type, orphan (no subscriber row), ok.
+    """
     known = subscribers.select("subscriber_id").distinct().withColumn("_known", F.lit(True))
     rows = contacts.join(known, "subscriber_id", "left")
     e = F.col("email")

@@ -87,16 +87,6 @@ def cohort_days(spark: SparkSession, run_dates: list[dt.date], offsets: list[int
     return CohortDays(keys, days[0], days[-1], days)
 
 
-def cohort_orders(orders: DataFrame, days: CohortDays) -> DataFrame:
-    """Orders activated on one of the cohort's activation days, one row per (order, run date, offset).
-
-    The calendar date of ``activated_at`` is compared, so 00:00:00 and 23:59:59.999999 of a day
-    both count and the next midnight does not. A NULL activation never matches.
-    """
-    dated = orders.where(days.activation_window()).withColumn("activation_date", F.to_date("activated_at"))
-    return dated.join(F.broadcast(days.keys), "activation_date")
-
-
 def suppress(
     df: DataFrame,
     bounces: DataFrame,
