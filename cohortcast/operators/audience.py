@@ -147,7 +147,8 @@ def audience_stages(
     if store:
         joined_raw = materialize(joined_raw, "joined-lines")
     joined = expand_days(joined_raw, days)
-    suppressed = suppress(joined_raw, sources.hard_bounces)
+    # Suppress the joined cohort rows, not every contact: n_lines comes from the line side.
+    suppressed = suppress(joined_raw, sources.hard_bounces, keep_at=F.col("n_lines") > 0)
     eligible = expand_days(suppressed, days)
     rules = F.broadcast(catalog.select(*_RULE_COLUMNS))
     by_segment = eligible.join(rules, "day_offset")
@@ -201,7 +202,9 @@ def plan_holders(
         sources.subscription_orders,
         sources.hard_bounces,
     )
-    rows = expand_days(suppress(joined_lines(narrowed, days, policy), sources.hard_bounces), days)
+    rows = expand_days(
+        suppress(joined_lines(narrowed, days, policy), sources.hard_bounces, keep_at=F.col("n_lines") > 0), days
+    )
     return holders_among(rows, catalog)
 
 

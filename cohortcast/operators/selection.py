@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.catalog import DEFAULT_POLICY, Policy
@@ -93,6 +93,7 @@ def suppress(
     column: str = "email",
     null_aware: bool = True,
     normalize: bool = False,
+    keep_at: Column | None = None,
 ) -> DataFrame:
     """Drop rows whose ``column`` equals a hard-bounce destination.
 
@@ -102,12 +103,20 @@ def suppress(
     NULL and empty tests are one scalar aggregate over the list, so nothing is collected.
     ``normalize=True`` trims and lower-cases destinations first; ``null_aware=False`` ignores
     NULL destinations and keeps NULL values.
+
+    ``keep_at`` is a predicate true on every row of ``df`` that reads a column from another
+    input of ``df``'s joins. Adding it to the match keeps the anti join at ``df``'s level:
+    without it Catalyst pushes the anti join down to the table that supplies ``column``,
+    so suppression would run over that whole table instead of over ``df``'s rows.
     """
     dest = bounces.select(F.col("destination").alias("_destination"))
     if normalize:
         dest = dest.select(normalize_email("_destination").alias("_destination"))
     listed = dest.where(F.col("_destination").isNotNull()).distinct()
-    kept = df.join(listed, F.col(column) == F.col("_destination"), "left_anti")
+    match = F.col(column) == F.col("_destination")
+    if keep_at is not None:
+        match = match & keep_at
+    kept = df.join(listed, match, "left_anti")
     if not null_aware:
         return kept
     stats = dest.agg(
