@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:  # a remote session has no local SparkContext to ask
+            folder = None
     if not folder:
         raise RuntimeError("no shared folder: set spark.checkpoint.dir or pass an output location")
     return folder.rstrip("/")
