@@ -5,6 +5,8 @@ from cohortcast.functions.text import (
     email_md5,
     export_clean,
     greeting_name,
+    like_as_regex,
+    matches_like,
     normalize_email,
     title_case,
     valid_email,
@@ -28,6 +30,8 @@ __all__ = [
     "email_md5",
     "export_clean",
     "greeting_name",
+    "like_as_regex",
+    "matches_like",
     "normalize_email",
     "title_case",
     "valid_email",
