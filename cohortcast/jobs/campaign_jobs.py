@@ -113,3 +113,13 @@ def segment_members(
     registry, final = _registry_over(spark, location, outputs, run_dates, c, token_date)
     sizes = camp.sizes_of_final(final.where(F.col("run_date") == F.lit(as_of.date())), c, [as_of.date()])
     return camp.segment_members(registry, camp.segment_definitions(sizes, c, as_of, token_date))
+
+
+def registry_batches(
+    spark: SparkSession, location: str, run_date: dt.date = d.RUN_DATE, days: int = 2, output: str | None = None
+) -> DataFrame:
+    """Import the ``days`` run dates ending at ``run_date``, then audit the registry per batch."""
+    outputs = RunOutputs(spark, output or new_output(spark, "registry_batches"))
+    run_dates = [run_date - dt.timedelta(days=i) for i in reversed(range(days))]
+    registry, _ = _registry_over(spark, location, outputs, run_dates, cat.default_catalog(spark))
+    return camp.registry_batches(registry)

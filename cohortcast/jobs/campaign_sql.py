@@ -110,3 +110,8 @@ walk AS (
 SELECT w.d AS run_date, w.ran,
        CASE WHEN w.ran THEN (SELECT count(*) FROM final AS f WHERE f.run_date = w.d) ELSE 0 END AS n_endpoints
 FROM walk AS w"""
+
+REGISTRY_BATCHES = ENDPOINT_CTES + """
+SELECT run_date, segment_id, project_id, count(*) AS n_endpoints, count(DISTINCT address) AS n_addresses,
+       list_sort(list_distinct(list(batch_token))) AS batch_tokens
+FROM endpoints GROUP BY run_date, segment_id, project_id"""

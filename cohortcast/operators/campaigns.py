@@ -228,3 +228,13 @@ def campaign_plan(sizes: DataFrame, catalog: DataFrame, as_of: dt.datetime, zone
         F.when(live, F.col("segment_name")).alias("name"),
         F.when(live, F.col("remote_segment_id")).alias("remote_segment_id"),
     )
+
+
+def registry_batches(registry: DataFrame) -> DataFrame:
+    """One row per (run date, segment) batch in the registry: project, endpoints, distinct
+    addresses and the batch token(s) its endpoints carry (one unless tokens were mixed)."""
+    return registry.groupBy("run_date", "segment_id", "project_id").agg(
+        F.count(F.lit(1)).alias("n_endpoints"),
+        F.count_distinct("address").alias("n_addresses"),
+        F.array_sort(F.collect_set("batch_token")).alias("batch_tokens"),
+    )

@@ -24,6 +24,7 @@ CASES = [
     ("segment_definitions", campaign_jobs.segment_definitions, sql.SEGMENT_DEFINITIONS, ONE),
     ("campaign_plan", campaign_jobs.campaign_plan, sql.CAMPAIGN_PLAN, ONE),
     ("segment_members", campaign_jobs.segment_members, sql.SEGMENT_MEMBERS, TWO),
+    ("registry_batches", campaign_jobs.registry_batches, sql.REGISTRY_BATCHES, TWO),
     ("daily_welcome_run", run_jobs.daily_welcome_run, sql.DAILY_WELCOME_RUN, DAILY),
     ("daily_dry_run", run_jobs.daily_dry_run, sql.DAILY_DRY_RUN, DAILY),
     ("daily_run_restart", run_jobs.daily_run_restart, sql.DAILY_RUN_RESTART, DAILY),
