@@ -31,22 +31,26 @@ SUPPRESSION_LIST = T.StructType(
 )
 _PUBLISHED = T.StructType([*SUPPRESSION_LIST.fields, T.StructField("bucket", T.IntegerType(), True)])
 
-# Hash buckets of the published list; a trigger rewrites only the buckets it changed.
-BUCKETS = 64
+# Default number of hash buckets of the published list; a trigger rewrites only the buckets it
+# changed. Raise it for large lists that change a little per trigger.
+BUCKETS = 16
 
 
-def _bucket(column: str = "destination"):
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(BUCKETS)).cast("int")
+def _bucket(buckets: int, column: str = "destination"):
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
 def suppression_list_table(spark: SparkSession, out: str) -> VersionedTable:
     return VersionedTable(spark, f"{out.rstrip('/')}/suppression_list", _PUBLISHED, keys=("bucket",))
 
 
-def publish_changes(table: VersionedTable, changed: DataFrame) -> None:
-    """Merge changed destination totals into the published list, bucket by bucket."""
+def publish_changes(table: VersionedTable, changed: DataFrame, buckets: int = BUCKETS) -> None:
+    """Merge changed destination totals into the published list, bucket by bucket.
+
+    ``buckets`` must stay the same for the life of a published list.
+    """
     spark = changed.sparkSession
-    changed = changed.withColumn("bucket", _bucket())
+    changed = changed.withColumn("bucket", _bucket(buckets))
     touched = sorted(r[0] for r in changed.select("bucket").distinct().collect())
     if not touched:
         return
@@ -67,6 +71,7 @@ def maintain_suppression_list(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    buckets: int = BUCKETS,
 ):
     """Start the stream that keeps ``<out>/suppression_list`` current; returns the query.
 
@@ -80,7 +85,7 @@ def maintain_suppression_list(
     table = suppression_list_table(spark, out)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        publish_changes(table, batch)
+        publish_changes(table, batch, buckets)
 
     writer = (
         counts.writeStream.outputMode("update")
