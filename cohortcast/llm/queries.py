@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm import language_mix, repeated_passages, simhash
+from cohortcast.llm import benchmark_overlap, byte_bpe, language_mix, repeated_passages, simhash
 from cohortcast.sources.tables import table_path
 
 
@@ -31,3 +33,27 @@ def repeated_passage_removal(spark: SparkSession, location: str) -> DataFrame:
     cut = repeated_passages.remove_repeated_passages(docs, size=50)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"), "removed")
+
+
+def benchmark_overlap_of_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Which benchmark items every document quotes, and how many of its words they cover."""
+    docs, items = _table(spark, location, "documents"), _table(spark, location, "benchmark")
+    found = benchmark_overlap.find_items(docs, items, size=10, keep=["doc_id"])
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["end"] - h["first"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def document_tokens(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
+    """Number and digest of every document's tokens, and of the text they decode to.
+
+    ``tokenizers`` is the folder of tokenizer files; it defaults to TOKENIZER_DIR.
+    """
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return byte_bpe.token_digests(_table(spark, location, "documents"), file, keep=["doc_id"])

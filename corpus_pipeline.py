@@ -6,10 +6,12 @@ it, so a stage can be rerun and a lost executor costs no earlier work.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm import language_mix, repeated_passages, simhash
+from cohortcast.llm import benchmark_overlap, byte_bpe, language_mix, repeated_passages, simhash
 from cohortcast.sources.locations import materialize
 from cohortcast.sources.tables import table_path
 
@@ -37,10 +39,24 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that quote ten or more consecutive words of a benchmark item, or all of a shorter one."""
+    items = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    return benchmark_overlap.find_items(docs, items, size=10).where("size(hits) = 0").select(docs.columns)
+
+
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of every document, with what is needed to mix sources and languages."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return byte_bpe.encode_texts(docs, file, keep=["doc_id", "lang", "source"])
+
+
 STAGES = [
     ("language identification", identify_languages),
     ("near-duplicate removal", drop_near_duplicates),
     ("repeated passages", cut_repeated_passages),
+    ("benchmark quotes", drop_benchmark_quotes),
+    ("tokens", encode_tokens),
 ]
 
 
