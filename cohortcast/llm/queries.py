@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm import benchmark_overlap, byte_bpe, language_mix, repeated_passages, simhash
+from cohortcast.llm import benchmark_overlap, byte_bpe, language_mix, license_notices, main_text, nearest, repeated_passages, severity, simhash
 from cohortcast.sources.tables import table_path
 
 
@@ -57,3 +57,39 @@ def document_tokens(spark: SparkSession, location: str, tokenizers: str | None =
     """
     file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return byte_bpe.token_digests(_table(spark, location, "documents"), file, keep=["doc_id"])
+
+
+def document_licenses(spark: SparkSession, location: str) -> DataFrame:
+    """Licence names in every document, where they stand, and licences its notices point to."""
+    found = license_notices.find_notices(_table(spark, location, "documents"), keep=["doc_id"])
+    base, own = F.col("phrases.label"), F.col("notices.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"),
+        F.array_max("phrases.first_word").alias("last_word"),
+        F.concat_ws(",", F.array_sort(F.array_distinct(base))).alias("base_labels"),
+        F.concat_ws(",", F.array_sort(F.array_union(base, own))).alias("labels"),
+        "score",
+        "notices",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """The five nearest rows of every fiftieth embedding."""
+    vectors = _table(spark, location, "embeddings").select("vec_id", "embedding")
+    return nearest.nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def document_severity(spark: SparkSession, location: str) -> DataFrame:
+    """Expected severity of toxic language in every document, by a model of the labelled ones."""
+    docs = _table(spark, location, "documents").select("doc_id", "text")
+    model = severity.train(docs, _table(spark, location, "labels"))
+    return severity.rate(docs, model, keep=["doc_id"])
+
+
+def page_main_text(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every page, by a model of the pages that mark up their article."""
+    pages = _table(spark, location, "pages")
+    return main_text.extract_main_text(pages, main_text.train(pages), keep=["page_id", "url"])
