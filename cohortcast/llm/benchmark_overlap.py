@@ -176,7 +176,7 @@ def find_items(
             T.StructField("items", T.ArrayType(T.StringType())),
         ]
     )
-    kept = list(docs.columns if keep is None else keep)
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in fields.names]
     texts = docs.select(text_col)
     out = docs.withColumns({"hits": F.lit(None).cast(fields["hits"].dataType), "items": F.lit(None).cast("array<string>")})
     for block in _item_blocks(items, item_col, item_text_col, block_bytes):

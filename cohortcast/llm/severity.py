@@ -39,10 +39,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    rows: list[np.ndarray], grades: np.ndarray, penalty: float = 2e-3, least_texts: int = 10, rounds: int = 300
+    rows: list[np.ndarray], grades: np.ndarray, penalty: float = 0.11, least_texts: int = 5, rounds: int = 300
 ) -> SeverityModel:
-    """Weights and thresholds of highest likelihood, less ``penalty`` times the sum of the weights'
-    sizes, which leaves most words without a weight.
+    """Weights and thresholds of highest likelihood, less a charge on the sum of the weights' sizes,
+    which leaves most words without a weight. The charge is ``penalty`` over the square root of
+    the number of texts, as chance differences between words shrink.
 
     ``rows`` are the features of each text, ``grades`` whole numbers from 0 without gaps.
     Features of fewer than ``least_texts`` texts get no weight.
@@ -50,6 +51,7 @@ def fit(
     top = int(grades.max(initial=0))
     if top == 0:
         return SeverityModel(np.zeros(FEATURES, np.float32), np.full(1, 30.0))
+    charge = penalty / np.sqrt(len(rows))
     lengths = np.array([len(r) for r in rows])
     columns = np.concatenate(rows)
     used = np.flatnonzero(np.bincount(columns, minlength=FEATURES) >= least_texts)
@@ -87,7 +89,7 @@ def fit(
         step = 0.1 / (np.sqrt(square / (1 - 0.99**turn)) + 1e-4)
         params = params + step * mean / (1 - 0.9**turn)
         w = params[: len(used)]
-        params[: len(used)] = np.sign(w) * np.maximum(np.abs(w) - step[: len(used)] * penalty, 0)
+        params[: len(used)] = np.sign(w) * np.maximum(np.abs(w) - step[: len(used)] * charge, 0)
     weights = np.zeros(FEATURES, np.float32)
     weights[used] = params[: len(used)]
     t = params[len(used) :]

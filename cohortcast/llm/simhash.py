@@ -98,10 +98,8 @@ def near_duplicates(
     and are linked like any other. A null id is never a ``component_id`` unless all ids of the
     equal fingerprints are null. Repeated rows are repeated in the result.
     """
-    prints = materialize(
-        fingerprints(docs.withColumnsRenamed({id_col: "id", text_col: "text"}).select("id", "text"), "text", ["id"], shingle_words),
-        "fingerprints",
-    )
+    plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    prints = materialize(fingerprints(plain, "text", ["id"], shingle_words), "fingerprints")
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("class_id")), "fingerprint-classes")
     nodes = classes.where("class_id is not null").select(F.col("class_id").alias("id"), "fingerprint")
     found = connected_components(linked_fingerprints(nodes, distance)).toDF("class_id", "component")
