@@ -185,11 +185,7 @@ def exclude_other_plan(
 ) -> DataFrame:
     """Audit of recipients dropped because they also hold the excluded plan in the same cohort."""
     st = aud.audience_stages(_sources(spark, location), _catalog(spark, catalog), run_date)
-    dropped = st.ruled.join(st.kept.select("run_date", "segment_id", "raw_email").distinct(),
-                            ["run_date", "segment_id", "raw_email"], "left_anti")
-    return dropped.where(F.col("exclude_product").isNotNull()).select(
-        "run_date", "segment_id", "raw_email", "email"
-    ).distinct()
+    return st.judged.where("is_excluded").select("run_date", "segment_id", "raw_email", "email").distinct()
 
 
 def _segment(spark: SparkSession, location: str, segment_id: str, run_date: dt.date) -> DataFrame:

@@ -64,8 +64,8 @@ def approx_segment_sizes(
 ) -> DataFrame:
     """Approximate distinct recipients per run date and segment over a long range."""
     c = cat.default_catalog(spark)
-    audience = aud.all_segments(tables.load_sources(spark, location), c, date_range(first_date, last_date))
-    return reports.approx_distinct(audience, ["run_date", "segment_id"], "email", "approx_recipients")
+    rows = aud.audience_stages(tables.load_sources(spark, location), c, date_range(first_date, last_date)).kept
+    return reports.approx_distinct(rows, ["run_date", "segment_id"], "email", "approx_recipients")
 
 
 def approx_distinct_bounces(spark: SparkSession, location: str) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortcast.catalog import DEFAULT_POLICY, Policy, product_rule, seed_recipients, subscription_rule
@@ -120,6 +120,7 @@ class AudienceStages:
     ruled: DataFrame
     holders: DataFrame | None
     kept: DataFrame
+    judged: DataFrame
     recipients: DataFrame
 
 
@@ -158,8 +159,40 @@ def audience_stages(
     else:
         holders = plan_holders(sources, catalog, days, policy)
     kept = exclude_holders(ruled, holders, match) if holders is not None else ruled
-    recipients = kept.groupBy("run_date", "segment_id", "email", "name").agg(F.sum("n_lines").alias("n_lines"))
-    return AudienceStages(days, joined, eligible, by_segment, ruled, holders, kept, recipients)
+    judged = judge_holders(by_segment.where(subscription_rule()), bool(excluded_plans(catalog)), match)
+    recipients = (
+        judged.where(~F.col("is_excluded"))
+        .groupBy("run_date", "segment_id", "email", "name")
+        .agg(F.sum("n_lines").alias("n_lines"))
+    )
+    return AudienceStages(days, joined, eligible, by_segment, ruled, holders, kept, judged, recipients)
+
+
+def judge_holders(rows: DataFrame, excludes: bool, match: str = "raw") -> DataFrame:
+    """Rows that pass their segment's product rule, collapsed per address form and name, with
+    ``is_excluded``: whether the address also holds the plan that the segment leaves out.
+
+    Holders come from the same pass over the joined rows as the candidates: both are collapsed
+    first, then each address looks for a holder row of its own. ``match`` is as for
+    ``exclude_holders``, and the result the same. Without an exclusion in the catalog
+    (``excludes`` false) nothing is looked for.
+    """
+    if match not in ("raw", "normalized"):
+        raise ValueError(f"match must be 'raw' or 'normalized', not {match!r}")
+    key = ["run_date", "segment_id", "email"]
+    if not excludes:
+        collapsed = rows.where(product_rule()).groupBy(*key, "raw_email", "name").agg(F.sum("n_lines").alias("n_lines"))
+        return collapsed.withColumn("is_excluded", F.lit(False))
+    holds = F.coalesce(F.col("product_code") == F.col("exclude_product"), F.lit(False))
+    passes = F.coalesce(product_rule(), F.lit(False))
+    collapsed = (
+        rows.where(passes | holds)
+        .groupBy(*key, "raw_email", "name")
+        .agg(F.sum(F.when(passes, F.col("n_lines"))).alias("n_lines"), F.max(holds).alias("holds"))
+    )
+    same_form = F.col("raw_email") == F.col("email") if match == "raw" else F.lit(True)
+    held = F.max("holds").over(Window.partitionBy(*key))
+    return collapsed.withColumn("is_excluded", held & same_form).where(F.col("n_lines").isNotNull()).drop("holds")
 
 
 def excluded_plans(catalog: DataFrame) -> list[str]:

@@ -73,7 +73,7 @@ def endpoint_rows(audience: DataFrame, catalog: DataFrame, token_date: dt.date |
 
 
 def export_table(spark, root: str) -> VersionedTable:
-    """Endpoint files: one folder per run date and version, one CSV file per segment."""
+    """Endpoint files: one folder per version and run date, one CSV file per segment."""
     schema = T.StructType(
         [*schemas.EXPORT_FILE.fields, T.StructField("run_date", T.DateType()), T.StructField("segment_id", T.StringType())]
     )
@@ -109,6 +109,17 @@ def export_endpoints(
     return version
 
 
+def handover_folder(table: VersionedTable, run_date: dt.date) -> str | None:
+    """The folder to hand to the campaign service: the current files of ``run_date``, no others.
+
+    Each export goes to a folder of its own, so files of an earlier export of the date, or of a
+    segment that has become empty since, are never in it. None if the date was not exported; the
+    folder is absent if no segment had a row.
+    """
+    versions = [r["version"] for r in table.latest_versions() if r["run_date"] == run_date]
+    return f"{table.version_folder(versions[0])}/run_date={run_date}" if versions else None
+
+
 def exported_files(table: VersionedTable) -> DataFrame:
     """One row per current export file: run_date, segment_id, n_rows (lines after the header)."""
     return (
@@ -132,12 +143,15 @@ def registry_table(spark, root: str) -> VersionedTable:
     return VersionedTable(spark, root, schemas.ENDPOINTS, keys=("run_date", "segment_id"))
 
 
-def import_endpoints(imported: DataFrame, registry: VersionedTable) -> DataFrame:
-    """Replace the registry batches of every (run date, segment) in ``imported``; append others.
+def import_endpoints(imported: DataFrame, registry: VersionedTable, batches: DataFrame | None = None) -> DataFrame:
+    """Replace the registry batches of every (run date, segment) in ``batches``; append others.
 
-    Importing the same files twice leaves the registry unchanged. Returns the whole registry.
+    ``batches`` defaults to those in ``imported``. Give all that the files stand for if a segment
+    may have become empty, so that its old batch goes. Importing the same files twice leaves the
+    registry unchanged. Returns the whole registry.
     """
-    batches = imported.select("run_date", "segment_id").distinct()
+    if batches is None:
+        batches = imported.select("run_date", "segment_id").distinct()
     registry.write(imported, batches)
     return registry.read()
 

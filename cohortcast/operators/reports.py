@@ -184,9 +184,12 @@ def welcome_journey(audience: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def approx_distinct(df: DataFrame, keys: list, column: str, name: str) -> DataFrame:
-    """Approximate distinct count of ``column`` per group, from mergeable HLL sketches."""
+    """Approximate distinct count of ``column`` per group, from mergeable HLL sketches.
+
+    Sketches skip empty strings, so values are counted behind a fixed sign.
+    """
     return df.groupBy(*keys).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K)).cast("double").alias(name)
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(column)), HLL_LG_K)).cast("double").alias(name)
     )
 
 

@@ -11,6 +11,7 @@ output replaces that run date's earlier version instead of adding to it.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,10 +67,20 @@ class Gates:
         return all(r["is_fresh"] for r in self.upstream) and all(r["is_due"] for r in self.once_a_day)
 
 
-def check_gates(ledger: DataFrame, as_of: dt.datetime, force: bool = False, check_upstream: bool = True) -> Gates:
+@dataclass(frozen=True)
+class Jobs:
+    """Names in the run ledger: the load a run waits for, and the run itself."""
+
+    upstream: str = cat.UPSTREAM_JOB
+    welcome: str = cat.WELCOME_JOB
+
+
+def check_gates(
+    ledger: DataFrame, as_of: dt.datetime, force: bool = False, check_upstream: bool = True, jobs: Jobs = Jobs()
+) -> Gates:
     """Evaluate both gates; each is a few rows, read on the driver to decide whether to run."""
-    upstream = led.upstream_gate(ledger, as_of).collect() if check_upstream else []
-    return Gates(upstream, led.once_a_day_gate(ledger, as_of, force=force).collect())
+    upstream = led.upstream_gate(ledger, as_of, [jobs.upstream]).collect() if check_upstream else []
+    return Gates(upstream, led.once_a_day_gate(ledger, as_of, [jobs.welcome], force).collect())
 
 
 @dataclass
@@ -78,6 +89,8 @@ class DailyResult:
     gates: Gates
     endpoints: DataFrame
     steps_done: list[str] = field(default_factory=list)
+    #: Holds the run date's current endpoint files and no others.
+    export_folder: str | None = None
 
 
 def write_audience(outputs: RunOutputs, final: DataFrame, run_dates: list[dt.date]) -> DataFrame:
@@ -101,28 +114,33 @@ def run_daily(
     token_date: dt.date | None = None,
     finished_at: dt.datetime | None = None,
     stop_after: str | None = None,
+    policy: cat.Policy = cat.DEFAULT_POLICY,
+    jobs: Jobs = Jobs(),
+    files_per_segment: int = 1,
 ) -> DailyResult:
     """One daily run for the local start time ``as_of``; the run date is its calendar date.
 
     Nothing is written when a gate fails or with ``dry_run``. ``finished_at`` is the time the
-    ledger records as the run's end (``as_of`` when not given). ``stop_after`` ends the run after
-    the named step, as an interrupted run would.
+    ledger records as the run's end; without it, that is ``as_of`` plus the time the run took.
+    ``stop_after`` ends the run after the named step, as an interrupted run would. A brand of its
+    own has its own ``catalog``, ``policy`` (which products count) and ``jobs``.
     """
+    began = time.monotonic()
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; steps are {STEPS}")
     run_date = as_of.date()
-    cat.validate_catalog(catalog)
     outputs = RunOutputs(spark, out)
     ledger = outputs.current_ledger(initial_ledger)
-    gates = check_gates(ledger, as_of, force)
+    gates = check_gates(ledger, as_of, force, jobs=jobs)
     empty = local_frame(spark, [], schemas.ENDPOINTS)
     if not gates.passed:
         return DailyResult(False, gates, empty)
 
+    cat.validate_catalog(catalog)
     if dry_run:
-        preview = aud.final_audience(sources, catalog, seeds, [run_date], stored=False)
+        preview = aud.final_audience(sources, catalog, seeds, [run_date], policy, stored=False)
         return DailyResult(True, gates, camp.endpoint_rows(preview, catalog, token_date))
-    final = aud.final_audience(sources, catalog, seeds, [run_date])
+    final = aud.final_audience(sources, catalog, seeds, [run_date], policy)
 
     done: list[str] = []
 
@@ -135,29 +153,31 @@ def run_daily(
     if finished("audience"):
         return DailyResult(True, gates, endpoints, done)
 
-    camp.export_endpoints(endpoints, outputs.exports, dates_frame(spark, [run_date]))
+    camp.export_endpoints(endpoints, outputs.exports, dates_frame(spark, [run_date]), files_per_segment)
+    folder = camp.handover_folder(outputs.exports, run_date)
     if finished("export"):
-        return DailyResult(True, gates, endpoints, done)
+        return DailyResult(True, gates, endpoints, done, folder)
 
     imported = camp.read_exports(outputs.exports, catalog).where(F.col("run_date") == F.lit(run_date))
-    camp.import_endpoints(imported, outputs.registry)
+    camp.import_endpoints(imported, outputs.registry, aud.segment_slots(catalog, run_date))
     if finished("import"):
-        return DailyResult(True, gates, endpoints, done)
+        return DailyResult(True, gates, endpoints, done, folder)
 
     sizes = camp.sizes_of_final(stored, catalog, [run_date])
     outputs.definitions.write(
         camp.segment_definitions(sizes, catalog, as_of, token_date), dates_frame(spark, [run_date])
     )
     if finished("definitions"):
-        return DailyResult(True, gates, endpoints, done)
+        return DailyResult(True, gates, endpoints, done, folder)
 
     outputs.plan.write(camp.campaign_plan(sizes, catalog, as_of, zone), dates_frame(spark, [run_date]))
     if finished("plan"):
-        return DailyResult(True, gates, endpoints, done)
+        return DailyResult(True, gates, endpoints, done, folder)
 
-    outputs.ledger.write(led.upsert_ledger(ledger, start=as_of, end=finished_at or as_of))
+    end = finished_at or as_of + dt.timedelta(seconds=time.monotonic() - began)
+    outputs.ledger.write(led.upsert_ledger(ledger, as_of, end, jobs.welcome))
     done.append("ledger")
-    return DailyResult(True, gates, endpoints, done)
+    return DailyResult(True, gates, endpoints, done, folder)
 
 
 def backfill(
@@ -168,13 +188,14 @@ def backfill(
     first_date: dt.date,
     last_date: dt.date,
     out: str,
+    policy: cat.Policy = cat.DEFAULT_POLICY,
 ) -> DataFrame:
     """Final audiences of every run date in the range, in one job, written to the audience table.
 
     Order statuses are those of the current snapshot. Every date in the range is replaced.
     """
     dates = date_range(first_date, last_date)
-    final = aud.final_audience(sources, catalog, seeds, dates)
+    final = aud.final_audience(sources, catalog, seeds, dates, policy)
     return write_audience(RunOutputs(spark, out), final, dates)
 
 
@@ -189,6 +210,8 @@ def loop_replay(
     out: str,
     run_time: dt.time = dt.time(5, 16),
     check_upstream: bool = False,
+    policy: cat.Policy = cat.DEFAULT_POLICY,
+    jobs: Jobs = Jobs(),
 ) -> DataFrame:
     """Replay the daily job day by day, carrying the ledger from each day to the next.
 
@@ -200,11 +223,11 @@ def loop_replay(
     """
     days = date_range(first_day, last_day)
     as_of = {d: dt.datetime.combine(d, run_time) for d in days}
-    welcome = led.ledger_lookup(initial_ledger, [cat.WELCOME_JOB]).collect()
+    welcome = led.ledger_lookup(initial_ledger, [jobs.welcome]).collect()
     initial_run = welcome[0]["last_run_at"] if welcome else None
     fresh = {d: True for d in days}
     if check_upstream:
-        upstream = led.ledger_lookup(initial_ledger, [cat.UPSTREAM_JOB]).collect()
+        upstream = led.ledger_lookup(initial_ledger, [jobs.upstream]).collect()
         last_upstream = upstream[0]["last_run_at"] if upstream else None
         fresh = {d: last_upstream is not None and last_upstream.date() == d for d in days}
     ran: dict[dt.date, bool] = {}
@@ -215,7 +238,7 @@ def loop_replay(
         if ran[d]:
             latest = as_of[d]
 
-    final = aud.final_audience(sources, catalog, seeds, days)
+    final = aud.final_audience(sources, catalog, seeds, days, policy)
     counts = final.groupBy("run_date").agg(F.count(F.lit(1)).alias("_n"))
     plan = local_frame(spark, [(d, ran[d]) for d in days], "run_date date, ran boolean")
     result = plan.join(counts, "run_date", "left").select(
@@ -225,7 +248,7 @@ def loop_replay(
     last_run = max((d for d in days if ran[d]), default=None)
     ledger = initial_ledger
     if last_run is not None:
-        ledger = led.upsert_ledger(initial_ledger, start=as_of[last_run], end=as_of[last_run])
+        ledger = led.upsert_ledger(initial_ledger, as_of[last_run], as_of[last_run], jobs.welcome)
     outputs.ledger.write(ledger)
     return result
 

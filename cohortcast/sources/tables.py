@@ -74,6 +74,13 @@ def load_sources(spark: SparkSession, location: str) -> Sources:
     return Sources(**{t: read_table(spark, location, t, s) for t, s in schemas.SOURCE_SCHEMAS.items()})
 
 
+def load_source_tables(spark: SparkSession, names: dict[str, str]) -> Sources:
+    """The five source tables by name in the session's catalog, so that their bucketing and
+    partitioning are used; ``names`` maps each source to its table, for example
+    ``{"contacts": "crm.contacts", ...}``."""
+    return Sources(**{t: conform(spark.table(names[t]), s, names[t]) for t, s in schemas.SOURCE_SCHEMAS.items()})
+
+
 def load_bounce_feed(spark: SparkSession, location: str) -> DataFrame:
     """Hard bounces with the time each was reported."""
     return read_table(spark, location, "hard_bounces", schemas.HARD_BOUNCES_FEED)

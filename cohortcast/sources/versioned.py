@@ -19,9 +19,6 @@ from pyspark.sql import types as T
 
 from cohortcast.sources.local import local_frame
 
-# Up to this many (key, version) pairs are broadcast when selecting current rows.
-_BROADCAST_KEYS = 100_000
-
 
 def _column(name: str):
     return F.col(f"`{name}`")
@@ -66,11 +63,15 @@ class VersionedTable:
     def commits_path(self) -> str:
         return f"{self.root}/commits"
 
+    def version_folder(self, version: str) -> str:
+        """Everything one write made, and nothing else."""
+        return f"{self.data_path}/version={version}"
+
     def _partition_columns(self) -> list[str]:
-        return [*self.keys, "version", *self.subpartitions]
+        return [*self.keys, *self.subpartitions]
 
     def _file_schema(self) -> T.StructType:
-        parts = self._partition_columns()
+        parts = ["version", *self._partition_columns()]
         fields = [f for f in self.schema.fields if f.name not in parts]
         by_name = {f.name: f for f in self.schema.fields}
         part_fields = [by_name[p] if p in by_name else T.StructField(p, T.StringType(), True) for p in parts]
@@ -91,15 +92,15 @@ class VersionedTable:
         while adaptive execution still splits a key that holds an outsized share of the rows.
         """
         version = new_version()
-        out = df.select(*[_column(f.name) for f in self.schema.fields]).withColumn("version", F.lit(version))
+        out = df.select(*[_column(f.name) for f in self.schema.fields])
         if repartition:
             out = out.repartition(*repartition)
         elif self.keys:
             out = out.hint("rebalance", *self.keys)
-        writer = out.write.mode("append").partitionBy(*self._partition_columns())
+        writer = out.write.partitionBy(*self._partition_columns())
         if self.options:
             writer = writer.options(**self.options)
-        writer.format(self.fmt).save(self.data_path)
+        writer.format(self.fmt).save(self.version_folder(version))
         return version
 
     def commit(self, version: str, replaced: DataFrame | None = None) -> None:
@@ -124,45 +125,37 @@ class VersionedTable:
         self.commit(version, replaced)
         return version
 
-    def _read_files(self) -> DataFrame:
-        reader = self.spark.read.schema(self._file_schema())
-        if self.options:
-            reader = reader.options(**self.options)
-        return reader.format(self.fmt).load(self.data_path)
-
     def latest_versions(self) -> list:
-        """Per key, the latest committed version. The commit log has one row per key and write."""
+        """Per key, the latest committed version; none if nothing was ever committed."""
         try:
             commits = self.spark.read.schema(self._commit_schema()).parquet(self.commits_path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return commits.groupBy(*self.keys).agg(F.max("version").alias("version")).collect()
 
-    def _current(self, data: DataFrame, latest: list) -> DataFrame:
-        # A static filter on the version folder prunes every file of other versions at planning time;
-        # the join then keeps, within those versions, only the keys each one still owns.
-        versions = sorted({r["version"] for r in latest})
-        picked = data.where(F.col("version").isin(versions))
+    def _current(self, latest: list, name_files: bool = False) -> DataFrame:
+        """The rows each version still owns, read from the folders of those versions only."""
+        reader = self.spark.read.schema(self._file_schema()).options(**self.options).option("basePath", self.data_path)
+        picked = reader.format(self.fmt).load([self.version_folder(v) for v in sorted({r["version"] for r in latest})])
+        if name_files:
+            picked = picked.withColumn("file", F.input_file_name())
         if not self.keys:
             return picked
         owned = local_frame(self.spark, [tuple(r) for r in latest], self._commit_schema()[: len(self.keys) + 1])
-        if len(latest) <= _BROADCAST_KEYS:
-            owned = F.broadcast(owned)
         return picked.join(owned, [*self.keys, "version"])
 
     def read(self) -> DataFrame:
-        """The current rows: for every key, the rows of its latest committed version."""
+        """The current rows: for every key, the rows of its latest committed version.
+
+        Raises if the folder of a committed version is gone.
+        """
         latest = self.latest_versions()
         if not latest:
             return local_frame(self.spark, [], self.schema)
-        try:
-            data = self._read_files()
-        except AnalysisException:
-            return local_frame(self.spark, [], self.schema)
-        return self._current(data, latest).select(*[_column(f.name) for f in self.schema.fields])
+        return self._current(latest).select(*[_column(f.name) for f in self.schema.fields])
 
     def read_current_files(self) -> DataFrame:
         """Current rows with the file each came from, for checking what was written."""
-        latest = self.latest_versions()
-        data = self._read_files().withColumn("file", F.input_file_name())
-        return self._current(data, latest)
+        return self._current(self.latest_versions(), name_files=True)

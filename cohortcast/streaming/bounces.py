@@ -47,14 +47,20 @@ def suppression_list_table(spark: SparkSession, out: str) -> VersionedTable:
 def publish_changes(table: VersionedTable, changed: DataFrame, buckets: int = BUCKETS) -> None:
     """Merge changed destination totals into the published list, bucket by bucket.
 
-    ``buckets`` must stay the same for the life of a published list.
+    ``buckets`` must stay the same for the life of a published list; a list published with another
+    number is refused, as its destinations lie in other buckets. ``changed`` is read twice, so a
+    caller whose rows are costly to make should have persisted them.
     """
     spark = changed.sparkSession
+    published = table.read()
+    other = published.where(F.col("bucket") != _bucket(buckets)).select("bucket").head(1)
+    if other:
+        raise ValueError(f"the list was published with another number of buckets than {buckets}")
     changed = changed.withColumn("bucket", _bucket(buckets))
     touched = sorted(r[0] for r in changed.select("bucket").distinct().collect())
     if not touched:
         return
-    current = table.read().where(F.col("bucket").isin(touched))
+    current = published.where(F.col("bucket").isin(touched))
     stale = current.join(
         changed.select(F.col("destination").alias("_d")),
         current["destination"].eqNullSafe(F.col("_d")),
@@ -85,7 +91,11 @@ def maintain_suppression_list(
     table = suppression_list_table(spark, out)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        publish_changes(table, batch, buckets)
+        batch = batch.persist()  # else each use would update the stream's state again
+        try:
+            publish_changes(table, batch, buckets)
+        finally:
+            batch.unpersist()
 
     writer = (
         counts.writeStream.outputMode("update")

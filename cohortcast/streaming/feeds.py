@@ -25,8 +25,9 @@ def read_feed(
 
 
 def table_feed(location: str, table: str) -> str:
-    """Feed path of a table in a table location; matches both a single file and a folder of parts."""
-    return f"{location.rstrip('/')}/{table}.parquet*"
+    """Feed path of a table in a table location; a glob of exactly that name, because
+    a single file can't be the base path of a stream but a glob can, and a folder of parts too."""
+    return f"{location.rstrip('/')}/{table}.parque[t]"
 
 
 def run_available(query: StreamingQuery) -> None:

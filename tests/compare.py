@@ -49,7 +49,7 @@ def duck_rows(con, sql: str) -> collections.Counter:
     return collections.Counter(tuple(_norm(x) for x in r) for r in rel.fetchall())
 
 
-def assert_same(df, location: str, sql: str, show: int = 5) -> int:
+def assert_same(df, location: str, sql: str, show: int = 5, may_be_empty: bool = False) -> int:
     got = spark_rows(df)
     want = duck_rows(duck(location), sql)
     if got != want:
@@ -59,4 +59,5 @@ def assert_same(df, location: str, sql: str, show: int = 5) -> int:
             f"spark {sum(got.values())} rows, duckdb {sum(want.values())} rows\n"
             f"only in spark: {extra}\nonly in duckdb: {missing}"
         )
+    assert got or may_be_empty, "no rows on either side, so nothing was compared"
     return sum(got.values())

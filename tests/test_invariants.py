@@ -55,11 +55,11 @@ def test_repeating_a_run_changes_nothing(spark, sf0001):
     seeds = tables.load_seeds(spark, sf0001)
     ledger = tables.load_ledger(spark, sf0001)
     as_of = dt.datetime(2024, 3, 31, 5, 16)
-    daily.run_daily(spark, src, c, seeds, ledger, as_of, out)
+    daily.run_daily(spark, src, c, seeds, ledger, as_of, out, finished_at=as_of)
     outputs = daily.RunOutputs(spark, out)
     first = [spark_rows(t.read()) for t in (outputs.audience, outputs.registry, outputs.definitions, outputs.plan)]
     first_ledger = spark_rows(outputs.ledger.read())
-    daily.run_daily(spark, src, c, seeds, ledger, as_of, out, force=True)
+    daily.run_daily(spark, src, c, seeds, ledger, as_of, out, finished_at=as_of, force=True)
     second = [spark_rows(t.read()) for t in (outputs.audience, outputs.registry, outputs.definitions, outputs.plan)]
     assert first == second
     assert spark_rows(outputs.ledger.read()) == first_ledger

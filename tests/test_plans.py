@@ -27,7 +27,8 @@ def test_audience_plan_is_jvm_only_and_pushes_filters(spark, sf001):
         assert python_node not in plan
     assert "GreaterThanOrEqual(activated_at,2024-01-18T00:00)" in plan
     assert "LessThan(activated_at,2024-02-06T00:00)" in plan
-    assert "EqualTo(product_code,DIGITAL_IMPRESO)" in plan
+    for table in ("order_lines", "subscription_orders", "contacts", "subscribers"):
+        assert plan.count(f"{table}.parquet") == 1  # holders of an excluded plan come from the same pass
     assert "StringContains(email,@)" in plan
 
 
@@ -37,7 +38,7 @@ def test_normalized_exclusion_drops_more(spark, sf001):
     day = dt.date(2024, 2, 7)
     raw = aud.audience_stages(src, c, day).recipients.where("segment_id = 'b2b'").count()
     norm = aud.audience_stages(src, c, day, match="normalized").recipients.where("segment_id = 'b2b'").count()
-    assert norm <= raw
+    assert norm < raw
 
 
 def test_schema_errors_name_table_and_column(spark):
