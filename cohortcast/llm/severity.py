@@ -34,6 +34,14 @@ def word_features(text: bytes) -> np.ndarray:
     return np.array(sorted(hashed), np.int32)
 
 
+def _totals(keys: np.ndarray, values: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Sum of ``values[at]`` for each key, in blocks, so that no copy as long as the data is made."""
+    total, block = np.zeros(size), 1 << 20
+    for i in range(0, len(keys), block):
+        total += np.bincount(keys[i : i + block], values[at[i : i + block]], size)
+    return total
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -53,12 +61,13 @@ def fit(
         return SeverityModel(np.zeros(FEATURES, np.float32), np.full(1, 30.0))
     charge = penalty / np.sqrt(len(rows))
     lengths = np.array([len(r) for r in rows])
-    columns = np.concatenate(rows)
-    used = np.flatnonzero(np.bincount(columns, minlength=FEATURES) >= least_texts)
-    place = np.full(FEATURES, -1)
+    column = np.concatenate(rows)
+    used = np.flatnonzero(np.bincount(column, minlength=FEATURES) >= least_texts)
+    place = np.full(FEATURES, -1, np.int32)
     place[used] = np.arange(len(used))
-    text, column = np.repeat(np.arange(len(rows)), lengths), place[columns]
-    text, column = text[column >= 0], column[column >= 0]
+    column = place[column]
+    text = np.repeat(np.arange(len(rows), dtype=np.int32), lengths)[column >= 0]
+    column = column[column >= 0]
 
     above = np.array([(grades > j).mean() for j in range(top)])
     # thresholds as the first one and the logarithms of the gaps after it, so they stay in order
@@ -69,7 +78,7 @@ def fit(
     for turn in range(1, rounds + 1):
         w, t = params[: len(used)], params[len(used) :]
         thresholds = np.cumsum(np.concatenate([t[:1], np.exp(t[1:])]))
-        score = np.bincount(text, w[column], len(rows))
+        score = _totals(text, w, column, len(rows))
         below = np.hstack([np.zeros((len(rows), 1)), _sigmoid(thresholds - score[:, None]), np.ones((len(rows), 1))])
         high, low = below[one, grades + 1], below[one, grades]
         chance = np.maximum(high - low, 1e-9)
@@ -82,7 +91,7 @@ def fit(
         )
         later = np.cumsum(grad_t[::-1])[::-1]
         gradient = np.concatenate(
-            [np.bincount(column, slope[text], len(used)), later[:1], later[1:] * np.exp(t[1:])]
+            [_totals(column, slope, text, len(used)), later[:1], later[1:] * np.exp(t[1:])]
         )
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
