@@ -27,7 +27,9 @@ CASES = [
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_check_sql(spark, request, which, name, job, query, params):
     location = request.getfixturevalue(which)
-    assert_same(job(spark, location), location, audience_sql.render(query, **params))
+    # no seed recipient of the test tables has bounced; test_edge_cases has one that did
+    may_be_empty = job is report_jobs.seed_bounce_check
+    assert_same(job(spark, location), location, audience_sql.render(query, **params), may_be_empty=may_be_empty)
 
 
 def _within(estimate: float, exact: int) -> bool:
