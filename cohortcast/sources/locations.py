@@ -2,12 +2,15 @@
 
 Outputs and lineage cuts go under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (or the context's checkpoint folder), so every executor sees them and
-they survive the loss of any one machine.
+they survive the loss of any one machine. Where none is named, a session that runs in this one
+process gets a folder of its own; a cluster has to name one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,11 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         try:
-            folder = spark.sparkContext.getCheckpointDir()
+            context = spark.sparkContext
+            folder = context.getCheckpointDir()
+            if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
+                context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortcast-"))
+                folder = context.getCheckpointDir()
         except Exception:  # a remote session has no local SparkContext to ask
             folder = None
     if not folder:
