@@ -20,6 +20,12 @@ def _final(spark: SparkSession, location: str, run_dates: list[dt.date], catalog
     return aud.final_audience(tables.load_sources(spark, location), catalog, tables.load_seeds(spark, location), run_dates)
 
 
+def _sizes(spark: SparkSession, location: str, run_date: dt.date, catalog: DataFrame) -> DataFrame:
+    """Segment sizes of a run date, without storing its audience."""
+    audience = aud.all_segments(tables.load_sources(spark, location), catalog, run_date)
+    return aud.segment_sizes(audience, catalog, tables.load_seeds(spark, location), run_date)
+
+
 def endpoint_rows(
     spark: SparkSession, location: str, run_date: dt.date = d.RUN_DATE, token_date: dt.date | None = None
 ) -> DataFrame:
@@ -79,7 +85,7 @@ def segment_definitions(
     """Definitions pointing each non-empty segment at the day's batch token."""
     as_of = as_of or d.as_of_for(d.RUN_DATE)
     c = cat.default_catalog(spark)
-    sizes = camp.sizes_of_final(_final(spark, location, [as_of.date()], c), c, [as_of.date()])
+    sizes = _sizes(spark, location, as_of.date(), c)
     return camp.segment_definitions(sizes, c, as_of, token_date)
 
 
@@ -89,7 +95,7 @@ def campaign_plan(
     """Campaign state per segment: paused when empty, else scheduled."""
     as_of = as_of or d.as_of_for(d.RUN_DATE)
     c = cat.default_catalog(spark)
-    sizes = camp.sizes_of_final(_final(spark, location, [as_of.date()], c), c, [as_of.date()])
+    sizes = _sizes(spark, location, as_of.date(), c)
     return camp.campaign_plan(sizes, c, as_of, zone)
 
 

@@ -17,10 +17,16 @@ from cohortcast.sources import tables
 from cohortcast.sources.locations import new_output
 
 
+def _recipient_rows(spark: SparkSession, location: str, catalog: DataFrame, run_dates) -> DataFrame:
+    """Recipients before they are made distinct, for reports that only count addresses."""
+    stages = aud.audience_stages(tables.load_sources(spark, location), catalog, run_dates)
+    return stages.judged.where(~F.col("is_excluded"))
+
+
 def segment_overlap(spark: SparkSession, location: str, run_date: dt.date = d.RUN_DATE) -> DataFrame:
     """Recipients each pair of segments shares on a run date."""
     c = cat.default_catalog(spark)
-    return reports.segment_overlap(aud.all_segments(tables.load_sources(spark, location), c, run_date), c)
+    return reports.segment_overlap(_recipient_rows(spark, location, c, run_date), c)
 
 
 def shared_addresses(spark: SparkSession, location: str) -> DataFrame:
@@ -36,10 +42,7 @@ def contact_quality_report(spark: SparkSession, location: str) -> DataFrame:
 
 def eligibility_funnel(spark: SparkSession, location: str, run_date: dt.date = d.RUN_DATE) -> DataFrame:
     """Rows surviving each stage of selection, per segment, to explain small or empty segments."""
-    src = tables.load_sources(spark, location)
-    c = cat.default_catalog(spark)
-    stages = aud.audience_stages(src, c, run_date, store=True)
-    return reports.eligibility_funnel(src.subscription_orders, stages, c, [run_date])
+    return reports.eligibility_funnel(tables.load_sources(spark, location), cat.default_catalog(spark), [run_date])
 
 
 def bounce_suppression_report(spark: SparkSession, location: str, run_date: dt.date = d.RUN_DATE) -> DataFrame:
@@ -55,8 +58,7 @@ def welcome_journey(
 ) -> DataFrame:
     """Each recipient's welcome steps over a run-date range."""
     c = cat.default_catalog(spark)
-    audience = aud.all_segments(tables.load_sources(spark, location), c, date_range(first_date, last_date))
-    return reports.welcome_journey(audience, c)
+    return reports.welcome_journey(_recipient_rows(spark, location, c, date_range(first_date, last_date)), c)
 
 
 def approx_segment_sizes(

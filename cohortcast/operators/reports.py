@@ -9,17 +9,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.catalog import DEFAULT_POLICY, Policy, product_rule, seed_recipients, subscription_rule
 from cohortcast.functions.text import normalize_email
 from cohortcast.operators.audience import (
     AudienceStages,
+    catalog_offsets,
     exclude_holders,
+    expand_days,
+    joined_lines,
     segment_slots,
 )
-from cohortcast.operators.selection import live_orders, valid_contacts
+from cohortcast.operators.selection import cohort_days, live_orders, mark_bounced, valid_contacts
+from cohortcast.sources.tables import Sources
 
 # Sketch precision of approximate distinct counts: 2^14 buckets, about 0.8% relative error,
 # exact for small counts.
@@ -103,11 +107,17 @@ def _rules_applied(rows: DataFrame, catalog: DataFrame, holders: DataFrame | Non
     return ruled, (exclude_holders(ruled, holders) if holders is not None else ruled)
 
 
-def eligibility_funnel(orders: DataFrame, stages: AudienceStages, catalog: DataFrame, run_dates: list[dt.date]) -> DataFrame:
-    """Rows surviving each selection stage, per run date and segment, counted with repeats."""
-    days = stages.days
-    per_day = (
-        live_orders(orders)
+def eligibility_funnel(
+    sources: Sources, catalog: DataFrame, run_dates: list[dt.date], policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Rows surviving each selection stage, per run date and segment, counted with repeats.
+
+    Rows are marked, not dropped, where a stage would drop them, so all stages are counted in one
+    pass over the tables. Recipients are distinct addresses and names.
+    """
+    days = cohort_days(catalog.sparkSession, run_dates, catalog_offsets(catalog))
+    orders = (
+        live_orders(sources.subscription_orders, policy)
         .where(days.activation_window())
         .groupBy(F.to_date("activated_at").alias("activation_date"))
         .agg(F.count(F.lit(1)).alias("n_orders"))
@@ -115,22 +125,34 @@ def eligibility_funnel(orders: DataFrame, stages: AudienceStages, catalog: DataF
         .select("run_date", "day_offset", "n_orders")
     )
 
-    def by_offset(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("run_date", "day_offset").agg(F.sum("n_lines").alias(name))
-
-    def by_segment(df: DataFrame, name: str, how=F.sum("n_lines")) -> DataFrame:
-        return df.groupBy("run_date", "segment_id").agg(how.alias(name))
-
+    marked = mark_bounced(joined_lines(sources, days, policy), sources.hard_bounces)
+    rows = expand_days(marked, days).join(F.broadcast(catalog), "day_offset")
+    reachable = ~F.col("is_bounced")
+    subscribed = reachable & F.coalesce(subscription_rule(), F.lit(False))
+    passes = subscribed & F.coalesce(product_rule(), F.lit(False))
+    holds = subscribed & F.coalesce(F.col("product_code") == F.col("exclude_product"), F.lit(False))
+
+    def lines(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n_lines")).otherwise(0))
+
+    address = ["run_date", "segment_id", "email"]
+    per_form = rows.groupBy(*address, "raw_email", "name").agg(
+        F.sum("n_lines").alias("n_joined"),
+        lines(reachable).alias("n_unsuppressed"),
+        lines(passes).alias("n_rule"),
+        F.max(holds).alias("holds"),
+    )
+    excluded = F.max("holds").over(Window.partitionBy(*address)) & (F.col("raw_email") == F.col("email"))
+    stages = ["n_joined", "n_unsuppressed", "n_rule", "n_kept"]
+    sums = [F.sum(c).alias(c) for c in stages]
+    per_segment = (
+        per_form.withColumn("n_kept", F.when(excluded, 0).otherwise(F.col("n_rule")))
+        .groupBy(*address, "name").agg(*sums)
+        .groupBy("run_date", "segment_id").agg(*sums, F.count_if(F.col("n_kept") > 0).alias("n_recipients"))
+    )
     slots = segment_slots(catalog, run_dates).join(F.broadcast(catalog.select("segment_id", "day_offset")), "segment_id")
-    out = (
-        slots.join(per_day, ["run_date", "day_offset"], "left")
-        .join(by_offset(stages.joined, "n_joined"), ["run_date", "day_offset"], "left")
-        .join(by_offset(stages.eligible, "n_unsuppressed"), ["run_date", "day_offset"], "left")
-        .join(by_segment(stages.ruled, "n_rule"), ["run_date", "segment_id"], "left")
-        .join(by_segment(stages.kept, "n_kept"), ["run_date", "segment_id"], "left")
-        .join(by_segment(stages.recipients, "n_recipients", F.count(F.lit(1))), ["run_date", "segment_id"], "left")
-    )
-    counts = ["n_orders", "n_joined", "n_unsuppressed", "n_rule", "n_kept", "n_recipients"]
+    out = slots.join(orders, ["run_date", "day_offset"], "left").join(per_segment, ["run_date", "segment_id"], "left")
+    counts = ["n_orders", *stages, "n_recipients"]
     return out.select(
         "run_date", "segment_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
     )
@@ -233,10 +255,14 @@ def seed_bounce_check(seeds: DataFrame, bounces: DataFrame) -> DataFrame:
 
     Seeds skip suppression, so a bounced seed address means the fallback mail of every empty
     step bounces. One row per seed row whose cleaned address equals a destination as stored or
-    trimmed and lower-cased; ``n_reports`` counts the matching bounce reports.
+    trimmed and lower-cased; ``n_reports`` counts the matching bounce reports. Seeds are
+    configuration, a few rows, so their addresses filter the bounce list as it is read.
     """
     cleaned = seed_recipients(seeds).select("email", "greeting")
-    listed = bounces.select(F.col("destination"), normalize_email("destination").alias("_folded"))
+    wanted = cleaned.agg(F.collect_set("email")).scalar()
+    listed = bounces.select(F.col("destination"), normalize_email("destination").alias("_folded")).where(
+        F.array_contains(wanted, F.col("destination")) | F.array_contains(wanted, F.col("_folded"))
+    )
     as_stored = listed.groupBy(F.col("destination").alias("_d")).agg(F.count(F.lit(1)).alias("_n_stored"))
     folded = listed.groupBy(F.col("_folded").alias("_f")).agg(F.count(F.lit(1)).alias("_n_folded"))
     marked = cleaned.join(as_stored, cleaned["email"] == as_stored["_d"], "left").join(

@@ -126,3 +126,15 @@ def suppress(
         ).alias("s")
     ).scalar()
     return kept.where((stats["n"] == 0) | (~stats["has_null"] & F.col(column).isNotNull()))
+
+
+def mark_bounced(df: DataFrame, bounces: DataFrame, column: str = "email") -> DataFrame:
+    """``df`` with ``is_bounced``: whether ``suppress`` would drop the row. ``column`` has no NULL."""
+    dest = bounces.select(F.col("destination").alias("_destination"))
+    listed = dest.where(F.col("_destination").isNotNull()).distinct()
+    has_null = dest.agg(F.coalesce(F.max(F.col("_destination").isNull()), F.lit(False))).scalar()
+    return (
+        df.join(listed, F.col(column) == F.col("_destination"), "left")
+        .withColumn("is_bounced", has_null | F.col("_destination").isNotNull())
+        .drop("_destination")
+    )
