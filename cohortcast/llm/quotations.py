@@ -80,7 +80,8 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
     plain = messages.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     parsed = materialize(append_columns(plain, "text", fields, start, ["id"]), "messages")
     passages = parsed.where("id is not null").select("id", F.explode("quotes").alias("q")).select("id", "q.*")
-    firsts = passages.where("level = 0").groupBy("hash").agg(F.min("id").alias("origin"))
+    # stored, so that the join below reads it by a shuffle of its own and can split a passage that very many quote
+    firsts = materialize(passages.where("level = 0").groupBy("hash").agg(F.min("id").alias("origin")), "passages")
     parents = materialize(
         passages.where("level > 0").join(firsts, "hash").where("origin < id").groupBy("id")
         .agg(F.min(F.struct("level", -F.col("chars"), "origin"))["origin"].alias("parent_id")),
