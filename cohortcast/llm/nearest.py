@@ -1,12 +1,14 @@
 """Nearest vectors by cosine, from graph indexes over shards of a table.
 
-Rows are dealt to shards of a bounded size by a hash of their ids. Each shard gets its own graph;
-queries, in blocks, are searched in every shard, and the best of all shards are kept.
+Rows are dealt to shards of a bounded size by a hash of their ids. Each shard gets its own graph
+and a partition of its own. Queries are packed into blocks and sent to all shards, a bounded amount
+at a time, and the best of all shards are kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -57,11 +59,12 @@ def build_index(vectors: DataFrame, id_col: str, vector_col: str, shard_rows: in
 
     dealt = rows.withColumns({"size": F.size("vector"), "shard": F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")})
     schema = "size int, shard int, ids binary, vectors binary, first binary, node binary, graph binary, entries binary"
-    return materialize(dealt.groupBy("size", "shard").applyInPandas(build, schema), "vector-index")
+    spread = dealt.repartition(shards, "size", "shard")  # by rows, not bytes: building a graph is work, however small its vectors
+    return materialize(spread.groupBy("size", "shard").applyInPandas(build, schema), "vector-index")
 
 
 def nearest(
-    queries: DataFrame, vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5, beam: int = 128, block_rows: int = 1024
+    queries: DataFrame, vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5, beam: int = 128, block_rows: int = 1024, pass_bytes: int = 64 << 20
 ) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``, itself left out.
 
@@ -69,6 +72,7 @@ def nearest(
     vectors in double precision; ties go to the smaller id. Vectors without a direction (null,
     empty, zero, or with null or non-finite parts) and rows without an id take no part; vectors
     only meet others of their length. Rows repeated under one id count once, with the best score.
+    The index is read once for every ``pass_bytes`` of queries, which is what a task gets at a time.
     """
     index = build_index(vectors, id_col, vector_col)
     asked = queries.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where(
@@ -77,17 +81,22 @@ def nearest(
     blocks = asked.count() // block_rows + 1
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([[group["size"].iloc[0], *_packed(group)]])
+        return pd.DataFrame([[group["size"].iloc[0], group["block"].iloc[0], *_packed(group)]])
 
     dealt = asked.withColumns({"size": F.size("vector"), "block": F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks))})
-    packed = dealt.groupBy("size", "block").applyInPandas(pack, "size int, q_ids binary, q_vectors binary")
+    packed = materialize(
+        dealt.groupBy("size", "block").applyInPandas(pack, "size int, block long, q_ids binary, q_vectors binary"), "queries"
+    )
+    passes = (packed.agg(F.sum(F.length("q_vectors"))).first()[0] or 0) // pass_bytes + 1
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 yield _search_shard(row, k, beam)
 
-    pairs = packed.join(index, "size").select("q_ids", "q_vectors", *index.columns[2:])
+    shards = index.repartition(index.count() + 1, "size", "shard")
+    parts = (F.broadcast(packed.where(F.col("block") % passes == i)) for i in range(passes))
+    pairs = reduce(DataFrame.unionAll, (shards.join(p, "size").select("q_ids", "q_vectors", *index.columns[2:]) for p in parts))
     found = pairs.mapInPandas(search, "query_id long, id long, score double").groupBy("query_id", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -58,6 +58,8 @@ def test_nearest_vectors_against_all_rows(spark):
         hits.append(len({*want} & {*found[q]}) / 5)
     assert np.mean(hits) >= 0.95 and found[0] == [3000, 3001, 3002, 3003, 3004]
     assert min(found) == 0 and all(len(v) == 5 for v in found.values())
+    again = nearest.nearest(vectors.where("vec_id % 50 = 0 or vec_id < 0"), vectors, k=5, block_rows=16, pass_bytes=4096)
+    assert sorted(again.collect()) == sorted(got)  # queries sent in several passes
     assert nearest.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
