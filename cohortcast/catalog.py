@@ -60,10 +60,13 @@ DEFAULT_SEGMENTS = [
 DEFAULT_PROJECT = "project-1"
 
 
-def default_catalog(spark: SparkSession, project_id: str = DEFAULT_PROJECT) -> DataFrame:
-    """The ten welcome steps as a catalog DataFrame, with placeholder service ids."""
+def default_catalog(spark: SparkSession, project_id: str = DEFAULT_PROJECT, id_prefix: str = "") -> DataFrame:
+    """The ten welcome steps as a catalog DataFrame, with placeholder service ids.
+
+    ``id_prefix`` keeps the segment and campaign ids of several brands apart.
+    """
     rows = [
-        (sid, pos, name, project_id, f"segment-{sid}", f"campaign-{sid}", tpl, days, s_in, s_out, p_in, p_out, excl)
+        (sid, pos, name, project_id, f"{id_prefix}segment-{sid}", f"{id_prefix}campaign-{sid}", tpl, days, s_in, s_out, p_in, p_out, excl)
         for sid, pos, name, tpl, days, s_in, s_out, p_in, p_out, excl in DEFAULT_SEGMENTS
     ]
     return local_frame(spark, rows, schemas.SEGMENT_CATALOG)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortcast import catalog as cat
 from cohortcast.jobs import defaults as d
@@ -36,6 +39,33 @@ def daily_welcome_run(
     return daily.run_daily(spark, sources, catalog, seeds, ledger, as_of, out, d.ZONE, force=force).endpoints
 
 
+def default_brands(spark: SparkSession) -> list[daily.Brand]:
+    """Two brands with the same welcome steps and service ids of their own."""
+    marca = daily.Brand("Marca", cat.DEFAULT_POLICY, cat.default_catalog(spark), daily.Jobs())
+    revista = daily.Brand(
+        "Revista",
+        replace(cat.DEFAULT_POLICY, product_pattern="%REVISTA%"),
+        cat.default_catalog(spark, "project-revista", "revista-"),
+        daily.Jobs(welcome="Bienvenida nuevos clientes [Revista]"),
+    )
+    return [marca, revista]
+
+
+def brand_welcome_runs(
+    spark: SparkSession,
+    location: str,
+    as_of: dt.datetime = d.DAILY_AS_OF,
+    force: bool = False,
+    brands: list[daily.Brand] | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """The daily job of several brands; the endpoint rows of those whose gates let them run."""
+    sources, _, seeds, ledger = _inputs(spark, location)
+    out = output or new_output(spark, "brand_welcome_runs")
+    results = daily.run_brands(spark, sources, brands or default_brands(spark), seeds, ledger, as_of, out, zone=d.ZONE, force=force)
+    return reduce(DataFrame.unionAll, (r.endpoints.select(F.lit(name).alias("brand"), "*") for name, r in results.items()))
+
+
 def daily_dry_run(spark: SparkSession, location: str, as_of: dt.datetime = d.DAILY_AS_OF, force: bool = False) -> DataFrame:
     """Preview of a daily run: the same gate decisions and endpoint rows, nothing written."""
     sources, catalog, seeds, ledger = _inputs(spark, location)

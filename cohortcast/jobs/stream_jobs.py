@@ -3,13 +3,19 @@ the published result."""
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortcast import catalog as cat
+from cohortcast.jobs import defaults as d
+from cohortcast.operators import audience
 from cohortcast.sources import tables
 from cohortcast.sources.locations import new_output
 from cohortcast.streaming import activations, bounces, on_activation
-from cohortcast.streaming.feeds import table_feed
+from cohortcast.streaming.feeds import run_available, table_feed
 
 
 def bounce_stream_suppression(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -18,6 +24,20 @@ def bounce_stream_suppression(spark: SparkSession, location: str, output: str |
     return bounces.refresh_suppression_list(spark, table_feed(location, "hard_bounces"), out)
 
 
+def audience_with_published_suppression(
+    spark: SparkSession, location: str, run_date: dt.date = d.RUN_DATE, output: str | None = None
+) -> DataFrame:
+    """Audience of a run date, suppressed by the list the bounce stream publishes, which has one
+    row per address however often it bounced."""
+    out = output or new_output(spark, "audience_with_published_suppression")
+    run_available(bounces.maintain_suppression_list(spark, table_feed(location, "hard_bounces"), out))
+    listed = bounces.published_suppression_list(spark, out).select("destination")
+    catalog = cat.default_catalog(spark)
+    rows = audience.all_segments(replace(tables.load_sources(spark, location), hard_bounces=listed), catalog, run_date)
+    names = F.broadcast(catalog.select("segment_id", "segment_name"))
+    return rows.join(names, "segment_id").select("run_date", "segment_id", "segment_name", "email", "greeting")
+
+
 def activation_stream_counts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Daily live-activation counts by subscription type, maintained from the orders feed."""
     out = output or new_output(spark, "activation_stream_counts")

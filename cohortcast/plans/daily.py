@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,6 +181,52 @@ def run_daily(
     return DailyResult(True, gates, endpoints, done, folder)
 
 
+@dataclass(frozen=True)
+class Brand:
+    """One brand's daily job: which products count, its segments, and its names in the ledger."""
+
+    name: str
+    policy: cat.Policy
+    catalog: DataFrame
+    jobs: Jobs
+
+
+def brand_folder(out: str, brand: Brand) -> str:
+    """Where the outputs of a brand's runs lie; no two names share a folder."""
+    return f"{out.rstrip('/')}/brand={quote(brand.name, safe='')}"
+
+
+def run_brands(
+    spark: SparkSession,
+    sources: Sources,
+    brands: list[Brand],
+    seeds: DataFrame,
+    initial_ledger: DataFrame,
+    as_of: dt.datetime,
+    out: str,
+    **options,
+) -> dict[str, DailyResult]:
+    """The daily run of each brand, by name, with outputs and a ledger of its own.
+
+    A brand whose gates refuse writes nothing. One that fails does not keep the others from
+    running; its error is raised after them. ``options`` are those of ``run_daily``.
+    """
+    if len({b.name for b in brands}) < len(brands) or len({b.jobs.welcome for b in brands}) < len(brands):
+        raise ValueError("brands need names and job names of their own")
+    results, errors = {}, []
+    for b in brands:
+        try:
+            results[b.name] = run_daily(
+                spark, sources, b.catalog, seeds, initial_ledger, as_of, brand_folder(out, b), policy=b.policy, jobs=b.jobs, **options
+            )
+        except Exception as e:
+            e.add_note(f"in the daily run of brand {b.name}")
+            errors.append(e)
+    if errors:
+        raise ExceptionGroup("daily runs failed", errors)
+    return results
+
+
 def backfill(
     spark: SparkSession,
     sources: Sources,

@@ -59,6 +59,8 @@ def publish_changes(table: VersionedTable, changed: DataFrame, buckets: int = BU
     changed = changed.withColumn("bucket", _bucket(buckets))
     touched = sorted(r[0] for r in changed.select("bucket").distinct().collect())
     if not touched:
+        if not table.latest_versions():  # a feed without reports makes an empty list, not a missing one
+            table.write(published, local_frame(spark, [(0,)], "bucket int"))
         return
     current = published.where(F.col("bucket").isin(touched))
     stale = current.join(
@@ -111,6 +113,13 @@ def current_suppression_list(spark: SparkSession, out: str) -> DataFrame:
     return suppression_list_table(spark, out).read().select(*SUPPRESSION_LIST.fieldNames())
 
 
+def published_suppression_list(spark: SparkSession, out: str) -> DataFrame:
+    """The published list as it is now, whatever is published later; raises if there is none."""
+    if not suppression_list_table(spark, out).latest_versions():
+        raise LookupError(f"no suppression list was ever published in {out}")
+    return current_suppression_list(spark, out)
+
+
 def refresh_suppression_list(spark: SparkSession, feed_path: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file that has arrived, then return the published list."""
     run_available(maintain_suppression_list(spark, feed_path, out, max_files_per_trigger))
