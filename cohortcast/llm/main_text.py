@@ -174,9 +174,15 @@ def training_pages(sources: list[str], layouts: int) -> list[tuple[Page, list[bo
 
 def train(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", max_pages: int = 400, layouts: int = 3) -> TreeModel:
     """Fit to at most ``max_pages`` pages whose article is marked, drawn by a hash of their ids,
-    each as it is and in ``layouts`` other layouts."""
+    each as it is and in ``layouts`` other layouts.
+
+    The hash that ends the draw is found first: sorting whole pages would send the driver up to
+    ``max_pages`` of them from every task.
+    """
+    place = F.xxhash64(id_col)
     marked = pages.where(F.col(html_col).rlike("(?is)<article.*</article>"))
-    drawn = marked.orderBy(F.xxhash64(id_col), html_col).select(html_col).limit(max_pages).collect()
+    last = marked.select(place.alias("place")).orderBy("place").limit(max_pages).agg(F.max("place")).first()[0]
+    drawn = marked.where(place <= F.lit(last).cast("long")).orderBy(place, html_col).select(html_col).limit(max_pages).collect()
     return fit(training_pages([row[0] for row in drawn], layouts))
 
 
