@@ -1,7 +1,7 @@
 """Conversations from messages that quote one another.
 
 Mail and forum replies repeat what they answer behind quote marks. The quoted passages are
-hashed, joined to the messages that first wrote them, and give each reply its parent; messages
+hashed, traced to the latest earlier messages that wrote them, and give each reply its parent; messages
 linked by replies form a conversation, from which the quotes are dropped.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,13 +55,36 @@ def passage_hash(passage: str) -> int:
     return value - (1 << 64 if value >> 63 else 0)
 
 
+def _origins(passages: DataFrame) -> DataFrame:
+    """The quotes among ``passages`` that an earlier message wrote, with ``origin``, the latest such
+    message, and ``writers``, their number.
+
+    Passages are sorted by hash and id over all tasks, so one that very many messages share lies in
+    several parts. Each part is searched by itself; what the parts before hold of a passage is added.
+    """
+    ordered = passages.orderBy("hash", "id").withColumn("part", F.spark_partition_id())
+    placed = materialize(ordered, "passages").withColumn("own", F.when(F.col("level") == 0, F.col("id")))
+    # quotes come before the own words of the same message, which are no origin of theirs
+    above = Window.partitionBy("hash", "part").orderBy("id", F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    found = placed.withColumns({"last": F.max("own").over(above), "n": F.count("own").over(above)}).where("level > 0")
+    parts = Window.partitionBy("hash").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    held = placed.groupBy("hash", "part").agg(F.max("own").alias("last"), F.count("own").alias("n"))
+    # at most one passage goes on from one part to the next, so these are fewer than the parts
+    before = held.select("hash", "part", F.max("last").over(parts).alias("last_before"), F.sum("n").over(parts).alias("n_before"))
+    return (
+        found.join(F.broadcast(before.where("last_before is not null")), ["hash", "part"], "left")
+        .select("id", "level", "hash", "chars", F.coalesce("last", "last_before").alias("origin"), (F.col("n") + F.coalesce("n_before", F.lit(0))).alias("writers"))
+        .where("origin is not null")
+    )
+
+
 def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``conversation_id``, ``parent_id``, ``n_quotes`` and ``text`` without quotes.
 
-    Ids must grow with time. A quoted passage comes from the first message that has it as its own
-    words. The parent of a reply is the earlier message that its outermost quotes lead to, by the
-    longest passage where they lead to several; so a greeting that many messages share decides
-    only if nothing longer is quoted. ``conversation_id`` is the smallest id of the conversation,
+    Ids must grow with time. A quoted passage comes from the latest earlier message that has it as
+    its own words. The parent of a reply is the message that its outermost quotes lead to, by the
+    passage that the fewest earlier messages wrote where they lead to several, then by the longest;
+    so a greeting that many messages share decides only if nothing rarer is quoted. ``conversation_id`` is the smallest id of the conversation,
     and the ids order it so that every reply follows what it answers. A message that quotes
     nothing known has no parent. Null texts are empty; rows without an id are conversations of
     their own with a null id; of repeated ids every row is returned, under one conversation.
@@ -79,12 +102,10 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
 
     plain = messages.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     parsed = materialize(append_columns(plain, "text", fields, start, ["id"]), "messages")
-    passages = parsed.where("id is not null").select("id", F.explode("quotes").alias("q")).select("id", "q.*")
-    # stored, so that the join below reads it by a shuffle of its own and can split a passage that very many quote
-    firsts = materialize(passages.where("level = 0").groupBy("hash").agg(F.min("id").alias("origin")), "passages")
+    passages = parsed.where("id is not null").select("id", F.explode("quotes").alias("q")).select("id", "q.*").distinct()
     parents = materialize(
-        passages.where("level > 0").join(firsts, "hash").where("origin < id").groupBy("id")
-        .agg(F.min(F.struct("level", -F.col("chars"), "origin"))["origin"].alias("parent_id")),
+        _origins(passages).groupBy("id")
+        .agg(F.min_by("origin", F.struct("level", "writers", -F.col("chars"), "hash")).alias("parent_id")),
         "replies",
     )
     conversations = connected_components(parents.select(F.col("id").alias("a"), F.col("parent_id").alias("b")))

@@ -78,6 +78,17 @@ def test_replies_are_linked_through_their_quotes(spark):
     got = quotations.link_quotations(rows.withColumn("id", F.lit("x"))).collect()
     assert len(got) == 9
     by_id = {r["message_id"]: r for r in got}
-    assert {i: r["parent_id"] for i, r in by_id.items()} == {1: None, 2: 1, 3: 2, 4: None, 5: 1, 6: None, 7: None, None: None}
-    assert {i: r["conversation_id"] for i, r in by_id.items()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 1, 6: 6, 7: 7, None: None}
+    assert {i: r["parent_id"] for i, r in by_id.items()} == {1: None, 2: 1, 3: 2, 4: None, 5: 4, 6: None, 7: None, None: None}
+    assert {i: r["conversation_id"] for i, r in by_id.items()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, None: None}
     assert by_id[2]["text"] == "Yes, at the gate.\n\nThanks" and by_id[3]["text"] == "Good." and by_id[7]["text"] == ""
+
+
+def test_shared_passages_lead_to_the_latest_writer_and_rare_ones_decide(spark):
+    # messages made up for the test: every conversation opens with the same long words
+    opening = "Please read the terms of this list before you answer"
+    texts = {}
+    for i in range(0, 3000, 3):
+        texts |= {i: f"{opening}\n\nNo. {i}", i + 1: f"> {opening}\n\nRead.", i + 2: f"> {opening}\n>\n> No. {i // 6 * 3}\n\nSeen."}
+    rows = spark.createDataFrame([*texts.items()], "message_id long, text string").repartition(8)
+    parents = {r["message_id"]: r["parent_id"] for r in quotations.link_quotations(rows).collect()}
+    assert parents == {i: (None, i - 1, i // 6 * 3)[i % 3] for i in texts}
