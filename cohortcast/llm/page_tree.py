@@ -13,16 +13,22 @@ INLINE = frozenset(
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose contents are no text of the page.
-HIDDEN = "script|style|noscript|template|head|title|svg|select|textarea|button|iframe|object"
+#: Elements whose contents are no text of the page. Without an end tag they reach to its end, as in browsers.
+RAW = "script|style|noscript|template|title|textarea|iframe"
+#: The same, but only up to an end tag of their own; without one they are elements like any other.
+HIDDEN = "svg|select|button|object"
+#: Elements that leave the head of a page open; any other ends it, as its end tag is optional.
+HEAD = frozenset("base link meta".split())
 #: Elements that end an open element of the second set when they begin.
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
 }
 _HOLDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
 
+_INSIDE = r"[^<]++|<(?!/?\2[\s/>])"  # of a hidden element, up to the next tag of its name
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"|<({HIDDEN})(?=[\s/>])[^>]*>(?:{_INSIDE}|<\2[\s/>](?:{_INSIDE})*+</\2\s*>)*+</\2\s*>"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[a-z/!?][^>]*(?:>|\Z)",
     re.I | re.S,
 )
@@ -50,7 +56,7 @@ class Page:
 def read_page(source: str) -> Page:
     elements, blocks, stack = [Element("#page", -1)], [], [0]
     pieces: list[str] = []
-    linked, in_link, end = 0, False, 0
+    linked, in_link, in_head, end = 0, False, False, 0
 
     def close_block() -> None:
         nonlocal linked
@@ -68,17 +74,21 @@ def read_page(source: str) -> Page:
             pieces.append(source[end : token.start()])
             linked += in_link * (token.start() - end)
         end = token.end()
-        tag = (token[3] or "").lower()
+        tag = (token[4] or "").lower()
         if not tag:
             continue
+        if tag == "head" or in_head and tag in HEAD:
+            in_head = tag != "head" or not token[3]
+            continue
+        in_head = False
         if tag in INLINE:
             if tag == "a":
-                in_link = not token[2]
+                in_link = not token[3]
             elif tag == "br":
                 pieces.append(" ")
             continue
         close_block()
-        if token[2]:
+        if token[3]:
             for depth in range(len(stack) - 1, 0, -1):
                 if elements[stack[depth]].tag == tag:
                     del stack[depth:]
@@ -91,9 +101,9 @@ def read_page(source: str) -> Page:
                 break
             if open_tag in _HOLDS.get(tag, ()) or tag not in ENDS:
                 break
-        names = [part.lower() for m in _NAMES.finditer(token[4]) for part in _PART.findall(m[1] or m[2] or m[3] or "")]
+        names = [part.lower() for m in _NAMES.finditer(token[5]) for part in _PART.findall(m[1] or m[2] or m[3] or "")]
         elements.append(Element(tag, stack[-1], names))
-        if tag not in VOID and not token[4].endswith("/"):
+        if tag not in VOID and not token[5].endswith("/"):
             stack.append(len(elements) - 1)
             in_link = False
     pieces.append(source[end:])

@@ -38,6 +38,16 @@ def test_page_tree_closes_what_pages_leave_open():
     ] == ["one", "two bold", "a b", "c & d", "e"]
 
 
+def test_hidden_elements_end_where_they_should():
+    def texts(source):
+        return [t for _, t in read_page(source).blocks]
+
+    assert texts("<html><head><meta charset=x><title>t</title><link href=y><body><p>a</p>") == ["a"]
+    assert texts("<head><style>b {}</style><p>a</p><p>b</p>") == ["a", "b"]
+    assert texts("<header>a</header><button-group><p>b</p></button-group><title-bar>c</title-bar><p>d") == ["a", "b", "c", "d"]
+    assert texts("<svg/><p>a</p><button>x<p>b</p><button>no</button><svg>no<svg>no</svg>no</svg><p>c") == ["a", "x", "b", "c"]
+
+
 def test_nearest_vectors_against_all_rows(spark):
     draw = np.random.default_rng(2)
     x = draw.normal(size=(6000, 16)) + 3 * draw.normal(size=(8, 16))[draw.integers(8, size=6000)]
