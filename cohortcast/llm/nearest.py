@@ -43,7 +43,8 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
 
 def build_index(vectors: DataFrame, id_col: str, vector_col: str, shard_rows: int = 4096) -> DataFrame:
     """One row per shard: its ids, vectors, graph and entries. Vectors of different length are in
-    different shards. Equal vectors are one node of a graph, so copies don't crowd out its edges."""
+    different shards. Vectors of equal direction are one node of a graph, so copies don't crowd out
+    its edges. ``copy`` numbers the rows of exactly equal vectors from 0, smallest ids first."""
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where(
         usable(F.col("vector")) & F.col("id").isNotNull()
     )
@@ -54,11 +55,14 @@ def build_index(vectors: DataFrame, id_col: str, vector_col: str, shard_rows: in
         _, own = _unpacked(ids, packed)
         _, first, node = np.unique(_directions(own), axis=0, return_index=True, return_inverse=True)
         graph, entries = build_graph(_directions(own[first]))
-        parts = [a.astype(np.int32).tobytes() for a in (first, node.ravel(), graph, entries)]
+        same = np.unique(own, axis=0, return_inverse=True)[1].ravel()
+        order, copy = np.argsort(same, kind="stable"), np.empty(len(same), np.int64)
+        copy[order] = np.arange(len(same)) - np.searchsorted(same[order], same[order])
+        parts = [a.astype(np.int32).tobytes() for a in (first, node.ravel(), copy, graph, entries)]
         return pd.DataFrame([[group["size"].iloc[0], group["shard"].iloc[0], ids, packed, *parts]])
 
-    dealt = rows.withColumns({"size": F.size("vector"), "shard": F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")})
-    schema = "size int, shard int, ids binary, vectors binary, first binary, node binary, graph binary, entries binary"
+    dealt = rows.distinct().withColumns({"size": F.size("vector"), "shard": F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")})
+    schema = "size int, shard int, ids binary, vectors binary, first binary, node binary, copy binary, graph binary, entries binary"
     spread = dealt.repartition(shards, "size", "shard")  # by rows, not bytes: building a graph is work, however small its vectors
     return materialize(spread.groupBy("size", "shard").applyInPandas(build, schema), "vector-index")
 
@@ -107,18 +111,25 @@ def _search_shard(row, k: int, beam: int) -> pd.DataFrame:
     """The ``k`` best of a shard for each query of a block, by their exact cosines."""
     ids, own = _unpacked(row.ids, row.vectors)
     q_ids, asked = _unpacked(row.q_ids, row.q_vectors)
-    first, node, entries = (np.frombuffer(b, np.int32) for b in (row.first, row.node, row.entries))
+    first, node, copy, entries = (np.frombuffer(b, np.int32) for b in (row.first, row.node, row.copy, row.entries))
     graph = np.frombuffer(row.graph, np.int32).reshape(len(first), -1)
     near, _ = beam_search(_directions(own[first]), graph, entries, _directions(asked), beam)
-    # the rows of each node, smallest ids first; beyond k + 1 of them none can be among the k best
-    by_node = np.argsort(node, kind="stable")
+    # the rows of each node; beyond k + 1 equal vectors none can be among the k best
+    kept = np.flatnonzero(copy <= k)
+    by_node = kept[np.argsort(node[kept], kind="stable")]
     begin = np.searchsorted(node[by_node], np.arange(len(first) + 1))
     lengths = np.sqrt((own * own).sum(axis=1))
-    out = []
-    for query, vector, nodes in zip(q_ids, asked, near):
-        rows = np.concatenate([by_node[begin[n] : min(begin[n + 1], begin[n] + k + 1)] for n in nodes[nodes >= 0]])
+
+    def best_of(rows: np.ndarray, query: int, vector: np.ndarray) -> pd.DataFrame:
         rows = rows[ids[rows] != query]
         score = (own[rows] * vector).sum(axis=1) / (lengths[rows] * np.sqrt((vector * vector).sum()))
-        best = np.lexsort((ids[rows], -score))[:k]
-        out.append(pd.DataFrame({"query_id": query, "id": ids[rows[best]], "score": score[best]}))
+        order = np.lexsort((ids[rows], -score))
+        best = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]  # each id once
+        return pd.DataFrame({"query_id": query, "id": ids[rows[best]], "score": score[best]})
+
+    out = []
+    for query, vector, nodes in zip(q_ids, asked, near):
+        found = best_of(np.concatenate([by_node[begin[n] : begin[n + 1]] for n in nodes[nodes >= 0]]), query, vector)
+        # where few ids fill all nodes found, the whole shard is compared
+        out.append(found if len(found) == k else best_of(kept, query, vector))
     return pd.concat(out)

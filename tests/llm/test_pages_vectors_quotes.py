@@ -73,6 +73,16 @@ def test_nearest_vectors_against_all_rows(spark):
     assert nearest.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_repeated_ids_and_almost_equal_vectors_cost_no_neighbours(spark):
+    repeated = [(1, [1.0, 0.1])] * 20 + [(2, [1.0, 0.1 + i / 1000]) for i in range(300)]
+    others = [(i, [1.0, 1.0 + i]) for i in range(3, 7)]
+    almost = [(100 + i, [-1.0, 0.5 + i * 1e-12]) for i in range(20)]  # equal in single precision
+    vectors = spark.createDataFrame([(0, [1.0, 0.1]), *repeated, *others, (99, [-1.0, 1.0]), *almost], "vec_id long, embedding array<double>")
+    got = nearest.nearest(vectors.where("vec_id in (0, 99)"), vectors, k=5).orderBy("query_id", "rank").collect()
+    assert [r["vec_id"] for r in got if r["query_id"] == 0] == [1, 2, 3, 4, 5]
+    assert [r["vec_id"] for r in got if r["query_id"] == 99] == [119, 118, 117, 116, 115]
+
+
 def test_replies_are_linked_through_their_quotes(spark):
     # messages made up for the test
     texts = {
