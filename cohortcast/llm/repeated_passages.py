@@ -1,10 +1,9 @@
 """Removing passages that an earlier document already has.
 
-Documents are parsed against one another in the manner of relative Lempel-Ziv coding. The
-reference is the corpus itself, cut into blocks of word windows and indexed by hash. Blocks
-found whole in an earlier document are joined greedily into factors. Where a factor ends inside
-a block, because the texts part there, the windows of that block are looked up one by one, so
-factors reach exactly as far as the texts agree.
+Documents are cut into blocks of word windows, which are matched by hash over the whole corpus.
+Where only a part of a block is repeated, because the texts part there, its windows are looked up
+one by one. The words of all windows that an earlier document has are merged into spans, so a span
+reaches exactly as far as the texts agree, and can join passages of different earlier documents.
 """
 
 from __future__ import annotations
@@ -114,7 +113,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     A passage is ``size`` or more consecutive words (runs of anything but ASCII white space) and
     is judged on the texts as given, not on what is left of them. Adds ``n_words`` of the text as
-    given, ``removed`` (the factors: first word and word after the last, in order, not
+    given, ``removed`` (the spans: first word and word after the last, in order, not
     touching) and ``n_removed``; ``text`` keeps its spacing between the words that stay.
 
     Null texts stay null with no words. Rows with a null id or an id of their own kind are never
