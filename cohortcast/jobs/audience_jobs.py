@@ -149,7 +149,7 @@ def eligible_lines(
     src = _sources(spark, location)
     days = selection.cohort_days(spark, [run_date], [day_offset])
     joined = aud.joined_lines(src, days, aggregate=False)
-    rows = aud.expand_days(selection.suppress(joined, src.hard_bounces), days)
+    rows = days.expand(selection.suppress(joined, src.hard_bounces))
     return rows.select(
         "run_date", "subscriber_id", "raw_email", "email", "name", "order_id", "subscription_type", "product_code"
     )

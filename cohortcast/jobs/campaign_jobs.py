@@ -11,7 +11,7 @@ from cohortcast import catalog as cat
 from cohortcast.jobs import defaults as d
 from cohortcast.operators import audience as aud
 from cohortcast.operators import campaigns as camp
-from cohortcast.plans.daily import RunOutputs, dates_frame
+from cohortcast.plans.daily import RunOutputs
 from cohortcast.sources import tables
 from cohortcast.sources.locations import new_output
 
@@ -34,11 +34,14 @@ def endpoint_rows(
     return camp.endpoint_rows(_final(spark, location, [run_date], c), c, token_date)
 
 
-def _export(spark, location, outputs: RunOutputs, run_dates: list[dt.date], catalog, token_date=None) -> DataFrame:
-    """Export the run dates' endpoints; returns their final audience."""
+def _export(
+    spark, location, outputs: RunOutputs, run_dates, catalog, token_date=None, files_per_segment: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Export the run dates' endpoints; returns the files written and the final audience."""
     final = _final(spark, location, run_dates, catalog)
-    camp.export_endpoints(camp.endpoint_rows(final, catalog, token_date), outputs.exports, dates_frame(spark, run_dates))
-    return final
+    endpoints = camp.endpoint_rows(final, catalog, token_date)
+    folder = camp.export_endpoints(endpoints, outputs.exports, camp.batch_slots(catalog, run_dates), files_per_segment)
+    return outputs.exports.read_folder(folder), final
 
 
 def endpoint_export(
@@ -47,20 +50,20 @@ def endpoint_export(
     run_date: dt.date = d.RUN_DATE,
     token_date: dt.date | None = None,
     output: str | None = None,
+    files_per_segment: int = 1,
 ) -> DataFrame:
     """Write one quoted CSV file per non-empty segment of the run date; list the files written."""
     outputs = RunOutputs(spark, output or new_output(spark, "endpoint_export"))
-    _export(spark, location, outputs, [run_date], cat.default_catalog(spark), token_date)
-    return camp.exported_files(outputs.exports).where(F.col("run_date") == F.lit(run_date))
+    catalog = cat.default_catalog(spark)
+    return camp.exported_files(_export(spark, location, outputs, [run_date], catalog, token_date, files_per_segment)[0])
 
 
 def _registry_over(
     spark, location, outputs: RunOutputs, run_dates: list[dt.date], catalog, token_date=None
 ) -> tuple[DataFrame, DataFrame]:
     """Export and import the run dates; returns the whole registry and the final audience."""
-    final = _export(spark, location, outputs, run_dates, catalog, token_date)
-    imported = camp.read_exports(outputs.exports, catalog).where(F.col("run_date").isin(run_dates))
-    return camp.import_endpoints(imported, outputs.registry), final
+    files, final = _export(spark, location, outputs, run_dates, catalog, token_date)
+    return camp.import_endpoints(camp.read_exports(files, catalog), outputs.registry), final
 
 
 def endpoint_import(

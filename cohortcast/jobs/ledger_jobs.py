@@ -7,13 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast import catalog as cat
-from cohortcast import schemas
 from cohortcast.functions import clock
 from cohortcast.jobs import defaults as d
 from cohortcast.operators import ledger as led
 from cohortcast.sources import tables
 from cohortcast.sources.locations import new_output
-from cohortcast.sources.versioned import VersionedTable
+from cohortcast.plans.run_ledger import RunLedger
+from cohortcast.sources.warehouse import Database
 
 # When the ledger-upsert job is run without arguments: a run of 42 min 41.25 s.
 UPSERT_START = d.DAILY_AS_OF
@@ -50,10 +50,11 @@ def ledger_upsert(
     end: dt.datetime = UPSERT_END,
     output: str | None = None,
 ) -> DataFrame:
-    """Record a finished welcome run in the ledger and write the new ledger version as a whole."""
-    table = VersionedTable(spark, f"{output or new_output(spark, 'ledger_upsert')}/run_ledger", schemas.RUN_LEDGER)
-    table.write(led.upsert_ledger(_ledger(spark, location), start=start, end=end))
-    return table.read()
+    """Take the ledger over into a table and record a finished welcome run there; returns the whole ledger."""
+    ledger = RunLedger(Database(spark, output or new_output(spark, "ledger_upsert")))
+    ledger.take_over(_ledger(spark, location))
+    ledger.record(start, end)
+    return ledger.read()
 
 
 def same_day(spark: SparkSession, location: str, as_of: dt.datetime = d.DAILY_AS_OF) -> DataFrame:

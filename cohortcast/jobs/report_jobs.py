@@ -66,7 +66,7 @@ def approx_segment_sizes(
 ) -> DataFrame:
     """Approximate distinct recipients per run date and segment over a long range."""
     c = cat.default_catalog(spark)
-    rows = aud.audience_stages(tables.load_sources(spark, location), c, date_range(first_date, last_date)).kept
+    rows = _recipient_rows(spark, location, c, date_range(first_date, last_date))
     return reports.approx_distinct(rows, ["run_date", "segment_id"], "email", "approx_recipients")
 
 

@@ -28,6 +28,7 @@ from cohortcast.catalog import DEFAULT_POLICY, Policy, product_rule, seed_recipi
 from cohortcast.functions.text import greeting_name, normalize_email
 from cohortcast.operators.selection import (
     CohortDays,
+    EveryDay,
     brand_lines,
     cohort_days,
     eligible_subscribers,
@@ -56,6 +57,10 @@ def catalog_offsets(catalog: DataFrame) -> list[int]:
     return sorted({int(r[0]) for r in catalog.select("day_offset").distinct().collect()})
 
 
+#: The run dates to build audiences of, or the activation days to follow up.
+Days = dt.date | list[dt.date] | CohortDays | EveryDay
+
+
 def _as_dates(run_dates: dt.date | list[dt.date] | tuple[dt.date, ...]) -> list[dt.date]:
     if isinstance(run_dates, dt.date):
         return [run_dates]
@@ -72,7 +77,7 @@ def reachable_people(sources: Sources, policy: Policy = DEFAULT_POLICY) -> tuple
 
 
 def joined_lines(
-    sources: Sources, days: CohortDays, policy: Policy = DEFAULT_POLICY, aggregate: bool = True
+    sources: Sources, days: CohortDays | EveryDay, policy: Policy = DEFAULT_POLICY, aggregate: bool = True
 ) -> DataFrame:
     """Contact, subscriber, line and order rows passing every shared filter, before suppression.
 
@@ -84,7 +89,7 @@ def joined_lines(
     activation_date = F.to_date("activated_at")
     orders = (
         live_orders(sources.subscription_orders, policy)
-        .where(days.activation_window() & activation_date.isin(list(days.activation_dates)))
+        .where(days.activated())
         .select("order_id", "subscription_type", activation_date.alias("activation_date"))
     )
     lines = brand_lines(sources.order_lines, policy).select("order_id", "recipient_id", "product_code")
@@ -100,11 +105,6 @@ def joined_lines(
     return with_contacts.join(people, "subscriber_id")
 
 
-def expand_days(df: DataFrame, days: CohortDays) -> DataFrame:
-    """Attach the (run date, day offset) pairs each activation day feeds."""
-    return df.join(F.broadcast(days.keys), "activation_date")
-
-
 @dataclass(frozen=True)
 class AudienceStages:
     """Every stage of the audience plan, as lazy DataFrames over the same sources.
@@ -113,7 +113,7 @@ class AudienceStages:
     keyed by run date and segment. ``n_lines`` counts the joined rows each row stands for.
     """
 
-    days: CohortDays
+    days: CohortDays | EveryDay
     joined: DataFrame
     eligible: DataFrame
     by_segment: DataFrame
@@ -127,7 +127,7 @@ class AudienceStages:
 def audience_stages(
     sources: Sources,
     catalog: DataFrame,
-    run_dates: dt.date | list[dt.date],
+    run_dates: Days,
     policy: Policy = DEFAULT_POLICY,
     aggregate: bool = True,
     spark: SparkSession | None = None,
@@ -143,14 +143,16 @@ def audience_stages(
     several stages are consumed, as reports do, so the large scans and joins run once.
     """
     spark = spark or catalog.sparkSession
-    days = cohort_days(spark, _as_dates(run_dates), catalog_offsets(catalog))
+    days = run_dates
+    if not isinstance(days, CohortDays | EveryDay):
+        days = cohort_days(spark, _as_dates(days), catalog_offsets(catalog))
     joined_raw = joined_lines(sources, days, policy, aggregate)
     if store:
         joined_raw = materialize(joined_raw, "joined-lines")
-    joined = expand_days(joined_raw, days)
+    joined = days.expand(joined_raw)
     # Suppress the joined cohort rows, not every contact: n_lines comes from the line side.
     suppressed = suppress(joined_raw, sources.hard_bounces, keep_at=F.col("n_lines") > 0)
-    eligible = expand_days(suppressed, days)
+    eligible = days.expand(suppressed)
     rules = F.broadcast(catalog.select(*_RULE_COLUMNS))
     by_segment = eligible.join(rules, "day_offset")
     ruled = by_segment.where(subscription_rule() & product_rule())
@@ -162,36 +164,40 @@ def audience_stages(
     judged = judge_holders(by_segment.where(subscription_rule()), bool(excluded_plans(catalog)), match)
     recipients = (
         judged.where(~F.col("is_excluded"))
-        .groupBy("run_date", "segment_id", "email", "name")
+        .groupBy("run_date", "segment_id", "email", "name", "together")
         .agg(F.sum("n_lines").alias("n_lines"))
+        .drop("together")
     )
     return AudienceStages(days, joined, eligible, by_segment, ruled, holders, kept, judged, recipients)
 
 
 def judge_holders(rows: DataFrame, excludes: bool, match: str = "raw") -> DataFrame:
-    """Rows that pass their segment's product rule, collapsed per address form and name, with
-    ``is_excluded``: whether the address also holds the plan that the segment leaves out.
-
-    Holders come from the same pass over the joined rows as the candidates: both are collapsed
-    first, then each address looks for a holder row of its own. ``match`` is as for
-    ``exclude_holders``, and the result the same. Without an exclusion in the catalog
-    (``excludes`` false) nothing is looked for.
+    """Rows that pass their segment's product rule, with ``is_excluded``: whether the address also
+    holds the plan that the segment leaves out.
+
+    Holders come from the same pass over the joined rows as the candidates. Rows are shuffled once:
+    where a segment leaves a plan out, all names of an address meet in one task to look for a
+    holder among them; elsewhere names spread freely, as an address may have very many.
+    ``together`` is what rows were placed by beside their address; grouping by it as well needs no
+    further shuffle. ``match`` is as for ``exclude_holders``, and the result the same. Without an
+    exclusion in the catalog (``excludes`` false) nothing is moved.
     """
     if match not in ("raw", "normalized"):
         raise ValueError(f"match must be 'raw' or 'normalized', not {match!r}")
-    key = ["run_date", "segment_id", "email"]
     if not excludes:
-        collapsed = rows.where(product_rule()).groupBy(*key, "raw_email", "name").agg(F.sum("n_lines").alias("n_lines"))
-        return collapsed.withColumn("is_excluded", F.lit(False))
+        return rows.where(product_rule()).withColumns({"is_excluded": F.lit(False), "together": F.lit(None).cast("long")})
     holds = F.coalesce(F.col("product_code") == F.col("exclude_product"), F.lit(False))
     passes = F.coalesce(product_rule(), F.lit(False))
+    place = ["run_date", "segment_id", "email", "together"]
     collapsed = (
         rows.where(passes | holds)
-        .groupBy(*key, "raw_email", "name")
+        .withColumn("together", F.when(F.col("exclude_product").isNull(), F.xxhash64("name")))
+        .repartition(*place)
+        .groupBy(*place, "raw_email", "name")
         .agg(F.sum(F.when(passes, F.col("n_lines"))).alias("n_lines"), F.max(holds).alias("holds"))
     )
     same_form = F.col("raw_email") == F.col("email") if match == "raw" else F.lit(True)
-    held = F.max("holds").over(Window.partitionBy(*key))
+    held = F.max("holds").over(Window.partitionBy(*place))
     return collapsed.withColumn("is_excluded", held & same_form).where(F.col("n_lines").isNotNull()).drop("holds")
 
 
@@ -216,7 +222,7 @@ def holders_among(eligible: DataFrame, catalog: DataFrame) -> DataFrame | None:
 
 
 def plan_holders(
-    sources: Sources, catalog: DataFrame, days: CohortDays, policy: Policy = DEFAULT_POLICY
+    sources: Sources, catalog: DataFrame, days: CohortDays | EveryDay, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame | None:
     """Normalized addresses holding a segment's excluded plan in the segment's cohort.
 
@@ -235,9 +241,7 @@ def plan_holders(
         sources.subscription_orders,
         sources.hard_bounces,
     )
-    rows = expand_days(
-        suppress(joined_lines(narrowed, days, policy), sources.hard_bounces, keep_at=F.col("n_lines") > 0), days
-    )
+    rows = days.expand(suppress(joined_lines(narrowed, days, policy), sources.hard_bounces, keep_at=F.col("n_lines") > 0))
     return holders_among(rows, catalog)
 
 
@@ -268,7 +272,7 @@ def exclude_holders(rows: DataFrame, holders: DataFrame, match: str = "raw") ->
 
 
 def all_segments(
-    sources: Sources, catalog: DataFrame, run_dates: dt.date | list[dt.date], policy: Policy = DEFAULT_POLICY
+    sources: Sources, catalog: DataFrame, run_dates: Days, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Audience of every catalog segment: run_date, segment_id, email, greeting.
 
@@ -349,11 +353,10 @@ def final_audience(
     The recipients feed two readers (the rows, and the list of non-empty slots), so they are
     computed once and written to the cluster's shared folder; both readers scan that copy, and
     a lost executor never forces the audience plan to run again. With ``stored=False`` nothing
-    is written and the plan stays lazy (each reader then recomputes the recipients).
+    is written; the first reader then keeps the recipients on the executors for the second.
     """
     recipients = audience_stages(sources, catalog, run_dates, policy).recipients
-    if stored:
-        recipients = materialize(recipients, "recipients")
+    recipients = materialize(recipients, "recipients") if stored else recipients.persist()
     audience = recipients.select("run_date", "segment_id", "email", greeting_name("name").alias("greeting"))
     present = recipients.select("run_date", "segment_id").distinct()
     return with_fallback(audience, catalog, seeds, run_dates, present)

@@ -25,7 +25,7 @@ from cohortcast.functions.clock import (
 )
 from cohortcast.functions.text import batch_token, email_md5, export_clean
 from cohortcast.operators.audience import segment_slots
-from cohortcast.sources.versioned import VersionedTable
+from cohortcast.sources.warehouse import Database, OutputTable
 
 # The endpoint attribute a segment definition matches on, and how.
 TOKEN_ATTRIBUTE = "incluirEnEnvio"
@@ -72,27 +72,30 @@ def endpoint_rows(audience: DataFrame, catalog: DataFrame, token_date: dt.date |
     )
 
 
-def export_table(spark, root: str) -> VersionedTable:
-    """Endpoint files: one folder per version and run date, one CSV file per segment."""
-    schema = T.StructType(
-        [*schemas.EXPORT_FILE.fields, T.StructField("run_date", T.DateType()), T.StructField("segment_id", T.StringType())]
-    )
-    return VersionedTable(
-        spark, root, schema, keys=("run_date",), subpartitions=("segment_id",), fmt="csv", options=CSV_OPTIONS
-    )
+def export_table(database: Database) -> OutputTable:
+    """Endpoint files: in the folder of a write, a folder per run date and in it one per segment."""
+    keys = [T.StructField("run_date", T.DateType()), T.StructField("segment_id", T.StringType())]
+    schema = T.StructType([*schemas.EXPORT_FILE.fields, *keys])
+    return OutputTable(database, "exports", schema, keys=("run_date", "segment_id"), fmt="csv", options=CSV_OPTIONS)
+
+
+def batch_slots(catalog: DataFrame, run_dates: list[dt.date]) -> list[tuple[dt.date, str]]:
+    """Every (run date, segment) that a run over ``run_dates`` can fill; a catalog is a few rows."""
+    segments = [r["segment_id"] for r in catalog.select("segment_id").collect()]
+    return [(day, s) for day in run_dates for s in segments]
 
 
 def export_endpoints(
-    endpoints: DataFrame, table: VersionedTable, run_dates: DataFrame, files_per_segment: int = 1
+    endpoints: DataFrame, table: OutputTable, batches: list[tuple[dt.date, str]], files_per_segment: int = 1
 ) -> str:
     """Write each segment's endpoints of the given run dates as quoted CSV, one file per segment.
 
     Rows are hashed by (run date, segment) so each segment's file is written by one task; the
-    run dates in ``run_dates`` are replaced as a whole, so a segment that became empty loses
+    run dates in ``batches`` are replaced as a whole, so a segment that became empty loses
     its old file. For very large segments, ``files_per_segment`` > 1 spreads each segment over
     up to that many part files in its folder (hashed by address into a fixed number of
-    partitions, written in parallel) for services that import a folder. Returns the version
-    written.
+    partitions, written in parallel) for services that import a folder. Returns the folder
+    written: it holds the files of this export and no others.
     """
     if files_per_segment < 1:
         raise ValueError("files_per_segment must be at least 1")
@@ -104,54 +107,42 @@ def export_endpoints(
         # A fixed partition count keeps adaptive execution from merging a segment's parts again.
         parts = max(int(endpoints.sparkSession.conf.get("spark.sql.shuffle.partitions")), files_per_segment)
         spread = [parts, *spread, F.pmod(F.xxhash64(F.col("Address")), F.lit(files_per_segment))]
-    version = table.write_version(files, repartition=spread)
-    table.commit(version, run_dates)
-    return version
-
+    return table.write(files, batches, spread=spread, only=True)
 
-def handover_folder(table: VersionedTable, run_date: dt.date) -> str | None:
-    """The folder to hand to the campaign service: the current files of ``run_date``, no others.
 
-    Each export goes to a folder of its own, so files of an earlier export of the date, or of a
-    segment that has become empty since, are never in it. None if the date was not exported; the
-    folder is absent if no segment had a row.
-    """
-    versions = [r["version"] for r in table.latest_versions() if r["run_date"] == run_date]
-    return f"{table.version_folder(versions[0])}/run_date={run_date}" if versions else None
-
-
-def exported_files(table: VersionedTable) -> DataFrame:
-    """One row per current export file: run_date, segment_id, n_rows (lines after the header)."""
+def exported_files(files: DataFrame) -> DataFrame:
+    """One row per export file read: run_date, segment_id, n_rows (lines after the header)."""
     return (
-        table.read_current_files()
+        files.withColumn("file", F.input_file_name())
         .groupBy("run_date", "segment_id", "file")
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select("run_date", "segment_id", "n_rows")
     )
 
 
-def read_exports(table: VersionedTable, catalog: DataFrame) -> DataFrame:
-    """Current export files as endpoint rows: quoted empty fields read as '', never NULL."""
-    files = table.read()
+def read_exports(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Export files as endpoint rows: quoted empty fields read as '', never NULL."""
     fields = [F.coalesce(F.col(f"`{header}`"), F.lit("")).alias(src) for header, src in schemas.EXPORT_HEADER]
     rows = files.select("run_date", "segment_id", *fields)
     return rows.join(_catalog_side(catalog, "project_id"), "segment_id").select(*schemas.ENDPOINTS.fieldNames())
 
 
-def registry_table(spark, root: str) -> VersionedTable:
-    """The endpoint registry: batches keyed by run date and segment."""
-    return VersionedTable(spark, root, schemas.ENDPOINTS, keys=("run_date", "segment_id"))
+def registry_table(database: Database) -> OutputTable:
+    """The endpoint registry: a batch per run date and segment."""
+    return OutputTable(database, "registry", schemas.ENDPOINTS, keys=("run_date", "segment_id"))
 
 
-def import_endpoints(imported: DataFrame, registry: VersionedTable, batches: DataFrame | None = None) -> DataFrame:
-    """Replace the registry batches of every (run date, segment) in ``batches``; append others.
+def import_endpoints(
+    imported: DataFrame, registry: OutputTable, batches: list[tuple[dt.date, str]] | None = None
+) -> DataFrame:
+    """Replace the registry batches of every (run date, segment) in ``batches``; keep all others.
 
-    ``batches`` defaults to those in ``imported``. Give all that the files stand for if a segment
-    may have become empty, so that its old batch goes. Importing the same files twice leaves the
-    registry unchanged. Returns the whole registry.
+    ``batches`` defaults to those in ``imported``, at most one per run date and catalog row. Give all
+    that the files stand for if a segment may have become empty, so that its old batch goes.
+    Importing the same files twice leaves the registry unchanged. Returns the whole registry.
     """
     if batches is None:
-        batches = imported.select("run_date", "segment_id").distinct()
+        batches = [tuple(r) for r in imported.select("run_date", "segment_id").distinct().collect()]
     registry.write(imported, batches)
     return registry.read()
 

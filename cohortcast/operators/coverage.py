@@ -9,29 +9,19 @@ from pyspark.sql import functions as F
 
 from cohortcast.catalog import DEFAULT_POLICY, Policy, subscription_rule
 from cohortcast.functions.text import normalize_email
-from cohortcast.operators.audience import audience_stages, catalog_offsets, excluded_plans, expand_days, joined_lines, judge_holders
+from cohortcast.operators.audience import audience_stages, catalog_offsets, excluded_plans, joined_lines, judge_holders
 from cohortcast.operators.components import connected_components
-from cohortcast.operators.selection import cohort_days, live_orders
+from cohortcast.operators.selection import EveryDay
 from cohortcast.sources.tables import Sources
 
 
-def due_dates(sources: Sources, catalog: DataFrame, policy: Policy = DEFAULT_POLICY) -> list[dt.date]:
-    """Every run date on which somebody may be due a step; at most a few per day of history."""
-    day = F.to_date("activated_at").alias("day")
-    days = [r["day"] for r in live_orders(sources.subscription_orders, policy).select(day).distinct().dropna().collect()]
-    # without any live order no date has anybody, so one will do
-    offsets = catalog_offsets(catalog)
-    last = dt.date.max - dt.timedelta(days=max(offsets))  # a placeholder such as 9999-12-31 is never due
-    return sorted({a + dt.timedelta(days=n) for a in [a for a in days if a <= last] or [dt.date(1970, 1, 1)] for n in offsets})
-
-
 def uncovered_subscribers(sources: Sources, catalog: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Eligible addresses that no segment of a step mails, per activation date and step.
 
     Either no segment's rules fit their plans and subscription types, which are listed, or an
     exclusion removed them. A step is a day offset; its segments are variants of one another.
     """
-    stages = audience_stages(sources, catalog, due_dates(sources, catalog, policy), policy, store=True)
+    stages = audience_stages(sources, catalog, EveryDay(tuple(catalog_offsets(catalog))), policy, store=True)
     step = ["run_date", "day_offset", "email"]
     offsets = F.broadcast(catalog.select("segment_id", "day_offset"))
     mailed = stages.judged.where(~F.col("is_excluded")).join(offsets, "segment_id").select(*step).distinct()
@@ -60,7 +50,7 @@ def bounce_attribution(
     is bounded by the days of history, however often it bounced.
     """
     bounced = reports.select("destination", "bounced_at", normalize_email("destination").alias("email"))
-    days = cohort_days(catalog.sparkSession, due_dates(sources, catalog, policy), catalog_offsets(catalog))
+    days = EveryDay(tuple(catalog_offsets(catalog)))
     joined = joined_lines(sources, days, policy).join(bounced.select("email").distinct(), "email", "left_semi")
 
     dates = [F.min("bounced_at").alias("since"), F.max(F.col("bounced_at").isNull()).alias("always")]
@@ -69,7 +59,7 @@ def bounce_attribution(
     selection = F.col("run_date").cast("timestamp_ntz") + F.lit(selected_at)
     known = F.coalesce(F.col("always") | (F.col("since") < selection), F.lit(False))
     known_for_all = F.coalesce(for_all["always"] | (for_all["since"] < selection), F.lit(False))
-    eligible = expand_days(joined, days).join(listed, F.col("email") == F.col("listed"), "left").where(~known & ~known_for_all)
+    eligible = days.expand(joined).join(listed, F.col("email") == F.col("listed"), "left").where(~known & ~known_for_all)
 
     by_segment = eligible.join(F.broadcast(catalog), "day_offset").where(subscription_rule())
     segment = F.struct("position", "segment_name")

@@ -18,7 +18,6 @@ from cohortcast.operators.audience import (
     AudienceStages,
     catalog_offsets,
     exclude_holders,
-    expand_days,
     joined_lines,
     segment_slots,
 )
@@ -126,7 +125,7 @@ def eligibility_funnel(
     )
 
     marked = mark_bounced(joined_lines(sources, days, policy), sources.hard_bounces)
-    rows = expand_days(marked, days).join(F.broadcast(catalog), "day_offset")
+    rows = days.expand(marked).join(F.broadcast(catalog), "day_offset")
     reachable = ~F.col("is_bounced")
     subscribed = reachable & F.coalesce(subscription_rule(), F.lit(False))
     passes = subscribed & F.coalesce(product_rule(), F.lit(False))

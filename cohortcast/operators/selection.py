@@ -67,10 +67,32 @@ class CohortDays:
     end: dt.date
     activation_dates: tuple[dt.date, ...] = ()
 
-    def activation_window(self, column: str = "activated_at"):
+    def activation_window(self, column: str = "activated_at") -> Column:
         c = F.col(column)
         return (c >= ntz_literal(self.start)) & (c < ntz_literal(self.end + dt.timedelta(days=1)))
 
+    def activated(self, column: str = "activated_at") -> Column:
+        """Whether an activation time falls on one of the days."""
+        return self.activation_window(column) & F.to_date(column).isin(list(self.activation_dates))
+
+    def expand(self, df: DataFrame) -> DataFrame:
+        """Attach the (run date, day offset) pairs that each row's ``activation_date`` feeds."""
+        return df.join(F.broadcast(self.keys), "activation_date")
+
+
+@dataclass(frozen=True)
+class EveryDay:
+    """All activation days of the data, each feeding the run dates ``offsets`` days later."""
+
+    offsets: tuple[int, ...]
+
+    def activated(self, column: str = "activated_at") -> Column:
+        return F.col(column).isNotNull()
+
+    def expand(self, df: DataFrame) -> DataFrame:
+        steps = df.withColumn("day_offset", F.explode(F.array(*[F.lit(n) for n in self.offsets])))
+        return steps.withColumn("run_date", F.date_add("activation_date", F.col("day_offset")))
+
 
 def date_range(first: dt.date, last: dt.date) -> list[dt.date]:
     if last < first:
@@ -78,15 +100,24 @@ def date_range(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def cohort_days(spark: SparkSession, run_dates: list[dt.date], offsets: list[int]) -> CohortDays:
-    rows = [(r, int(n), r - dt.timedelta(days=int(n))) for r in run_dates for n in sorted(set(offsets))]
+def _cohort(spark: SparkSession, rows: list[tuple[dt.date, int, dt.date]]) -> CohortDays:
     if not rows:
-        raise ValueError("no run dates or no day offsets")
+        raise ValueError("no days or no day offsets")
     keys = local_frame(spark, rows, "run_date date, day_offset int, activation_date date")
     days = tuple(sorted({r[2] for r in rows}))
     return CohortDays(keys, days[0], days[-1], days)
 
 
+def cohort_days(spark: SparkSession, run_dates: list[dt.date], offsets: list[int]) -> CohortDays:
+    """The activation days that ``run_dates`` draw from."""
+    return _cohort(spark, [(r, int(n), r - dt.timedelta(days=int(n))) for r in run_dates for n in sorted(set(offsets))])
+
+
+def days_after(spark: SparkSession, activation_dates: list[dt.date], offsets: list[int]) -> CohortDays:
+    """The steps that follow the given activation days, and no others."""
+    return _cohort(spark, [(a + dt.timedelta(days=int(n)), int(n), a) for a in activation_dates for n in sorted(set(offsets))])
+
+
 def suppress(
     df: DataFrame,
     bounces: DataFrame,

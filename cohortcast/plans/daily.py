@@ -27,35 +27,28 @@ from cohortcast.operators import ledger as led
 from cohortcast.operators.selection import date_range
 from cohortcast.sources.local import local_frame
 from cohortcast.sources.tables import Sources
-from cohortcast.sources.versioned import VersionedTable
+from cohortcast.plans.run_ledger import RunLedger
+from cohortcast.sources.warehouse import Database, OutputTable
 
 # Steps of a run, in order; a run may be asked to stop after any of them.
 STEPS = ("audience", "export", "import", "definitions", "plan", "ledger")
 
 
 class RunOutputs:
-    """Every table a run writes, under one output folder."""
-
-    def __init__(self, spark: SparkSession, out: str):
-        out = out.rstrip("/")
-        self.spark = spark
-        self.out = out
-        self.audience = VersionedTable(spark, f"{out}/audience", schemas.AUDIENCE, keys=("run_date",))
-        self.exports = camp.export_table(spark, f"{out}/exports")
-        self.registry = camp.registry_table(spark, f"{out}/registry")
-        self.definitions = VersionedTable(
-            spark, f"{out}/segment_definitions", schemas.SEGMENT_DEFINITIONS, keys=("run_date",)
-        )
-        self.plan = VersionedTable(spark, f"{out}/campaign_plan", schemas.CAMPAIGN_PLAN, keys=("run_date",))
-        self.ledger = VersionedTable(spark, f"{out}/run_ledger", schemas.RUN_LEDGER)
-
-    def current_ledger(self, initial: DataFrame) -> DataFrame:
-        """The latest ledger version written here, else ``initial``."""
-        return self.ledger.read() if self.ledger.latest_versions() else initial
+    """Every table a run writes, in one database: ``out`` is its name or a folder for it.
 
+    ``given_ledger`` is a ledger kept elsewhere, in which other jobs record their runs.
+    """
 
-def dates_frame(spark: SparkSession, run_dates: list[dt.date]) -> DataFrame:
-    return local_frame(spark, [(d,) for d in run_dates], "run_date date")
+    def __init__(self, spark: SparkSession, out: str, given_ledger: DataFrame | None = None):
+        self.spark = spark
+        self.database = Database(spark, out)
+        self.audience = OutputTable(self.database, "audience", schemas.AUDIENCE, keys=("run_date",))
+        self.exports = camp.export_table(self.database)
+        self.registry = camp.registry_table(self.database)
+        self.definitions = OutputTable(self.database, "segment_definitions", schemas.SEGMENT_DEFINITIONS, keys=("run_date",))
+        self.plan = OutputTable(self.database, "campaign_plan", schemas.CAMPAIGN_PLAN, keys=("run_date",))
+        self.ledger = RunLedger(self.database, given_ledger)
 
 
 @dataclass
@@ -96,9 +89,7 @@ class DailyResult:
 
 def write_audience(outputs: RunOutputs, final: DataFrame, run_dates: list[dt.date]) -> DataFrame:
     """Replace the audience table's rows of ``run_dates`` and return them as stored."""
-    outputs.audience.write(final, dates_frame(outputs.spark, run_dates))
-    stored = outputs.audience.read()
-    return stored.where(F.col("run_date").isin(run_dates))
+    return outputs.audience.read_folder(outputs.audience.write(final, [(day,) for day in run_dates]))
 
 
 def run_daily(
@@ -106,7 +97,7 @@ def run_daily(
     sources: Sources,
     catalog: DataFrame,
     seeds: DataFrame,
-    initial_ledger: DataFrame,
+    given_ledger: DataFrame | None,
     as_of: dt.datetime,
     out: str,
     zone: str = DEFAULT_ZONE,
@@ -121,6 +112,10 @@ def run_daily(
 ) -> DailyResult:
     """One daily run for the local start time ``as_of``; the run date is its calendar date.
 
+    The gates judge, for each job, the later of its entries in ``given_ledger`` and in the ledger
+    kept with the outputs, where this run is recorded: a load that is entered in the given one
+    every day lets the run through every day. Without a given ledger only the kept one counts.
+
     Nothing is written when a gate fails or with ``dry_run``. ``finished_at`` is the time the
     ledger records as the run's end; without it, that is ``as_of`` plus the time the run took.
     ``stop_after`` ends the run after the named step, as an interrupted run would. A brand of its
@@ -130,9 +125,8 @@ def run_daily(
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; steps are {STEPS}")
     run_date = as_of.date()
-    outputs = RunOutputs(spark, out)
-    ledger = outputs.current_ledger(initial_ledger)
-    gates = check_gates(ledger, as_of, force, jobs=jobs)
+    outputs = RunOutputs(spark, out, given_ledger)
+    gates = check_gates(outputs.ledger.read(), as_of, force, jobs=jobs)
     empty = local_frame(spark, [], schemas.ENDPOINTS)
     if not gates.passed:
         return DailyResult(False, gates, empty)
@@ -154,29 +148,27 @@ def run_daily(
     if finished("audience"):
         return DailyResult(True, gates, endpoints, done)
 
-    camp.export_endpoints(endpoints, outputs.exports, dates_frame(spark, [run_date]), files_per_segment)
-    folder = camp.handover_folder(outputs.exports, run_date)
+    batches = camp.batch_slots(catalog, [run_date])
+    written = camp.export_endpoints(endpoints, outputs.exports, batches, files_per_segment)
+    folder = f"{written}/run_date={run_date}"
     if finished("export"):
         return DailyResult(True, gates, endpoints, done, folder)
 
-    imported = camp.read_exports(outputs.exports, catalog).where(F.col("run_date") == F.lit(run_date))
-    camp.import_endpoints(imported, outputs.registry, aud.segment_slots(catalog, run_date))
+    camp.import_endpoints(camp.read_exports(outputs.exports.read_folder(written), catalog), outputs.registry, batches)
     if finished("import"):
         return DailyResult(True, gates, endpoints, done, folder)
 
     sizes = camp.sizes_of_final(stored, catalog, [run_date])
-    outputs.definitions.write(
-        camp.segment_definitions(sizes, catalog, as_of, token_date), dates_frame(spark, [run_date])
-    )
+    outputs.definitions.write(camp.segment_definitions(sizes, catalog, as_of, token_date), [(run_date,)])
     if finished("definitions"):
         return DailyResult(True, gates, endpoints, done, folder)
 
-    outputs.plan.write(camp.campaign_plan(sizes, catalog, as_of, zone), dates_frame(spark, [run_date]))
+    outputs.plan.write(camp.campaign_plan(sizes, catalog, as_of, zone), [(run_date,)])
     if finished("plan"):
         return DailyResult(True, gates, endpoints, done, folder)
 
     end = finished_at or as_of + dt.timedelta(seconds=time.monotonic() - began)
-    outputs.ledger.write(led.upsert_ledger(ledger, as_of, end, jobs.welcome))
+    outputs.ledger.record(as_of, end, jobs.welcome)
     done.append("ledger")
     return DailyResult(True, gates, endpoints, done, folder)
 
@@ -201,7 +193,7 @@ def run_brands(
     sources: Sources,
     brands: list[Brand],
     seeds: DataFrame,
-    initial_ledger: DataFrame,
+    given_ledger: DataFrame | None,
     as_of: dt.datetime,
     out: str,
     **options,
@@ -217,7 +209,7 @@ def run_brands(
     for b in brands:
         try:
             results[b.name] = run_daily(
-                spark, sources, b.catalog, seeds, initial_ledger, as_of, brand_folder(out, b), policy=b.policy, jobs=b.jobs, **options
+                spark, sources, b.catalog, seeds, given_ledger, as_of, brand_folder(out, b), policy=b.policy, jobs=b.jobs, **options
             )
         except Exception as e:
             e.add_note(f"in the daily run of brand {b.name}")
@@ -296,6 +288,6 @@ def loop_replay(
     ledger = initial_ledger
     if last_run is not None:
         ledger = led.upsert_ledger(initial_ledger, as_of[last_run], as_of[last_run], jobs.welcome)
-    outputs.ledger.write(ledger)
+    outputs.ledger.take_over(ledger)
     return result
 

@@ -1 +1 @@
-"""Sources and sinks: validated source tables, versioned output tables and endpoint files."""
+"""Sources and sinks: validated source tables, output tables in the catalog."""

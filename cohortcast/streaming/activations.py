@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from cohortcast import schemas
 from cohortcast.operators.selection import live_orders
-from cohortcast.sources.versioned import VersionedTable
+from cohortcast.sources.warehouse import Database, OutputTable
 from cohortcast.streaming.feeds import read_feed, run_available
 
 ACTIVATION_COUNTS = T.StructType(
@@ -23,8 +23,8 @@ ACTIVATION_COUNTS = T.StructType(
 )
 
 
-def activation_counts_table(spark: SparkSession, out: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out.rstrip('/')}/activation_counts", ACTIVATION_COUNTS)
+def activation_counts_table(spark: SparkSession, out: str) -> OutputTable:
+    return OutputTable(Database(spark, out), "activation_counts", ACTIVATION_COUNTS)
 
 
 def maintain_activation_counts(
@@ -46,7 +46,7 @@ def maintain_activation_counts(
     writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(publish)
-        .option("checkpointLocation", f"{out.rstrip('/')}/_checkpoints/activation_counts")
+        .option("checkpointLocation", f"{table.database.folder()}/_checkpoints/activation_counts")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -6,8 +6,8 @@ per destination, the size of the list itself.
 
 Each trigger emits only the destinations whose totals changed. The published list is split
 into hash buckets of destinations; a trigger rewrites just the buckets it touched (their
-current rows, minus the changed destinations, plus the new totals) as a new committed version,
-so publishing costs the touched buckets, not the whole list, and a replayed trigger writes the
+current rows, minus the changed destinations, plus the new totals) and then points the catalog at
+them, so publishing costs the touched buckets, not the whole list, and a replayed trigger writes the
 same result again.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from cohortcast import schemas
 from cohortcast.sources.local import local_frame
-from cohortcast.sources.versioned import VersionedTable
+from cohortcast.sources.warehouse import Database, OutputTable
 from cohortcast.streaming.feeds import read_feed, run_available
 
 SUPPRESSION_LIST = T.StructType(
@@ -40,36 +40,33 @@ def _bucket(buckets: int, column: str = "destination"):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
-def suppression_list_table(spark: SparkSession, out: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out.rstrip('/')}/suppression_list", _PUBLISHED, keys=("bucket",))
+def suppression_list_table(spark: SparkSession, out: str) -> OutputTable:
+    return OutputTable(Database(spark, out), "suppression_list", _PUBLISHED, keys=("bucket",))
 
 
-def publish_changes(table: VersionedTable, changed: DataFrame, buckets: int = BUCKETS) -> None:
+def publish_changes(table: OutputTable, changed: DataFrame, buckets: int = BUCKETS) -> None:
     """Merge changed destination totals into the published list, bucket by bucket.
 
-    ``buckets`` must stay the same for the life of a published list; a list published with another
-    number is refused, as its destinations lie in other buckets. ``changed`` is read twice, so a
-    caller whose rows are costly to make should have persisted them.
+    Only buckets with a changed destination are read and written. ``buckets`` must stay the same for
+    the life of a published list, which keeps the number as a table property; a list published with
+    another one is refused, as its destinations lie in other buckets. ``changed`` is read twice, so
+    a caller whose rows are costly to make should have persisted them.
     """
-    spark = changed.sparkSession
-    published = table.read()
-    other = published.where(F.col("bucket") != _bucket(buckets)).select("bucket").head(1)
-    if other:
+    is_new = not table.exists()
+    if not is_new and table.spark.sql(f"SHOW TBLPROPERTIES {table.sql_name} ('buckets')").first()["value"] != str(buckets):
         raise ValueError(f"the list was published with another number of buckets than {buckets}")
     changed = changed.withColumn("bucket", _bucket(buckets))
-    touched = sorted(r[0] for r in changed.select("bucket").distinct().collect())
-    if not touched:
-        if not table.latest_versions():  # a feed without reports makes an empty list, not a missing one
-            table.write(published, local_frame(spark, [(0,)], "bucket int"))
+    touched = [r[0] for r in changed.select("bucket").distinct().collect()]
+    if not touched and not is_new:
         return
-    current = published.where(F.col("bucket").isin(touched))
-    stale = current.join(
-        changed.select(F.col("destination").alias("_d")),
-        current["destination"].eqNullSafe(F.col("_d")),
-        "left_anti",
-    )
-    merged = stale.unionByName(changed.select(*_PUBLISHED.fieldNames()))
-    table.write(merged, local_frame(spark, [(b,) for b in touched], "bucket int"))
+    if not is_new:
+        current = table.read().where(F.col("bucket").isin(touched))
+        new = changed.select(F.col("destination").alias("_d"))
+        unchanged = current.join(new, current["destination"].eqNullSafe(F.col("_d")), "left_anti")
+        changed = unchanged.unionByName(changed.select(*_PUBLISHED.fieldNames()))
+    table.write(changed, [(b,) for b in touched])
+    if is_new:
+        table.spark.sql(f"ALTER TABLE {table.sql_name} SET TBLPROPERTIES ('buckets' = '{buckets}')")
 
 
 def maintain_suppression_list(
@@ -102,7 +99,7 @@ def maintain_suppression_list(
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(publish)
-        .option("checkpointLocation", f"{out.rstrip('/')}/_checkpoints/suppression_list")
+        .option("checkpointLocation", f"{table.database.folder()}/_checkpoints/suppression_list")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
@@ -115,9 +112,11 @@ def current_suppression_list(spark: SparkSession, out: str) -> DataFrame:
 
 def published_suppression_list(spark: SparkSession, out: str) -> DataFrame:
     """The published list as it is now, whatever is published later; raises if there is none."""
-    if not suppression_list_table(spark, out).latest_versions():
+    table = suppression_list_table(spark, out)
+    if not table.exists():
         raise LookupError(f"no suppression list was ever published in {out}")
-    return current_suppression_list(spark, out)
+    files = table.read().inputFiles()  # a few per bucket
+    return spark.read.schema(SUPPRESSION_LIST).parquet(*files) if files else local_frame(spark, [], SUPPRESSION_LIST)
 
 
 def refresh_suppression_list(spark: SparkSession, feed_path: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:

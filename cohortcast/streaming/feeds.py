@@ -1,8 +1,8 @@
 """Streaming reads of source tables and publication of streaming results.
 
 A feed is a folder (or a single file) of Parquet files that grows as files arrive; it is read
-with its declared schema, in arrival order. Results are published as versioned tables, so a
-reader always sees a complete list and a replayed micro-batch replaces what it wrote before.
+with its declared schema, in arrival order. Results are published as tables of the catalog, so
+a reader always sees a complete list and a replayed micro-batch replaces what it wrote before.
 Progress lives in a checkpoint folder: a restart resumes after the last committed batch, so
 rows are neither lost nor counted twice.
 """

@@ -1,17 +1,18 @@
 """Welcome-step recipients decided when activations arrive, instead of in the daily batch.
 
-Each micro-batch of the orders feed is stored (keyed by batch, so a replayed batch replaces
-itself), and the run dates it can affect (each new activation day plus every catalog offset)
-are recomputed from all orders that have arrived so far, with contacts, subscribers, lines and
-bounces as they are at that moment. The planned audience is published per run date. Once the
-feed has fully arrived, the plan equals the daily audiences of those run dates; before that,
-a step reflects only the activations known when it was decided, and eligibility is judged at
-arrival rather than afresh on the send day.
+Each micro-batch of the orders feed adds its live orders to those stored for their activation day
+(rows carry the number of their batch, so a replayed batch replaces itself), and the steps that
+follow the days it touched are decided anew from all orders of those days that have arrived so far,
+with contacts, subscribers, lines and bounces as they are at that moment. Orders and decisions are
+stored per activation day, because a step draws from one such day: other days are neither read nor
+written. Once the feed has fully arrived, the plan equals the daily audiences of its run dates;
+before that, a step reflects only the activations known when it was decided, and eligibility is
+judged at arrival rather than afresh on the send day.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +20,18 @@ from pyspark.sql import types as T
 
 from cohortcast import schemas
 from cohortcast.operators import audience as aud
-from cohortcast.operators.selection import live_orders
-from cohortcast.sources.local import local_frame
+from cohortcast.operators.selection import days_after, live_orders
 from cohortcast.sources.tables import Sources
-from cohortcast.sources.versioned import VersionedTable
+from cohortcast.sources.warehouse import Database, OutputTable
 from cohortcast.streaming.feeds import read_feed, run_available
 
-PLANNED = T.StructType(
-    [
-        T.StructField("run_date", T.DateType(), True),
-        T.StructField("segment_id", T.StringType(), True),
-        T.StructField("email", T.StringType(), True),
-        T.StructField("greeting", T.StringType(), True),
-    ]
-)
-_ARRIVED = T.StructType([*schemas.SUBSCRIPTION_ORDERS.fields, T.StructField("batch_id", T.LongType(), True)])
+_DAY = T.StructField("activation_date", T.DateType(), True)
+_PLANNED = T.StructType([f for f in schemas.AUDIENCE.fields if f.name != "is_seed"] + [_DAY])
+_ARRIVED = T.StructType([*schemas.SUBSCRIPTION_ORDERS.fields, T.StructField("batch_id", T.LongType(), True), _DAY])
+
+
+def _planned_table(spark: SparkSession, out: str) -> OutputTable:
+    return OutputTable(Database(spark, out), "planned_audience", _PLANNED, keys=("activation_date",))
 
 
 def plan_on_activation(
@@ -46,42 +44,37 @@ def plan_on_activation(
 ):
     """Start the stream; returns the query. ``sources.subscription_orders`` is ignored: orders
     come from the feed."""
-    root = out.rstrip("/")
-    arrived = VersionedTable(spark, f"{root}/arrived_orders", _ARRIVED, keys=("batch_id",))
-    planned = VersionedTable(spark, f"{root}/planned_audience", PLANNED, keys=("run_date",))
+    arrived = OutputTable(Database(spark, out), "arrived_orders", _ARRIVED, keys=("activation_date",))
+    planned = _planned_table(spark, out)
     offsets = aud.catalog_offsets(catalog)
+    steps = F.broadcast(catalog.select("segment_id", "day_offset"))
 
     def decide(batch: DataFrame, epoch_id: int) -> None:
-        arrived.write(batch.withColumn("batch_id", F.lit(epoch_id).cast("long")),
-                      local_frame(spark, [(epoch_id,)], "batch_id long"))
-        days = [
-            r[0]
-            for r in live_orders(batch)
-            .where(F.col("activated_at").isNotNull())
-            .select(F.to_date("activated_at"))
-            .distinct()
-            .collect()
-            if r[0] is not None
-        ]
+        dated = F.year("activated_at") < 9999  # later ones are placeholders; no step ever follows them
+        new = live_orders(batch).where(dated).withColumns(
+            {"batch_id": F.lit(epoch_id).cast("long"), "activation_date": F.to_date("activated_at")}
+        )
+        days = [r[0] for r in new.select("activation_date").distinct().collect()]
         if not days:
             return
-        run_dates = sorted({day + dt.timedelta(days=n) for day in days for n in offsets})
-        so_far = arrived.read().drop("batch_id")
-        now = Sources(sources.contacts, sources.subscribers, sources.order_lines, so_far, sources.hard_bounces)
-        audience = aud.all_segments(now, catalog, run_dates)
-        planned.write(audience, local_frame(spark, [(d,) for d in run_dates], "run_date date"))
+        before = arrived.read().where(F.col("activation_date").isin(days) & (F.col("batch_id") != epoch_id))
+        stored = arrived.read_folder(arrived.write(before.unionByName(new), [(day,) for day in days]))
+        now = replace(sources, subscription_orders=stored.drop("batch_id", "activation_date"))
+        audience = aud.all_segments(now, catalog, days_after(spark, days, offsets)).join(steps, "segment_id")
+        activated = F.date_sub("run_date", F.col("day_offset"))
+        planned.write(audience.withColumn("activation_date", activated), [(day,) for day in days])
 
     orders = read_feed(spark, feed_path, schemas.SUBSCRIPTION_ORDERS, max_files_per_trigger)
     return (
         orders.writeStream.foreachBatch(decide)
-        .option("checkpointLocation", f"{root}/_checkpoints/planned_audience")
+        .option("checkpointLocation", f"{arrived.database.folder()}/_checkpoints/planned_audience")
         .trigger(availableNow=True)
         .start()
     )
 
 
 def planned_audience(spark: SparkSession, out: str) -> DataFrame:
-    return VersionedTable(spark, f"{out.rstrip('/')}/planned_audience", PLANNED, keys=("run_date",)).read()
+    return _planned_table(spark, out).read().drop("activation_date")
 
 
 def refresh_planned_audience(

@@ -50,8 +50,8 @@ def test_a_failing_brand_leaves_the_others_alone(spark, sf001, tmp_path):
     with pytest.raises(ExceptionGroup) as error:
         run_jobs.brand_welcome_runs(spark, sf001, brands=[broken, revista], output=str(tmp_path))
     assert isinstance(error.value.exceptions[0], cat.CatalogError)
-    assert daily.RunOutputs(spark, daily.brand_folder(str(tmp_path), revista)).ledger.latest_versions()
-    assert not daily.RunOutputs(spark, daily.brand_folder(str(tmp_path), broken)).ledger.latest_versions()
+    assert daily.RunOutputs(spark, daily.brand_folder(str(tmp_path), revista)).ledger.table.exists()
+    assert not daily.RunOutputs(spark, daily.brand_folder(str(tmp_path), broken)).ledger.table.exists()
 
 
 def test_audience_from_the_published_list(spark, sf001, tmp_path):

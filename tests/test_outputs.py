@@ -6,16 +6,16 @@ import os
 import tempfile
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortcast import catalog as cat
 from cohortcast import schemas
 from cohortcast.operators import reports
 from cohortcast.plans import daily
+from cohortcast.plans.run_ledger import RunLedger
 from cohortcast.sources import tables
 from cohortcast.sources.local import local_frame
-from cohortcast.sources.versioned import VersionedTable
+from cohortcast.sources.warehouse import Database
 from cohortcast.streaming import bounces
 from cohortcast.streaming.feeds import read_feed, table_feed
 from tests.test_edge_cases import R, at, make_sources
@@ -82,12 +82,14 @@ def test_second_brand_has_its_own_products_and_ledger_name(spark):
 
 
 def test_missing_committed_data_is_an_error(spark):
-    root = folder()
-    table = VersionedTable(spark, root, schemas.RUN_LEDGER)
-    assert table.read().count() == 0
-    table.commit("never-written")
-    with pytest.raises(AnalysisException):
-        table.read().count()
+    log = RunLedger(Database(spark, folder()))
+    assert log.read().count() == 0
+    log.record(AS_OF, AS_OF)
+    assert log.read().count() == 1
+    entry = log.table.read().first()["entry"]
+    spark.sql(f"ALTER TABLE {log.table.sql_name} PARTITION (entry = '{entry}') SET LOCATION '{folder()}/never-written'")
+    with pytest.raises(LookupError):
+        log.read()
 
 
 def test_suppression_list_refuses_another_bucket_count(spark):
