@@ -18,14 +18,14 @@ SENT_AT = dt.timedelta(hours=12)
 _STEPS = ", ".join(f"('{sid}', {position}, '{name}', {n})" for sid, position, name, _, n, *_ in cat.DEFAULT_SEGMENTS)
 
 # The audience of every run date that an activation leads to, instead of a given range.
-_ALL_AUDIENCES = AUDIENCE_CTES.replace(
+ALL_AUDIENCES = AUDIENCE_CTES.replace(
     "SELECT CAST(unnest(generate_series(DATE '$first_date', DATE '$last_date', INTERVAL 1 DAY)) AS DATE) AS run_date",
     "SELECT DISTINCT CAST(activated_at AS DATE) + n AS run_date FROM subscription_orders, unnest([$offsets]) AS t(n)",
 )
 _WITH_STEPS = f""",
 steps AS (SELECT * FROM (VALUES {_STEPS}) AS t(segment_id, position, segment_name, day_offset))"""
 
-UNCOVERED_SUBSCRIBERS = _ALL_AUDIENCES + _WITH_STEPS + """
+UNCOVERED_SUBSCRIBERS = ALL_AUDIENCES + _WITH_STEPS + """
 SELECT CAST(e.run_date - e.day_offset * INTERVAL 1 DAY AS DATE) AS activation_date, e.day_offset, e.email,
        coalesce(list_sort(list(DISTINCT subscription_type) FILTER (subscription_type IS NOT NULL)), []) AS subscription_types,
        coalesce(list_sort(list(DISTINCT product_code) FILTER (product_code IS NOT NULL)), []) AS product_codes
@@ -34,7 +34,7 @@ WHERE NOT EXISTS (SELECT 1 FROM audience AS a JOIN steps AS s USING (segment_id)
                   WHERE a.run_date = e.run_date AND s.day_offset = e.day_offset AND a.email = e.email)
 GROUP BY e.run_date, e.day_offset, e.email"""
 
-BOUNCE_ATTRIBUTION = _ALL_AUDIENCES.replace(
+BOUNCE_ATTRIBUTION = ALL_AUDIENCES.replace(
     "email NOT IN (SELECT destination FROM hard_bounces)",
     """NOT EXISTS (
         SELECT 1 FROM hard_bounces AS b

@@ -77,7 +77,11 @@ def reachable_people(sources: Sources, policy: Policy = DEFAULT_POLICY) -> tuple
 
 
 def joined_lines(
-    sources: Sources, days: CohortDays | EveryDay, policy: Policy = DEFAULT_POLICY, aggregate: bool = True
+    sources: Sources,
+    days: CohortDays | EveryDay,
+    policy: Policy = DEFAULT_POLICY,
+    aggregate: bool = True,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Contact, subscriber, line and order rows passing every shared filter, before suppression.
 
@@ -85,17 +89,18 @@ def joined_lines(
     multiply) and the order id is kept. With ``aggregate=True`` lines are first collapsed per
     (activation day, recipient, subscription type, plan code); ``n_lines`` then counts the
     combinations each row stands for, so sums over it equal row counts of the full join.
+    ``carry`` names further columns of the orders to keep.
     """
     activation_date = F.to_date("activated_at")
     orders = (
         live_orders(sources.subscription_orders, policy)
         .where(days.activated())
-        .select("order_id", "subscription_type", activation_date.alias("activation_date"))
+        .select("order_id", "subscription_type", activation_date.alias("activation_date"), *carry)
     )
     lines = brand_lines(sources.order_lines, policy).select("order_id", "recipient_id", "product_code")
     cohort = lines.join(orders, "order_id")
     if aggregate:
-        cohort = cohort.groupBy("activation_date", "recipient_id", "subscription_type", "product_code").agg(
+        cohort = cohort.groupBy("activation_date", "recipient_id", "subscription_type", "product_code", *carry).agg(
             F.count(F.lit(1)).alias("n_lines")
         )
     else:
@@ -171,7 +176,14 @@ def audience_stages(
     return AudienceStages(days, joined, eligible, by_segment, ruled, holders, kept, judged, recipients)
 
 
-def judge_holders(rows: DataFrame, excludes: bool, match: str = "raw") -> DataFrame:
+def segment_rows(eligible: DataFrame, catalog: DataFrame, match: str = "raw", earliest: tuple[str, ...] = ()) -> DataFrame:
+    """``judge_holders`` for the eligible rows of every (run date, day offset) under ``catalog``."""
+    rules = F.broadcast(catalog.select(*_RULE_COLUMNS))
+    rows = eligible.join(rules, "day_offset").where(subscription_rule())
+    return judge_holders(rows, bool(excluded_plans(catalog)), match, earliest)
+
+
+def judge_holders(rows: DataFrame, excludes: bool, match: str = "raw", earliest: tuple[str, ...] = ()) -> DataFrame:
     """Rows that pass their segment's product rule, with ``is_excluded``: whether the address also
     holds the plan that the segment leaves out.
 
@@ -180,7 +192,8 @@ def judge_holders(rows: DataFrame, excludes: bool, match: str = "raw") -> DataFr
     holder among them; elsewhere names spread freely, as an address may have very many.
     ``together`` is what rows were placed by beside their address; grouping by it as well needs no
     further shuffle. ``match`` is as for ``exclude_holders``, and the result the same. Without an
-    exclusion in the catalog (``excludes`` false) nothing is moved.
+    exclusion in the catalog (``excludes`` false) nothing is moved. Rows that are collapsed keep
+    the smallest value of the columns ``earliest``.
     """
     if match not in ("raw", "normalized"):
         raise ValueError(f"match must be 'raw' or 'normalized', not {match!r}")
@@ -194,7 +207,8 @@ def judge_holders(rows: DataFrame, excludes: bool, match: str = "raw") -> DataFr
         .withColumn("together", F.when(F.col("exclude_product").isNull(), F.xxhash64("name")))
         .repartition(*place)
         .groupBy(*place, "raw_email", "name")
-        .agg(F.sum(F.when(passes, F.col("n_lines"))).alias("n_lines"), F.max(holds).alias("holds"))
+        .agg(F.sum(F.when(passes, F.col("n_lines"))).alias("n_lines"), F.max(holds).alias("holds"),
+             *[F.min(F.when(passes, F.col(c))).alias(c) for c in earliest])
     )
     same_form = F.col("raw_email") == F.col("email") if match == "raw" else F.lit(True)
     held = F.max("holds").over(Window.partitionBy(*place))

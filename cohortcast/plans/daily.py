@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
@@ -94,7 +95,7 @@ def write_audience(outputs: RunOutputs, final: DataFrame, run_dates: list[dt.dat
 
 def run_daily(
     spark: SparkSession,
-    sources: Sources,
+    sources: Sources | Callable[[], Sources],
     catalog: DataFrame,
     seeds: DataFrame,
     given_ledger: DataFrame | None,
@@ -116,6 +117,7 @@ def run_daily(
     kept with the outputs, where this run is recorded: a load that is entered in the given one
     every day lets the run through every day. Without a given ledger only the kept one counts.
 
+    ``sources`` may be a function that opens the tables, called once the gates let the run through.
     Nothing is written when a gate fails or with ``dry_run``. ``finished_at`` is the time the
     ledger records as the run's end; without it, that is ``as_of`` plus the time the run took.
     ``stop_after`` ends the run after the named step, as an interrupted run would. A brand of its
@@ -132,6 +134,7 @@ def run_daily(
         return DailyResult(False, gates, empty)
 
     cat.validate_catalog(catalog)
+    sources = sources() if callable(sources) else sources
     if dry_run:
         preview = aud.final_audience(sources, catalog, seeds, [run_date], policy, stored=False)
         return DailyResult(True, gates, camp.endpoint_rows(preview, catalog, token_date))

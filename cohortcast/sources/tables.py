@@ -1,8 +1,8 @@
 """Reading the source tables with declared column types.
 
 A table location is a folder holding one Parquet dataset per table, named ``<table>.parquet``
-(a file or a folder of part files). Callers that keep their tables elsewhere can build a
-``Sources`` from any DataFrames with the declared columns, for example from ``spark.table``
+(a file or a folder of part files), or, without a slash in it, the name of a database in the
+session's catalog. Callers that keep their tables elsewhere can build a ``Sources`` from any DataFrames with the declared columns, for example from ``spark.table``
 or a JDBC read.
 """
 
@@ -50,9 +50,14 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def delivered_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """A table with every column it was delivered with."""
+    return spark.read.parquet(table_path(location, table)) if "/" in location else spark.table(f"`{location}`.{table}")
+
+
 def read_table(spark: SparkSession, location: str, table: str, schema: T.StructType) -> DataFrame:
     """Read one table and validate it against its declared schema."""
-    return conform(spark.read.parquet(table_path(location, table)), schema, table)
+    return conform(delivered_table(spark, location, table), schema, table)
 
 
 @dataclass(frozen=True)
