@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm import benchmark_overlap, byte_bpe, language_mix, license_notices, main_text, nearest, repeated_passages, severity, simhash
+from cohortcast.llm import benchmark_overlap, byte_bpe, compression, language_mix, license_notices, main_text, nearest, repeated_passages, severity, simhash, whitening
+from cohortcast.sources.locations import materialize
 from cohortcast.sources.tables import table_path
 
 
@@ -93,3 +94,33 @@ def page_main_text(spark: SparkSession, location: str) -> DataFrame:
     """The main text of every page, by a model of the pages that mark up their article."""
     pages = _table(spark, location, "pages")
     return main_text.extract_main_text(pages, main_text.train(pages), keep=["page_id", "url"])
+
+
+def document_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Word and line counts of every document, and whether the quality rules keep it. What
+    compression is usual comes from the documents rated good."""
+    measured = materialize(compression.measure(_table(spark, location, "documents"), keep=["doc_id"]), "text-measures")
+    good = _table(spark, location, "labels").where("quality = 1").select("doc_id").distinct()
+    bands = compression.fit_bands(measured.join(good, "doc_id", "left_semi"))
+    return compression.judge(measured, bands).drop("length_class")
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding's value on each of up to sixteen whitened components."""
+    gridded = whitening.on_grid(_table(spark, location, "embeddings").select("vec_id", "embedding")).drop("embedding")
+    model = whitening.fit(gridded)
+    if model is None:
+        return gridded.selectExpr(
+            "vec_id", "0 AS component", "0L AS n", "0L AS deviation", "0D AS whitened", "0D AS explained", "0D AS identity_error"
+        ).where("false")
+    shares = F.array(*[F.lit(float(x)) for x in model.explained]).cast("array<double>")
+    rows = whitening.whiten(gridded, model).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        F.get(shares, F.col("i")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
