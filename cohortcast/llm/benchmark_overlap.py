@@ -156,7 +156,7 @@ def find_items(
     item_col: str = "item_id",
     item_text_col: str = "text",
     size: int = 10,
-    block_bytes: int = 32 << 20,
+    block_bytes: int = 4 << 20,
     keep: list[str] | None = None,
 ) -> DataFrame:
     """``docs`` with ``n_words``, ``hits`` and ``items``: where windows of the items occur.
@@ -165,8 +165,8 @@ def find_items(
     ``hits`` are the stretches of words (first, word after the last) inside any occurrence of a
     window of ``size`` words; ``items`` the ids, as sorted strings, of the items they come from.
     Null and empty texts have no words; items without an id or a word are never found; repeated
-    items count once. The items are taken in blocks of bounded size, so an index always fits into
-    a task; one more block is one more pass over the rows, without a shuffle.
+    items count once. The items are taken in blocks of bounded size, whose index
+    takes about 400 MB in a task and on the driver; one more block is one more pass over the rows, without a shuffle.
     """
     span = T.StructType([T.StructField("first", T.LongType()), T.StructField("end", T.LongType())])
     fields = T.StructType(

@@ -7,7 +7,9 @@ looks for the whole notice and counts its edits.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import regex
@@ -77,6 +79,7 @@ class Scanner:
     def scan(self, words: list[bytes]) -> tuple[list[tuple], list[tuple]]:
         """Phrases (label, first word) and notices (label, first word, word after the last, edits)."""
         text = f" {b' '.join(words).decode('latin-1')} "
+        starts = [0, *accumulate(len(w) + 1 for w in words)]  # of each word's leading space
         phrases, near = [], {}
         for last, (length, uses) in self.automaton.iter(text) if len(self.automaton) else ():
             start = last - length + 1
@@ -86,11 +89,15 @@ class Scanner:
                 else:
                     near.setdefault(use[0], []).append(start - use[1])
         found = sorted(self._verified(text, near), key=lambda m: (m[2] / (m[1] - m[0]), m[0] - m[1], m[0]))
-        best: list[tuple] = []
+        best: list[tuple] = []  # by place; none overlaps another
         for match in found:
-            if all(match[1] <= b[0] or b[1] <= match[0] for b in best):
-                best.append(match)
-        word_at = lambda place: text.count(" ", 0, place + 1) - 1
+            at = bisect_left(best, match)
+            if (at == 0 or best[at - 1][1] <= match[0]) and (at == len(best) or match[1] <= best[at][0]):
+                best.insert(at, match)
+
+        def word_at(place: int) -> int:
+            return bisect_right(starts, place) - 1
+
         return (
             sorted(((label, word_at(at)) for label, at in phrases), key=lambda p: p[1]),
             sorted(((label, word_at(a), word_at(b - 1) + 1, edits) for a, b, edits, label in best), key=lambda n: n[1]),
@@ -100,7 +107,7 @@ class Scanner:
         """Matches (start, end, edits, label) around the places where a notice could begin."""
         out = set()
         for i, starts in near.items():
-            notice, done = self.notices[i], -1
+            notice, done = self.notices[i], -len(text)  # a notice may have lost its start
             for start in sorted(starts):
                 if start <= done:
                     continue

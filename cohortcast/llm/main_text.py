@@ -164,6 +164,12 @@ def labelled_as_is(source: str) -> tuple[Page, list[bool]]:
     return page, labels
 
 
+def as_article(source: str) -> str:
+    """A page that marks no article, as one that marks all of its longer texts as one."""
+    texts = [text for _, text in read_page(source).blocks if len(text) > 60]
+    return f"<article>{''.join(f'<p>{escape(t)}</p>' for t in texts)}</article>" if texts else ""
+
+
 def training_pages(sources: list[str], layouts: int) -> list[tuple[Page, list[bool]]]:
     draw = random.Random(0)
     found = [labelled_as_is(s) for s in sources] + [labelled_layouts(s, draw) for s in sources for _ in range(layouts)]
@@ -177,13 +183,18 @@ def train(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", max
     each as it is and in ``layouts`` other layouts.
 
     The hash that ends the draw is found first: sorting whole pages would send the driver up to
-    ``max_pages`` of them from every task.
+    ``max_pages`` of them from every task. Where no page marks its article, drawn pages lend their
+    texts to the layouts, which then are all the model learns from.
     """
     place = F.xxhash64(id_col)
     marked = pages.where(F.col(html_col).rlike("(?is)<article.*</article>"))
+    is_marked = not marked.isEmpty()
+    marked = marked if is_marked else pages.where(F.col(html_col).isNotNull())
     last = marked.select(place.alias("place")).orderBy("place").limit(max_pages).agg(F.max("place")).first()[0]
     drawn = marked.where(place <= F.lit(last).cast("long")).orderBy(place, html_col).select(html_col).limit(max_pages).collect()
-    return fit(training_pages([row[0] for row in drawn], layouts))
+    if is_marked:
+        return fit(training_pages([row[0] for row in drawn], layouts))
+    return fit(training_pages([s for s in (as_article(row[0]) for row in drawn) if s] or ["<article><p>-</p></article>"] * 20, layouts))
 
 
 def extract(source: str, model: TreeModel) -> str:

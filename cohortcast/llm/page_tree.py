@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 #: Elements that only style or link text inside a block.
@@ -55,9 +56,14 @@ class Page:
 
 def read_page(source: str) -> Page:
     elements, blocks, stack = [Element("#page", -1)], [], [0]
+    still_open: Counter[str] = Counter()  # spares a search of the stack for what is not in it
     pieces: list[str] = []
     linked, in_link, in_head, end = 0, False, False, 0
 
+    def close_from(depth: int) -> None:
+        still_open.subtract(elements[i].tag for i in stack[depth:])
+        del stack[depth:]
+
     def close_block() -> None:
         nonlocal linked
         if pieces:
@@ -89,15 +95,16 @@ def read_page(source: str) -> Page:
             continue
         close_block()
         if token[3]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if still_open[tag] else ():
                 if elements[stack[depth]].tag == tag:
-                    del stack[depth:]
+                    close_from(depth)
                     break
             continue
-        for depth in range(len(stack) - 1, 0, -1):
+        stops = {"p"} | ENDS.get(tag, set()) | _HOLDS.get(tag, set())
+        for depth in range(len(stack) - 1, 0, -1) if any(still_open[t] for t in stops) else ():
             open_tag = elements[stack[depth]].tag
             if open_tag == "p" or open_tag in ENDS.get(tag, ()):
-                del stack[depth:]
+                close_from(depth)
                 break
             if open_tag in _HOLDS.get(tag, ()) or tag not in ENDS:
                 break
@@ -105,6 +112,7 @@ def read_page(source: str) -> Page:
         elements.append(Element(tag, stack[-1], names))
         if tag not in VOID and not token[5].endswith("/"):
             stack.append(len(elements) - 1)
+            still_open[tag] += 1
             in_link = False
     pieces.append(source[end:])
     close_block()

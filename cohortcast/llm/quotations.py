@@ -23,6 +23,20 @@ _MARKS = re.compile(r"(?:[ \t]?>)+")
 _INTRODUCTION = re.compile(r"(?:\bwrote|\bschrieb\b.*|\ba écrit|\bescribió)\s*:\s*$", re.I)
 
 
+#: How the first line of an introduction starts that a mail program broke in two.
+_OPENING = re.compile(r"(?:On|Am|Le|El)\b.*\d.*[^.!?]$")
+
+
+def _introduction_lines(lines: list[str]) -> int:
+    """How many of the last lines introduce the quote that follows: one, two if it was broken, or none."""
+    last = _INTRODUCTION.search(lines[-1])
+    if len(lines) == 1:
+        return int(bool(last))
+    if last:
+        return 2 if last.start() == 0 or _OPENING.match(lines[-2]) else 1
+    return 2 if _OPENING.match(lines[-2]) and _INTRODUCTION.search(" ".join(lines[-2:])) else 0
+
+
 def quote_levels(text: str) -> list[tuple[int, str]]:
     """The passages of a message with their quote level, 0 for its own words.
 
@@ -38,8 +52,8 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
         if not line.strip():
             fresh = True
             continue
-        if passages and level > passages[-1][0] and _INTRODUCTION.search(passages[-1][1][-1]):
-            passages[-1][1].pop()
+        if passages and level > passages[-1][0] and (n := _introduction_lines(passages[-1][1])):
+            del passages[-1][1][-n:]
             if not passages[-1][1]:
                 passages.pop()
         if fresh or not passages or passages[-1][0] != level:
