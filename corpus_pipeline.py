@@ -17,20 +17,30 @@ from cohortcast.sources.tables import table_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in letters; fill in the language where it is missing."""
+    """Drop documents without any text in letters; fill in the language where it is missing.
+
+    Where no document has a language to learn from, none is filled in.
+    """
     columns = docs.columns
-    found = language_mix.identify(docs, language_mix.train(docs))
-    return found.where(F.col("lang_pred") != language_mix.UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred")).select(columns)
+    model = language_mix.train(docs)
+    found = language_mix.identify(docs, model)
+    predicted = F.nullif(F.col("lang_pred"), F.lit(language_mix.UNDETERMINED))
+    kept = predicted.isNotNull() if model.languages else F.col("text").rlike(r"\p{L}")
+    return found.where(kept).withColumn("lang", F.coalesce("lang", predicted)).select(columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one document of each near-duplicate group, that with the smallest id.
 
-    Documents without an id go only if a document with one is in their group.
+    Rows are told apart by a number of their own, not by their id: a group whose ids are null or
+    repeated keeps one row as well.
     """
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle_words=3, distance=3)
-    dropped = groups.where("not doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    columns, row = docs.columns, "_row"
+    docs = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(docs, id_col=row, shingle_words=3, distance=3)
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(row))
+    first = groups.join(docs.select(row, "doc_id"), row).groupBy("component_id").agg(F.min_by(row, order).alias(row))
+    return docs.join(first, row, "left_semi").select(columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
