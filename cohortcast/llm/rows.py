@@ -28,12 +28,14 @@ def append_columns(
     fields: T.StructType,
     start: Callable[[], Step],
     keep: Sequence[str] | None = None,
+    as_arrow: bool = False,
 ) -> DataFrame:
     """``df`` with the columns of ``fields``, computed from the columns ``inputs``.
 
     ``start`` runs once per task and returns the function that is applied to each batch. The
     rows stay where they are: nothing is shuffled. ``keep`` names the columns to pass on (all by
-    default); a column named like a new one is replaced by it.
+    default); a column named like a new one is replaced by it. With ``as_arrow`` the function gets
+    the columns as they are, for work on all values at once.
     """
     inputs = [inputs] if isinstance(inputs, str) else list(inputs)
     new = {f.name.lower() for f in fields.fields}
@@ -43,7 +45,9 @@ def append_columns(
     schema = T.StructType([source.schema[c] for c in kept] + fields.fields)
     arrow = to_arrow_schema(fields)
 
-    def values(column: pa.Array) -> list:
+    def values(column: pa.Array) -> list | pa.Array:
+        if as_arrow:
+            return column
         text = pa.types.is_string(column.type) or pa.types.is_large_string(column.type)
         return (column.cast(pa.large_binary()) if text else column).to_pylist()
 

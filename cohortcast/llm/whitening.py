@@ -31,13 +31,18 @@ GRID = 64
 PLACES = 24
 
 
-def _grid(values: list) -> np.ndarray | None:
-    """A vector on the grid, or None if it is null, empty, or holds null or non-finite entries."""
-    if not values or None in values:
-        return None
-    v = np.array(values, dtype=np.float64)
+def _grid(vectors: pa.ListArray) -> pa.BinaryArray:
+    """Vectors on the grid; null where one is null, empty, or holds a null or non-finite entry."""
+    widths = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(widths)])
+    values = vectors.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)  # null becomes NaN
     # beyond that, neighbouring doubles are further apart than the grid
-    return np.floor(v * GRID).astype(np.int64) if np.isfinite(v).all() and np.abs(v).max() < 2**53 / GRID else None
+    fits = np.abs(values) < 2**53 / GRID
+    misfits = np.concatenate([[0], np.cumsum(~fits)])[ends]
+    steps = np.floor(np.where(fits, values, 0) * GRID).astype(np.int64)
+    valid = pa.array((widths > 0) & (np.diff(misfits) == 0))
+    buffers = [valid.buffers()[1], pa.py_buffer(ends * 8), pa.py_buffer(steps)]
+    return pa.Array.from_buffers(pa.large_binary(), len(vectors), buffers).cast(pa.binary())
 
 
 def on_grid(df: DataFrame, column: str = "embedding") -> DataFrame:
@@ -47,14 +52,8 @@ def on_grid(df: DataFrame, column: str = "embedding") -> DataFrame:
     extremely large entries.
     """
 
-    def start():
-        def step(vectors: list) -> list[list]:
-            found = map(_grid, vectors)
-            return [[None if g is None else g.tobytes() for g in found]]
-
-        return step
-
-    return append_columns(df, column, T.StructType([T.StructField("grid", T.BinaryType())]), start)
+    grid = T.StructType([T.StructField("grid", T.BinaryType())])
+    return append_columns(df, column, grid, lambda: lambda vectors: [_grid(vectors)], as_arrow=True)
 
 
 def scatter(vectors: DataFrame, width: int) -> tuple[int, np.ndarray, np.ndarray]:
@@ -289,13 +288,16 @@ def whiten(gridded: DataFrame, model: Whitening) -> DataFrame:
     fields = [T.StructField("whitened", T.ArrayType(T.DoubleType())), T.StructField("deviation", T.DecimalType(38, 0))]
 
     def start():
-        def step(grids: list[bytes]) -> list:
-            x = np.frombuffer(b"".join(grids), dtype=np.int64).reshape(-1, width)
+        def step(grids: pa.BinaryArray) -> list:
+            x = np.frombuffer(b"".join(grids.to_pylist()), dtype=np.int64).reshape(-1, width)
             reach = n * int(np.abs(x).max(initial=0)) + max(abs(int(s)) for s in sums)
             kind = np.int64 if reach**2 * width < 2**63 else object
             away = n * x.astype(kind) - sums.astype(kind)
-            return [((x - mean) @ matrix).tolist(), pa.array((away * away).sum(axis=1).tolist(), pa.decimal128(38, 0))]
+            values, deviation = (x - mean) @ matrix, (away * away).sum(axis=1)
+            starts = np.arange(len(x) + 1, dtype=np.int32) * values.shape[1]
+            deviation = pa.array(deviation if kind is np.int64 else deviation.tolist(), None if kind is np.int64 else pa.decimal128(38, 0))
+            return [pa.ListArray.from_arrays(starts, values.ravel()), deviation.cast(pa.decimal128(38, 0))]
 
         return step
 
-    return append_columns(gridded.where(F.length("grid") == 8 * width), "grid", T.StructType(fields), start)
+    return append_columns(gridded.where(F.length("grid") == 8 * width), "grid", T.StructType(fields), start, as_arrow=True)
