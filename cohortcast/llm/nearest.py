@@ -41,7 +41,7 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return (scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))).astype(np.float32)
 
 
-def build_index(vectors: DataFrame, id_col: str, vector_col: str, shard_rows: int = 4096) -> DataFrame:
+def build_index(vectors: DataFrame, id_col: str, vector_col: str, shard_rows: int = 16_384) -> DataFrame:
     """One row per shard: its ids, vectors, graph and entries. Vectors of different length are in
     different shards. Vectors of equal direction are one node of a graph, so copies don't crowd out
     its edges. ``copy`` numbers the rows of exactly equal vectors from 0, smallest ids first."""
