@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortcast.catalog import DEFAULT_POLICY, Policy, product_rule, seed_recipients, subscription_rule
@@ -158,6 +158,7 @@ def audience_stages(
     # Suppress the joined cohort rows, not every contact: n_lines comes from the line side.
     suppressed = suppress(joined_raw, sources.hard_bounces, keep_at=F.col("n_lines") > 0)
     eligible = days.expand(suppressed)
+    excluded = excluded_plans(catalog)
     rules = F.broadcast(catalog.select(*_RULE_COLUMNS))
     by_segment = eligible.join(rules, "day_offset")
     ruled = by_segment.where(subscription_rule() & product_rule())
@@ -166,16 +167,45 @@ def audience_stages(
     else:
         holders = plan_holders(sources, catalog, days, policy)
     kept = exclude_holders(ruled, holders, match) if holders is not None else ruled
-    judged = judge_holders(by_segment.where(subscription_rule()), bool(excluded_plans(catalog)), match)
+    with_plans = days.expand(with_held_plans(suppressed, excluded)).join(rules, "day_offset")
+    judged = with_plans.where(subscription_rule() & product_rule()).select(
+        "activation_date", "run_date", "day_offset", "segment_id", "email", "name", "n_lines", holds_excluded(match).alias("is_excluded")
+    )
     recipients = (
         judged.where(~F.col("is_excluded"))
-        .groupBy("run_date", "segment_id", "email", "name", "together")
+        # the activation date follows from run date and segment; with it, rows are where they have to be
+        .groupBy("activation_date", "run_date", "segment_id", "email", "name")
         .agg(F.sum("n_lines").alias("n_lines"))
-        .drop("together")
+        .drop("activation_date")
     )
     return AudienceStages(days, joined, eligible, by_segment, ruled, holders, kept, judged, recipients)
 
 
+def with_held_plans(rows: DataFrame, plans: list[str]) -> DataFrame:
+    """``rows`` with ``held``: which of ``plans`` their address holds from the same activation day, each
+    with its subscription type.
+
+    This is the plan's last shuffle, of rows that run dates and segments have not multiplied yet: what
+    follows groups by activation day and address as well. An address that very many share is
+    spread over its activation days.
+    """
+    placed = rows.repartition("activation_date", "email")
+    if not plans:
+        return placed.withColumn("held", F.array().cast("array<struct<product_code:string,subscription_type:string>>"))
+    plan = F.when(F.col("product_code").isin(plans), F.struct("product_code", "subscription_type"))
+    return placed.withColumn("held", F.collect_set(plan).over(Window.partitionBy("activation_date", "email")))
+
+
+def holds_excluded(match: str = "raw") -> Column:
+    """Whether the address of a row holds, in ``held``, the plan that the row's segment leaves out."""
+    if match not in ("raw", "normalized"):
+        raise ValueError(f"match must be 'raw' or 'normalized', not {match!r}")
+    same_form = F.col("raw_email") == F.col("email") if match == "raw" else F.lit(True)
+    return F.col("exclude_product").isNotNull() & same_form & F.exists(
+        "held", lambda plan: (plan["product_code"] == F.col("exclude_product")) & subscription_rule(plan["subscription_type"])
+    )
+
+
 def segment_rows(eligible: DataFrame, catalog: DataFrame, match: str = "raw", earliest: tuple[str, ...] = ()) -> DataFrame:
     """``judge_holders`` for the eligible rows of every (run date, day offset) under ``catalog``."""
     rules = F.broadcast(catalog.select(*_RULE_COLUMNS))

@@ -23,8 +23,7 @@ def uncovered_subscribers(sources: Sources, catalog: DataFrame, policy: Policy =
     """
     stages = audience_stages(sources, catalog, EveryDay(tuple(catalog_offsets(catalog))), policy, store=True)
     step = ["run_date", "day_offset", "email"]
-    offsets = F.broadcast(catalog.select("segment_id", "day_offset"))
-    mailed = stages.judged.where(~F.col("is_excluded")).join(offsets, "segment_id").select(*step).distinct()
+    mailed = stages.judged.where(~F.col("is_excluded")).select(*step).distinct()
     eligible = stages.eligible.groupBy("activation_date", *step).agg(
         F.array_sort(F.collect_set("subscription_type")).alias("subscription_types"),
         F.array_sort(F.collect_set("product_code")).alias("product_codes"),

@@ -291,6 +291,6 @@ def loop_replay(
     ledger = initial_ledger
     if last_run is not None:
         ledger = led.upsert_ledger(initial_ledger, as_of[last_run], as_of[last_run], jobs.welcome)
-    outputs.ledger.take_over(ledger)
+    outputs.ledger.take_over(ledger, again=True)
     return result
 

@@ -38,9 +38,9 @@ class RunLedger:
         self.table = OutputTable(database, "run_ledger", _STORED, keys=("entry",))
         self.given = given
 
-    def take_over(self, ledger: DataFrame) -> None:
-        """Start with the rows of ``ledger``, unless a ledger is already kept here."""
-        if not self.table.exists():
+    def take_over(self, ledger: DataFrame, again: bool = False) -> None:
+        """Start with the rows of ``ledger``; if a ledger is already kept here, only with ``again``."""
+        if again or not self.table.exists():
             self.table.write(ledger.withColumn("entry", F.lit(_TAKEN_OVER)), [(_TAKEN_OVER,)])
 
     def read(self) -> DataFrame:

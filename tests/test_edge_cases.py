@@ -18,6 +18,7 @@ from cohortcast.operators import ledger as led
 from cohortcast.plans import daily
 from cohortcast.sources.local import local_frame
 from cohortcast.sources.tables import Sources
+from cohortcast.sources.warehouse import Database
 
 R = dt.date(2024, 1, 25)
 
@@ -195,11 +196,11 @@ def test_csv_round_trip_keeps_quotes_commas_newlines(spark):
     )
     final = aud.final_audience(src, c, local_frame(spark, [], schemas.SEED_RECIPIENTS), [R])
     ends = camp.endpoint_rows(final, c)
-    table = camp.export_table(spark, f"{out}/exports")
-    camp.export_endpoints(ends, table, local_frame(spark, [(R,)], "run_date date"))
-    back = camp.read_exports(table, c)
+    table = camp.export_table(Database(spark, out))
+    camp.export_endpoints(ends, table, camp.batch_slots(c, [R]))
+    back = camp.read_exports(table.read(), c)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, ends.collect()))
-    files = [os.path.join(dp, f) for dp, _, fs in os.walk(f"{out}/exports/data") for f in fs if f.endswith(".csv")]
+    files = [os.path.join(dp, f) for dp, _, fs in os.walk(f"{out}/exports") for f in fs if f.endswith(".csv")]
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as fh:
         text = fh.read()
@@ -211,11 +212,11 @@ def test_import_twice_leaves_registry_unchanged(spark):
     out = tempfile.mkdtemp(prefix="reg-", dir="/tmp")
     c = cat.default_catalog(spark)
     final = aud.final_audience(make_sources(spark), c, local_frame(spark, [], schemas.SEED_RECIPIENTS), [R])
-    table = camp.export_table(spark, f"{out}/exports")
-    camp.export_endpoints(camp.endpoint_rows(final, c), table, local_frame(spark, [(R,)], "run_date date"))
-    registry = camp.registry_table(spark, f"{out}/registry")
-    first = sorted(map(tuple, camp.import_endpoints(camp.read_exports(table, c), registry).collect()))
-    second = sorted(map(tuple, camp.import_endpoints(camp.read_exports(table, c), registry).collect()))
+    table = camp.export_table(Database(spark, out))
+    camp.export_endpoints(camp.endpoint_rows(final, c), table, camp.batch_slots(c, [R]))
+    registry = camp.registry_table(Database(spark, out))
+    first = sorted(map(tuple, camp.import_endpoints(camp.read_exports(table.read(), c), registry).collect()))
+    second = sorted(map(tuple, camp.import_endpoints(camp.read_exports(table.read(), c), registry).collect()))
     assert first == second and len(first) == 1
 
 
@@ -363,8 +364,8 @@ def test_export_can_spread_a_segment_over_files(spark, sf001):
     day = dt.date(2024, 2, 6)
     final = aud_ops.final_audience(tbl.load_sources(spark, sf001), c, tbl.load_seeds(spark, sf001), [day])
     ends = camp.endpoint_rows(final, c)
-    table = camp.export_table(spark, f"{out}/exports")
-    camp.export_endpoints(ends, table, local_frame(spark, [(day,)], "run_date date"), files_per_segment=3)
-    files = camp.exported_files(table).where(F.col("segment_id") == "a1").collect()
+    table = camp.export_table(Database(spark, out))
+    camp.export_endpoints(ends, table, camp.batch_slots(c, [day]), files_per_segment=3)
+    files = camp.exported_files(table.read()).where(F.col("segment_id") == "a1").collect()
     assert 1 < len(files) <= 3 and sum(r.n_rows for r in files) == ends.where(F.col("segment_id") == "a1").count()
-    assert sorted(map(tuple, camp.read_exports(table, c).collect())) == sorted(map(tuple, ends.collect()))
+    assert sorted(map(tuple, camp.read_exports(table.read(), c).collect())) == sorted(map(tuple, ends.collect()))
