@@ -30,8 +30,12 @@ def recommended_conf(shuffle_partitions: int = 2000, advisory_partition: str = "
 
 
 def build_session(app_name: str = "cohortcast", master: str | None = None, **overrides: str) -> SparkSession:
-    """A session with the recommended settings; keyword overrides win (use the full key)."""
-    builder = SparkSession.builder.appName(app_name)
+    """A session with the recommended settings; keyword overrides win (use the full key).
+
+    Its catalog is a Hive metastore, the one that the cluster's ``hive-site.xml`` names or else one in
+    the working folder, so that a job finds the tables and the ledger of earlier processes.
+    """
+    builder = SparkSession.builder.appName(app_name).enableHiveSupport()
     if master:
         builder = builder.master(master)
     for key, value in {**recommended_conf(), **overrides}.items():
