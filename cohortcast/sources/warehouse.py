@@ -105,7 +105,8 @@ class OutputTable:
 
     def read_folder(self, folder: str) -> DataFrame:
         """The rows of one write, whatever is published later."""
-        return self.spark.read.schema(self.schema).options(**self.options).format(self.fmt).load(folder)
+        rows = self.spark.read.schema(self.schema).options(**self.options).format(self.fmt).load(folder)
+        return rows.select(*[_name(f.name) for f in self.schema.fields])  # the reader puts keys last
 
     def write(
         self, df: DataFrame, slots: Sequence[tuple] = (), spread: Sequence | None = None, only: bool = False
