@@ -169,7 +169,7 @@ def audience_stages(
     kept = exclude_holders(ruled, holders, match) if holders is not None else ruled
     with_plans = days.expand(with_held_plans(suppressed, excluded)).join(rules, "day_offset")
     judged = with_plans.where(subscription_rule() & product_rule()).select(
-        "activation_date", "run_date", "day_offset", "segment_id", "email", "name", "n_lines", holds_excluded(match).alias("is_excluded")
+        "activation_date", "run_date", "day_offset", "segment_id", "raw_email", "email", "name", "n_lines", holds_excluded(match).alias("is_excluded")
     )
     recipients = (
         judged.where(~F.col("is_excluded"))
