@@ -83,25 +83,30 @@ def repeats(docs: DataFrame, size: int) -> DataFrame:
 
     A block needs its windows looked up only if its anchor also stands in other contexts, and
     then only in the first document of each context: later ones have the whole block from it.
-    Counts and minima are taken before and after each shuffle, so a passage that a third of all
-    documents share meets as one row per task; joins on such a passage can be split.
+    Minima are taken before and after each shuffle, so a passage that a third of all documents
+    share meets as one row per task. They are written before they are joined: Spark then sends
+    few ones to every task, and otherwise splits the rows of a frequent passage over many tasks,
+    which it can't do when the join takes over the partitioning of an aggregate.
     """
     blocks = materialize(_index(docs, size), "passage-blocks")
-    anchors = (
+    anchors = materialize(
         blocks.groupBy("anchor")
         .agg(F.min("id").alias("lo"), F.max("id").alias("hi"), (F.min("context") != F.max("context")).alias("mixed"))
         .where("lo < hi")
-        .select("anchor", "mixed")
+        .select("anchor", "mixed"),
+        "shared-anchors",
     )
     shared = materialize(blocks.join(anchors, "anchor"), "shared-blocks")
-    firsts = shared.groupBy("context").agg(F.min("id").alias("first"))
+    firsts = materialize(shared.groupBy("context").agg(F.min("id").alias("first")), "first-blocks")
     judged = materialize(
         shared.join(firsts, "context").where("id > first or mixed").select("id", "context", (F.col("id") > F.col("first")).alias("copied")),
         "judged-blocks",
     )
     open_blocks = judged.where("not copied").groupBy("id").agg(F.collect_list("context").alias("contexts"))
     windows = materialize(_windows(docs.join(open_blocks, "id"), size), "open-windows")
-    earliest = windows.groupBy("window").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
+    earliest = materialize(
+        windows.groupBy("window").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("window", "lo"), "shared-windows"
+    )
     found = judged.where("copied").select("id", "context", F.lit(None).cast("long").alias("window")).unionAll(
         windows.join(earliest, "window").where("id > lo").select("id", F.lit(None).cast("long"), "window")
     )
