@@ -68,9 +68,11 @@ def linked_fingerprints(prints: DataFrame, distance: int = 3) -> DataFrame:
 
     ``prints`` has one row per distinct fingerprint, with columns ``id`` and ``fingerprint``.
     Rows meet only where a table's key is equal, and the join itself tests the bits, so nothing
-    but links leaves it. A pair can come more than once, from several tables.
+    but links leaves it. A pair that meets in several tables comes from the first of them.
     """
     masks = [m - (1 << BITS if m >> BITS - 1 else 0) for m in covering_masks(distance)]
+    differing = F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))
+    first = F.array_position(F.array(*(differing.bitwiseAND(F.lit(m)) for m in masks)), F.lit(0).cast("long")) - 1
     keyed = prints.select(
         "id", "fingerprint", F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks))).alias("t", "key")
     )
@@ -81,7 +83,8 @@ def linked_fingerprints(prints: DataFrame, distance: int = 3) -> DataFrame:
             (F.col("x.t") == F.col("y.t"))
             & (F.col("x.key") == F.col("y.key"))
             & (F.col("x.id") < F.col("y.id"))
-            & (F.bit_count(F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))) <= distance),
+            & (F.bit_count(differing) <= distance)
+            & (F.col("x.t") == first),
         )
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     )
