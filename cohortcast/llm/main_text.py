@@ -25,7 +25,7 @@ from cohortcast.llm.rows import append_columns
 CONTENT = [
     ("article", ""), ("main", ""), ("div", "content"), ("div", "post-content"), ("div", "entry"), ("section", "story"),
     ("div", "article-body"), ("div", "main text"), ("div", "post"), ("div", "page body"), ("div", ""), ("section", ""),
-]
+]
 CHROME = {
     "links": [
         ("nav", ""), ("div", "menu"), ("ul", "navigation"), ("div", "nav-bar"), ("div", "breadcrumbs"), ("div", "tags"),
@@ -39,13 +39,13 @@ CHROME = {
         ("div", "disclaimer"),
     ],
     "comments": [("div", "comments"), ("section", "comments"), ("ol", "comment-list"), ("div", "replies"), ("div", "discussion"), ("div", "respond")],
-}
+}
 
 #: Other elements that articles set their text in; {0} is a paragraph, {1} its first word, {2} the rest.
 _FORMS = ["<p>{0}</p>"] * 12 + [
     "<ul><li>{0}</li></ul>", "<ol><li>{1}</li><li>{2}</li></ol>", "<blockquote>{0}</blockquote>", "<h2>{1}</h2><p>{2}</p>",
     "<table><tr><td>{1}</td><td>{2}</td></tr></table>", "<pre>{0}</pre>", "<div>{0}</div>", "<figure><figcaption>{0}</figcaption></figure>",
-]
+]
 
 _ARTICLE = re.compile(r"<article[^>]*>(.*)</article>", re.I | re.S)
 
@@ -126,7 +126,7 @@ def labelled_layouts(source: str, draw: random.Random) -> tuple[Page, list[bool]
 
     def part(kind: str) -> str:
         tag, name = draw.choice(CHROME[kind])
-        text = lambda: escape(draw.choice(texts)[: draw.choice([30, 120, 600])])
+        text = lambda: escape(draw.choice(texts)[: draw.choice([30, 120, 600])])
         if kind == "links":
             inner = "".join(f"<li><a href='/'>{text()[: draw.randint(2, 30)]}</a></li>" for _ in range(draw.randint(2, 8)))
             inner = inner if tag == "ul" else f"<ul>{inner}</ul>"

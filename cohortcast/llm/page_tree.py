@@ -23,7 +23,7 @@ HEAD = frozenset("base link meta".split())
 #: Elements that end an open element of the second set when they begin.
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
-}
+}
 _HOLDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
 
 _INSIDE = r"[^<]++|<(?!/?\2[\s/>])"  # of a hidden element, up to the next tag of its name

@@ -15,7 +15,7 @@ JOBS = [
     queries.near_duplicate_groups, queries.document_languages, queries.repeated_passage_removal, queries.benchmark_overlap_of_documents,
     queries.document_tokens, queries.document_licenses, queries.nearest_embeddings, queries.document_severity, queries.page_main_text,
     queries.document_quality, queries.whitened_embeddings, corpus_pipeline.pipeline,
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +53,7 @@ def seconds(work, *args) -> float:
 def test_long_texts_take_time_in_proportion():
     scanner = license_notices.Scanner(license_notices.PHRASES, license_notices.NOTICES)
     notice = b"released under the mit license by them ".split()
-    page = lambda n: "<div>" * n + "text" + "</section>" * n + "<li>x</li>" * n
+    page = lambda n: "<div>" * n + "text" + "</section>" * n + "<li>x</li>" * n
     for work, small, large in ((scanner.scan, notice * 4000, notice * 16_000), (read_page, page(8000), page(32_000))):
         assert seconds(work, large) < 9 * seconds(work, small) + 0.2
 

@@ -48,7 +48,7 @@ def test_languages_of_odd_rows(spark):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_items_match_all_windows(spark, block_bytes):
     stock = ["alpha", "beta", "the", "of", "é", "x1", "gamma"]
-    make = lambda n: " ".join(DRAW.choice(stock) for _ in range(n))
+    make = lambda n: " ".join(DRAW.choice(stock) for _ in range(n))
     items = [(i, make(n)) for i, n in enumerate([0, 1, 2, 3, 4, 5, 6, 9, 12])] + [(3, "the end"), (3, "the end"), (None, "alpha"), (50, None)]
     texts = [f"{make(5)}; {DRAW.choice(items[2:9])[1].upper()}! {make(9)}" for _ in range(40)] + ["the End", "unrelated words"]
     docs = with_odd_rows(documents(spark, texts))
