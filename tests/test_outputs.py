@@ -45,7 +45,7 @@ def test_rerun_hands_over_new_rows_only(spark):
     people = [(1, "ana", "N"), (2, "bea", "N")]
     first = run(spark, make_sources(spark, two, people, lines), out)
     second = run(spark, make_sources(spark, two, people, lines, bounces=["ana@x.com"]), out, force=True)
-    read = lambda r: {x["Address"] for x in spark.read.option("header", True).csv(r.export_folder).collect()}
+    read = lambda r: {x["Address"] for x in spark.read.option("header", True).csv(r.export_folder).collect()}
     assert read(first) == {"ana@x.com", "bea@x.com"} and read(second) == {"bea@x.com"}
     emptied = run(spark, make_sources(spark, two, people, lines, bounces=["ana@x.com", "bea@x.com"]), out, force=True)
     assert not glob.glob(f"{emptied.export_folder}/**/*.csv", recursive=True)

@@ -88,8 +88,8 @@ def test_consecutive_days_run_when_the_given_ledger_has_the_load(spark, sf0001,
         as_of = dt.datetime(2024, 5, day, 5, 16)
         loaded = F.when(F.col("job_name") == cat.UPSTREAM_JOB, F.lit(as_of - dt.timedelta(hours=1)).cast("timestamp_ntz"))
         given = ledger.withColumn("last_run_at", F.coalesce(loaded, F.col("last_run_at")))
-        one = lambda: daily.run_daily(spark, src, c, seeds, given, as_of, str(tmp_path / "one"))
-        both = lambda: daily.run_brands(spark, src, brands, seeds, given, as_of, str(tmp_path / "both"))
+        one = lambda: daily.run_daily(spark, src, c, seeds, given, as_of, str(tmp_path / "one"))
+        both = lambda: daily.run_brands(spark, src, brands, seeds, given, as_of, str(tmp_path / "both"))
         assert one().ran and not one().ran
         assert all(r.ran for r in both().values()) and not any(r.ran for r in both().values())
 
@@ -98,7 +98,7 @@ def test_masking_keeps_every_audience_size(spark, sf001, tmp_path):
     out = str(tmp_path / "copy")
     upkeep_jobs.masked_test_tables(spark, sf001, output=out)
     days = [dt.date(2024, 2, 6), dt.date(2024, 2, 7), dt.date(2024, 3, 1)]
-    sizes = lambda location: spark_rows(
+    sizes = lambda location: spark_rows(
         aud.all_segments(tables.load_sources(spark, location), cat.default_catalog(spark), days).groupBy("run_date", "segment_id").count()
     )
     assert sizes(Database(spark, out).name) == sizes(sf001)
@@ -114,7 +114,7 @@ def test_catalogs_swapped_or_equal(spark, sf001):
 
 
 def test_orders_as_they_were_delivered(spark, tmp_path):
-    row = lambda i, state, day=None: (i, state, "ACTIVO", "NUEVO", None, day and dt.datetime(2024, 1, day))
+    row = lambda i, state, day=None: (i, state, "ACTIVO", "NUEVO", None, day and dt.datetime(2024, 1, day))
     deliveries = [[row(1, "IP"), row(2, "CO", 3), row(2, "CO", 3)], [row(1, "CO", 9), row(2, "CO", 3)], [], [row(1, "CO", 9), row(3, "DR")]]
     days = [dt.date(2024, 1, n + 10) for n in range(4)]
     history = OrderHistory(Database(spark, str(tmp_path)))
