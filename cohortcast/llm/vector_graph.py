@@ -12,6 +12,22 @@ import numpy as np
 
 #: Searches start from this many vectors spread over the data.
 ENTRIES = 64
+# A place in a beam is one number that sorts by distance, then vector: the distance's bits, the
+# vector, and a last bit that says whether its edges were followed. Unused places sort last.
+_UNUSED = np.iinfo(np.int64).max
+
+
+def _places(distance: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    bits = np.maximum(distance, 0).astype(np.float32).view(np.int32).astype(np.int64)
+    return bits << 32 | ids.astype(np.int64) << 1
+
+
+def _side_by_side(row: np.ndarray, values: np.ndarray, rows: int, fill: int) -> np.ndarray:
+    """A table with the ``values`` of each of the ``rows``, which ``row`` gives in ascending order."""
+    count = np.bincount(row, minlength=rows)
+    table = np.full((rows, count.max(initial=0)), fill, values.dtype)
+    table[row, np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)] = values
+    return table
 
 
 def beam_search(x: np.ndarray, graph: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int, wide: int = 4) -> tuple[np.ndarray, np.ndarray]:
@@ -21,36 +37,33 @@ def beam_search(x: np.ndarray, graph: np.ndarray, entries: np.ndarray, queries:
     ends when the whole beam has been. Places beyond what was found hold -1 and infinity.
     """
     n, count = len(x), len(queries)
-    padded = np.vstack([x, np.zeros((1, x.shape[1]), x.dtype)])
-    seen = np.zeros((count, n + 1), bool)
-    seen[:, n] = seen[:, entries] = True
-    ids = np.full((count, max(beam, len(entries))), n)
-    far = np.full(ids.shape, np.inf, np.float32)
-    ids[:, : len(entries)], far[:, : len(entries)] = entries, 1 - queries @ x[entries].T
-    order = np.argsort(far, axis=1, kind="stable")[:, :beam]
-    ids, far = np.take_along_axis(ids, order, 1), np.take_along_axis(far, order, 1)
-    fresh = ids < n
+    seen = np.zeros((count, n), bool)
+    seen[:, entries] = True
+    seen = seen.ravel()
+    best = np.full((count, beam), _UNUSED)
+    first = np.sort(_places(1 - queries @ x[entries].T, entries), axis=1)[:, :beam]
+    best[:, : first.shape[1]] = first
     active = np.arange(count)
     while len(active):
-        rows = np.arange(len(active))[:, None]
-        now_ids, now_far, now_fresh = ids[active], far[active], fresh[active]
-        at = np.argsort(~now_fresh, axis=1, kind="stable")[:, :wide]
-        from_ids = np.where(now_fresh[rows, at], now_ids[rows, at], n)
-        now_fresh[rows, at] = False
-        near = np.where(from_ids[:, :, None] < n, graph[np.minimum(from_ids, n - 1)], -1).reshape(len(active), -1)
-        near = np.sort(np.where(near < 0, n, near), axis=1)
-        known = seen[active[:, None], near]
-        known[:, 1:] |= near[:, 1:] == near[:, :-1]
-        seen[active[:, None], near] = True
-        distance = 1 - np.einsum("qmd,qd->qm", padded[near], queries[active])
-        distance[known] = np.inf
-        all_far = np.hstack([now_far, distance])
-        best = np.argsort(all_far, axis=1, kind="stable")[:, :beam]
-        far[active] = np.take_along_axis(all_far, best, 1)
-        ids[active] = np.take_along_axis(np.hstack([now_ids, near]), best, 1)
-        fresh[active] = np.take_along_axis(np.hstack([now_fresh, ~known]), best, 1) & np.isfinite(far[active])
-        active = active[fresh[active].any(axis=1)]
-    return np.where(np.isfinite(far), ids, -1), far
+        now = best[active]
+        ahead = now & 1 == 0
+        ahead &= np.cumsum(ahead, axis=1) <= wide
+        row, at = np.nonzero(ahead)
+        near = graph[(now[row, at] & 0xFFFFFFFF) >> 1]
+        now[row, at] |= 1
+        pair = (active[row, None] * n + near)[near >= 0]
+        pair = np.sort(pair[~seen[pair]])
+        pair = pair[np.diff(pair, prepend=-1) > 0]
+        seen[pair] = True
+        query, near = np.divmod(pair, n)
+        found = _places(1 - np.einsum("md,md->m", x[near], queries[query]), near)
+        row = np.searchsorted(active, query)
+        now = np.hstack([now, _side_by_side(row, found, len(active), _UNUSED)])
+        now.sort(axis=1)
+        best[active] = now[:, :beam]
+        active = active[(now[:, :beam] & 1 == 0).any(axis=1)]
+    far = (best >> 32).astype(np.int32).view(np.float32)
+    return np.where(best == _UNUSED, -1, (best & 0xFFFFFFFF) >> 1), np.where(best == _UNUSED, np.inf, far)
 
 
 def robust_prune(x: np.ndarray, near: np.ndarray, distance: np.ndarray, degree: int, slack: float) -> np.ndarray:
@@ -58,7 +71,7 @@ def robust_prune(x: np.ndarray, near: np.ndarray, distance: np.ndarray, degree:
     kept = np.full((len(near), degree), -1, np.int32)
     rows = np.arange(len(near))
     vectors = x[np.maximum(near, 0)]
-    between = 1 - vectors @ vectors.transpose(0, 2, 1)
+    between = slack * slack * (1 - vectors @ vectors.transpose(0, 2, 1))
     alive = near >= 0
     for i in range(degree):
         pick = alive.argmax(axis=1)
@@ -66,23 +79,27 @@ def robust_prune(x: np.ndarray, near: np.ndarray, distance: np.ndarray, degree:
         if not some.any():
             break
         kept[some, i] = near[rows, pick][some]
-        alive &= slack * slack * between[rows, pick] > distance
+        alive &= between[rows, pick] > distance
         alive[rows, pick] = False
     return kept
 
 
-def build_graph(x: np.ndarray, degree: int = 24, beam: int = 64, slack: float = 1.2, batch: int = 512, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Out-edges of every vector (-1 where it has fewer than ``degree``), and the entry vectors."""
+def build_graph(x: np.ndarray, degree: int = 24, beam: int = 48, slack: float = 1.2, batch: int = 512, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Out-edges of every vector (-1 fills up), and the entry vectors.
+
+    A vector gets up to ``degree`` edges when it is put in. Later ones may add half as many again
+    before its edges are pruned back to ``degree``.
+    """
     n = len(x)
     order = np.random.default_rng(seed).permutation(n)
-    entries, graph = order[:ENTRIES], np.full((n, degree), -1, np.int32)
+    entries, graph = order[:ENTRIES], np.full((n, degree + degree // 2), -1, np.int32)
     done = 0
     while done < n:
         new = order[done : done + min(batch, max(ENTRIES, done))]
         near, distance = beam_search(x, graph, entries, x[new], beam)
         own = near == new[:, None]
         near, distance = np.where(own, -1, near), np.where(own, np.inf, distance)
-        graph[new] = robust_prune(x, near, distance, degree, slack)
+        graph[new, :degree] = robust_prune(x, near, distance, degree, slack)
         _link_back(x, graph, new, degree, slack)
         done += len(new)
     return graph, entries
@@ -90,24 +107,23 @@ def build_graph(x: np.ndarray, degree: int = 24, beam: int = 64, slack: float =
 
 def _link_back(x: np.ndarray, graph: np.ndarray, new: np.ndarray, degree: int, slack: float) -> None:
     """Give the neighbours of the new vectors edges back to them, pruning where there are too many."""
-    source, target = np.repeat(new, degree), graph[new].ravel()
+    source, target = np.repeat(new, degree), graph[new, :degree].ravel()
     source, target = source[target >= 0], target[target >= 0]
     distance = 1 - np.einsum("nd,nd->n", x[source], x[target])
     order = np.lexsort((distance, target))
-    source, target = source[order], target[order]
-    nodes, first, count = np.unique(target, return_index=True, return_counts=True)
-    rank = np.arange(len(target)) - np.repeat(first, count)
-    incoming = np.full((len(nodes), degree), -1)
-    fits = rank < degree
-    incoming[np.repeat(np.arange(len(nodes)), count)[fits], rank[fits]] = source[fits]
+    nodes, node = np.unique(target[order], return_inverse=True)
+    incoming = _side_by_side(node, source[order], len(nodes), -1)[:, :degree]
+    known = graph[nodes]
+    for i in range(incoming.shape[1]):  # an edge that is there already
+        incoming[(known == incoming[:, i : i + 1]).any(axis=1), i] = -1
+    both = -np.sort(-np.hstack([known, incoming]), axis=1)
+    full = (both >= 0).sum(axis=1) > graph.shape[1]
+    graph[nodes[~full]] = both[~full, : graph.shape[1]]
+    nodes, both = nodes[full], both[full]
     for i in range(0, len(nodes), 1024):
-        at = nodes[i : i + 1024]
-        known = graph[at]
-        more = np.where((incoming[i : i + 1024, :, None] == known[:, None, :]).any(axis=2), -1, incoming[i : i + 1024])
-        near = np.hstack([known, more])
+        at, near = nodes[i : i + 1024], both[i : i + 1024]
         far = np.where(near >= 0, 1 - np.einsum("nmd,nd->nm", x[np.maximum(near, 0)], x[at]), np.inf)
         by = np.argsort(far, axis=1, kind="stable")
         near, far = np.take_along_axis(near, by, 1), np.take_along_axis(far, by, 1)
-        full = (near >= 0).sum(axis=1) > degree
-        graph[at[~full]] = near[~full, :degree]
-        graph[at[full]] = robust_prune(x, near[full], far[full], degree, slack)
+        graph[at] = -1
+        graph[at, :degree] = robust_prune(x, near, far, degree, slack)
