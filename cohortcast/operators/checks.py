@@ -12,12 +12,13 @@ from cohortcast.functions.text import export_clean, greeting_name
 from cohortcast.operators.audience import catalog_offsets, joined_lines, segment_rows
 from cohortcast.operators.selection import EveryDay, suppress
 from cohortcast.sources.locations import materialize
+from cohortcast.sources.partitions import spread
 from cohortcast.sources.tables import Sources
 
 
 def _rows_per_id(df: DataFrame, column: str) -> DataFrame:
-    """Per value of ``column`` its rows and its distinct rows; equal rows are counted before they move."""
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Per value of ``column`` its rows and its distinct rows, from one shuffle that the joins on it use too."""
+    distinct = spread(df, column).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     return distinct.groupBy(F.col(column).alias("id")).agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
 
 
