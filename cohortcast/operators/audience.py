@@ -38,6 +38,7 @@ from cohortcast.operators.selection import (
     valid_contacts,
 )
 from cohortcast.sources.locations import materialize
+from cohortcast.sources.partitions import spread
 from cohortcast.sources.tables import Sources
 
 _RULE_COLUMNS = [
@@ -98,7 +99,7 @@ def joined_lines(
         .select("order_id", "subscription_type", activation_date.alias("activation_date"), *carry)
     )
     lines = brand_lines(sources.order_lines, policy).select("order_id", "recipient_id", "product_code")
-    cohort = lines.join(orders, "order_id")
+    cohort = spread(lines, "order_id").join(orders, "order_id")
     if aggregate:
         cohort = cohort.groupBy("activation_date", "recipient_id", "subscription_type", "product_code", *carry).agg(
             F.count(F.lit(1)).alias("n_lines")
@@ -189,7 +190,7 @@ def with_held_plans(rows: DataFrame, plans: list[str]) -> DataFrame:
     follows groups by activation day and address as well. An address that very many share is
     spread over its activation days.
     """
-    placed = rows.repartition("activation_date", "email")
+    placed = spread(rows, "activation_date", "email")
     if not plans:
         return placed.withColumn("held", F.array().cast("array<struct<product_code:string,subscription_type:string>>"))
     plan = F.when(F.col("product_code").isin(plans), F.struct("product_code", "subscription_type"))

@@ -29,3 +29,7 @@ def stored(spark):
 
 def test_audit_is_shared(spark, sf001):
     assert tasks(upkeep_jobs.source_integrity_audit(spark, sf001).where("problem = 'repeated_line'")) > 1
+
+
+def test_audience_is_shared(spark, sf001):
+    assert tasks(aud.all_segments(tables.load_sources(spark, sf001), cat.default_catalog(spark), DATES)) > 1
