@@ -12,6 +12,7 @@ from cohortcast import catalog as cat
 from cohortcast import schemas
 from cohortcast.plans import daily
 from cohortcast.sources import tables
+from cohortcast.sources.partitions import spread
 from cohortcast.sources.warehouse import Database, replace_tables
 
 #: The column each table is joined by. Tables bucketed by it are joined where they lie.
@@ -53,7 +54,7 @@ def table_sizes(loaded: dict[str, DataFrame]) -> DataFrame:
 
     def sizes(name: str, df: DataFrame) -> DataFrame:
         n = F.col("count")
-        counted = df.groupBy(*df.columns).count().agg(F.sum(n).alias("n"), F.sum(n - 1).alias("again"))
+        counted = spread(df, *df.columns).groupBy(*df.columns).count().agg(F.sum(n).alias("n"), F.sum(n - 1).alias("again"))
         zero = F.lit(0).cast("long")
         return counted.select(F.lit(name).alias("table_name"), F.coalesce("n", zero).alias("n_rows"), F.coalesce("again", zero).alias("n_repeats"))
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cohortcast.sources.local import local_frame
+from cohortcast.sources.partitions import task_count
 
 
 def _text(value: str) -> str:
@@ -177,13 +178,15 @@ def replace_tables(database: Database, tables: dict[str, DataFrame], buckets: di
     All are written, each to a new table, before the first name changes: names are views of the
     newest table, so a load that stops part way shows in none of them. ``buckets`` gives the number
     of buckets and the column that a table is bucketed by, which joins on that column then use.
+    Several tasks write a bucket where the session has more shuffle partitions than buckets.
     """
     made = {}
     for name, df in tables.items():
         folder = database.new_folder(name)
         made[name] = f"{name}_{folder.rsplit('/', 1)[1].replace('-', '_')}"
         n, column = buckets[name]
-        df.repartition(n, column).write.bucketBy(n, column).option("path", folder).saveAsTable(database.table(made[name]))
+        writers = n * -(-task_count(df) // n)  # a multiple, so that no task has rows of two buckets
+        df.repartition(writers, column).write.bucketBy(n, column).option("path", folder).saveAsTable(database.table(made[name]))
     for name, table in made.items():
         database.spark.sql(f"CREATE OR REPLACE VIEW {database.table(name)} AS SELECT * FROM {database.table(table)}")
         database.spark.catalog.refreshTable(database.table(name))

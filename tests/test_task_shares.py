@@ -33,3 +33,11 @@ def test_audit_is_shared(spark, sf001):
 
 def test_audience_is_shared(spark, sf001):
     assert tasks(aud.all_segments(tables.load_sources(spark, sf001), cat.default_catalog(spark), DATES)) > 1
+
+
+def test_buckets_are_written_by_several_tasks(spark, sf001, tmp_path):
+    database = Database(spark, str(tmp_path / "warehouse"))
+    lines = tables.load_sources(spark, sf001).order_lines
+    replace_tables(database, {"order_lines": lines}, {"order_lines": (2, "order_id")})
+    loaded = spark.table(database.table("order_lines"))
+    assert tasks(loaded, F.input_file_name) > 2 and loaded.count() == lines.count()
