@@ -41,3 +41,8 @@ def test_buckets_are_written_by_several_tasks(spark, sf001, tmp_path):
     replace_tables(database, {"order_lines": lines}, {"order_lines": (2, "order_id")})
     loaded = spark.table(database.table("order_lines"))
     assert tasks(loaded, F.input_file_name) > 2 and loaded.count() == lines.count()
+
+
+def test_backfilled_recipients_are_shared(spark, sf001):
+    final = aud.final_audience(tables.load_sources(spark, sf001), cat.default_catalog(spark), tables.load_seeds(spark, sf001), DATES)
+    assert tasks(final.where("NOT is_seed"), F.input_file_name) > 1
