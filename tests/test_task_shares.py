@@ -46,3 +46,9 @@ def test_buckets_are_written_by_several_tasks(spark, sf001, tmp_path):
 def test_backfilled_recipients_are_shared(spark, sf001):
     final = aud.final_audience(tables.load_sources(spark, sf001), cat.default_catalog(spark), tables.load_seeds(spark, sf001), DATES)
     assert tasks(final.where("NOT is_seed"), F.input_file_name) > 1
+
+
+def test_recipients_before_fallback_are_shared(spark, sf001):
+    seeds = tables.load_seeds(spark, sf001)
+    final = aud.final_audience(tables.load_sources(spark, sf001), cat.default_catalog(spark), seeds, DATES, stored=False)
+    assert tasks(final.where("NOT is_seed")) > 1
