@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortcast.catalog import DEFAULT_POLICY, Policy, product_rule, seed_recipients, subscription_rule
+from cohortcast.catalog import DEFAULT_POLICY, Policy, list_rule, product_rule, seed_recipients, subscription_rule
 from cohortcast.functions.text import greeting_name, normalize_email
 from cohortcast.operators.selection import (
     CohortDays,
@@ -207,6 +207,42 @@ def holds_excluded(match: str = "raw") -> Column:
     )
 
 
+def plan_held(*more: str) -> Column:
+    """What an address holds by one row: plan, subscription type, and whether its raw form is the normal one."""
+    return F.struct("subscription_type", "product_code", (F.col("raw_email") == F.col("email")).alias("is_normal"), *more)
+
+
+def mails_by(rule: Column, plan: Column, plans: Column) -> Column:
+    """Whether a segment's ``rule`` (a struct of catalog columns) mails an address by ``plan``, one of the
+    ``plans`` it holds from its activation day. Exclusion is judged on raw addresses, as by ``holds_excluded``."""
+
+    def fits(p: Column) -> Column:
+        return list_rule(p["subscription_type"], rule["subscription_in"], rule["subscription_not_in"])
+
+    excluded = F.exists(plans, lambda p: F.coalesce(p["product_code"] == rule["exclude_product"], F.lit(False)) & fits(p))
+    return fits(plan) & list_rule(plan["product_code"], rule["product_in"], rule["product_not_in"]) & ~(plan["is_normal"] & excluded)
+
+
+def mails(rule: Column, plans: Column) -> Column:
+    """Whether ``rule`` mails an address by any of its ``plans``."""
+    return F.exists(plans, lambda plan: mails_by(rule, plan, plans))
+
+
+def address_days(sources: Sources, offsets: list[int], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row per activation day and eligible address, with the distinct ``plans`` it holds from that day.
+
+    All steps that follow the day can be judged from this row, so nothing is moved for them.
+    """
+    rows = suppress(joined_lines(sources, EveryDay(tuple(offsets)), policy), sources.hard_bounces, keep_at=F.col("n_lines") > 0)
+    held = rows.select("activation_date", "email", plan_held().alias("plan"))
+    return spread(held, "activation_date", "email").groupBy("activation_date", "email").agg(F.collect_set("plan").alias("plans"))
+
+
+def rules_by(catalog: DataFrame, *by: str) -> DataFrame:
+    """The catalog's rules, as a list for each value of ``by``."""
+    return catalog.groupBy(*by).agg(F.collect_list(F.struct(*_RULE_COLUMNS)).alias("rules"))
+
+
 def segment_rows(eligible: DataFrame, catalog: DataFrame, match: str = "raw", earliest: tuple[str, ...] = ()) -> DataFrame:
     """``judge_holders`` for the eligible rows of every (run date, day offset) under ``catalog``."""
     rules = F.broadcast(catalog.select(*_RULE_COLUMNS))

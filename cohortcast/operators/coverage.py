@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.catalog import DEFAULT_POLICY, Policy, subscription_rule
 from cohortcast.functions.text import normalize_email
-from cohortcast.operators.audience import audience_stages, catalog_offsets, excluded_plans, joined_lines, judge_holders
+from cohortcast.operators.audience import (
+    address_days,
+    catalog_offsets,
+    excluded_plans,
+    joined_lines,
+    judge_holders,
+    mails,
+    rules_by,
+)
 from cohortcast.operators.components import connected_components
 from cohortcast.operators.selection import EveryDay
 from cohortcast.sources.tables import Sources
@@ -21,17 +29,16 @@ def uncovered_subscribers(sources: Sources, catalog: DataFrame, policy: Policy =
     Either no segment's rules fit their plans and subscription types, which are listed, or an
     exclusion removed them. A step is a day offset; its segments are variants of one another.
     """
-    stages = audience_stages(sources, catalog, EveryDay(tuple(catalog_offsets(catalog))), policy, store=True)
-    step = ["run_date", "day_offset", "email"]
-    mailed = stages.judged.where(~F.col("is_excluded")).select(*step).distinct()
-    eligible = stages.eligible.groupBy("activation_date", *step).agg(
-        F.array_sort(F.collect_set("subscription_type")).alias("subscription_types"),
-        F.array_sort(F.collect_set("product_code")).alias("product_codes"),
-    )
-    return eligible.join(mailed, step, "left_anti").select(
-        "activation_date", "day_offset", "email", "subscription_types", "product_codes"
+    steps = F.broadcast(rules_by(catalog, "day_offset"))
+    missed = address_days(sources, catalog_offsets(catalog), policy).crossJoin(steps).where(
+        ~F.exists("rules", lambda rule: mails(rule, F.col("plans")))
     )
 
+    def values(column: str) -> Column:
+        return F.array_sort(F.array_distinct(F.filter(F.col("plans")[column], lambda v: v.isNotNull()))).alias(column + "s")
+
+    return missed.select("activation_date", "day_offset", "email", values("subscription_type"), values("product_code"))
+
 
 def bounce_attribution(
     sources: Sources,

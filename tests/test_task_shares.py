@@ -52,3 +52,10 @@ def test_recipients_before_fallback_are_shared(spark, sf001):
     seeds = tables.load_seeds(spark, sf001)
     final = aud.final_audience(tables.load_sources(spark, sf001), cat.default_catalog(spark), seeds, DATES, stored=False)
     assert tasks(final.where("NOT is_seed")) > 1
+
+
+@pytest.mark.parametrize("job", [coverage_jobs.uncovered_subscribers])
+def test_steps_are_judged_without_stored_rows(spark, sf001, job):
+    before = stored(spark)
+    job(spark, sf001).count()
+    assert stored(spark) == before
