@@ -54,6 +54,12 @@ def test_recipients_before_fallback_are_shared(spark, sf001):
     assert tasks(final.where("NOT is_seed")) > 1
 
 
+def test_steps_after_activation_days_are_shared(spark, sf001):
+    catalog = cat.default_catalog(spark)
+    days = days_after(spark, DATES, aud.catalog_offsets(catalog))
+    assert tasks(aud.all_segments(tables.load_sources(spark, sf001), catalog, days)) > 1
+
+
 @pytest.mark.parametrize("job", [coverage_jobs.uncovered_subscribers])
 def test_steps_are_judged_without_stored_rows(spark, sf001, job):
     before = stored(spark)
