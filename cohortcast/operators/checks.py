@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.catalog import DEFAULT_POLICY, Policy
 from cohortcast.functions.text import export_clean, greeting_name
-from cohortcast.operators.audience import catalog_offsets, joined_lines, segment_rows
+from cohortcast.operators.audience import catalog_offsets, joined_lines, mails, mails_by, plan_held, rules_by, segment_rows
 from cohortcast.operators.selection import EveryDay, suppress
 from cohortcast.sources.locations import materialize
 from cohortcast.sources.partitions import spread
@@ -80,14 +80,22 @@ def late_order_catchup(sources: Sources, catalog: DataFrame, policy: Policy = DE
     mail is missed if the full tables have an address in a segment in which the orders that had
     arrived by the run date don't; the day is that of the first order that would have led to it.
     """
-    eligible = _eligible(sources, catalog_offsets(catalog), policy, carry=("arrived_on",))
-    slot = ["run_date", "segment_id", "email"]
-    due = segment_rows(eligible, catalog, earliest=("arrived_on",)).where("NOT is_excluded")
-    mailed = segment_rows(eligible.where("arrived_on <= run_date"), catalog).where("NOT is_excluded").select(*slot).distinct()
-    recipients = due.groupBy(*slot, "name", "together").agg(F.min("arrived_on").alias("arrived_on"))
-    return recipients.join(mailed, slot, "left_anti").select(
-        "run_date", "segment_id", "email", greeting_name("name").alias("greeting"), "arrived_on"
+    days = EveryDay(tuple(catalog_offsets(catalog)))
+    rows = suppress(joined_lines(sources, days, policy, carry=("arrived_on",)), sources.hard_bounces, keep_at=F.col("n_lines") > 0)
+    held = spread(rows.select("activation_date", "email", "name", plan_held("arrived_on").alias("plan")), "activation_date", "email")
+    plans = F.collect_set("plan").over(Window.partitionBy("activation_date", "email"))
+    known = F.filter("plans", lambda p: p["arrived_on"] <= F.col("run_date"))
+    # Only an address with a late order can have missed a mail.
+    late = held.withColumn("plans", plans).where(F.exists("plans", lambda p: F.coalesce(p["arrived_on"] > F.col("activation_date"), F.lit(True))))
+    missed = (
+        late.crossJoin(F.broadcast(rules_by(catalog, "segment_id", "day_offset")))
+        .withColumn("run_date", F.date_add("activation_date", F.col("day_offset")))
+        .where(~F.exists("rules", lambda rule: mails(rule, known)))
+        .where(F.exists("rules", lambda rule: mails_by(rule, F.col("plan"), F.col("plans"))))
     )
+    # the activation date follows from run date and segment; with it, rows are where they have to be
+    recipients = missed.groupBy("activation_date", "email", "run_date", "segment_id", "name").agg(F.min("plan.arrived_on").alias("arrived_on"))
+    return recipients.select("run_date", "segment_id", "email", greeting_name("name").alias("greeting"), "arrived_on")
 
 
 def bounce_recovery(sources: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -65,3 +65,10 @@ def test_steps_are_judged_without_stored_rows(spark, sf001, job):
     before = stored(spark)
     job(spark, sf001).count()
     assert stored(spark) == before
+
+
+def test_late_orders_are_found_without_stored_rows(spark, sf001):
+    before, sources = stored(spark), tables.load_sources(spark, sf001)
+    orders = sources.subscription_orders.withColumn("arrived_on", F.date_add(F.to_date("activated_at"), 3))
+    late = tables.Sources(**(sources.tables() | {"subscription_orders": orders}))
+    assert checks.late_order_catchup(late, cat.default_catalog(spark)).count() > 0 and stored(spark) == before
