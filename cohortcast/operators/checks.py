@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortcast.catalog import DEFAULT_POLICY, Policy
 from cohortcast.functions.text import export_clean, greeting_name
-from cohortcast.operators.audience import catalog_offsets, joined_lines, mails, mails_by, plan_held, rules_by, segment_rows
+from cohortcast.operators.audience import address_days, catalog_offsets, joined_lines, mails, mails_by, plan_held, rules_by
 from cohortcast.operators.selection import EveryDay, suppress
-from cohortcast.sources.locations import materialize
 from cohortcast.sources.partitions import spread
 from cohortcast.sources.tables import Sources
 
@@ -52,24 +51,28 @@ def source_integrity(sources: Sources) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _eligible(sources: Sources, offsets: list[int], policy: Policy, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Eligible rows of every run date on which anyone is due, from one stored pass over the tables."""
-    days = EveryDay(tuple(offsets))
-    rows = joined_lines(sources, days, policy, carry=carry)
-    return days.expand(materialize(suppress(rows, sources.hard_bounces, keep_at=F.col("n_lines") > 0), "eligible-rows"))
-
-
 def catalog_change(sources: Sources, current: DataFrame, new: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Who gets a step only under one of two catalogs, on any run date: run_date, segment_id, email,
-    change ('added' by the new one or 'removed')."""
+    change ('added' by the new one or 'removed').
+
+    A segment that keeps its day offset is compared address by address. Only those that one catalog
+    moves to another day, where a mail may just follow another activation, are matched by run date.
+    """
     offsets = sorted({*catalog_offsets(current), *catalog_offsets(new)})
-    eligible = _eligible(sources, offsets, policy)
-    both = [
-        segment_rows(eligible, catalog).where("NOT is_excluded").select("run_date", "segment_id", "email", F.lit(is_new).alias("is_new"))
-        for catalog, is_new in ((current, False), (new, True))
-    ]
-    per_address = both[0].unionAll(both[1]).groupBy("run_date", "segment_id", "email")
-    changed = per_address.agg(F.min("is_new").alias("only_new"), F.max("is_new").alias("in_new")).where("only_new = in_new")
+    slot = ["segment_id", "day_offset"]
+    was, becomes = (rules_by(c, *slot).withColumnRenamed("rules", name) for c, name in ((current, "was"), (new, "becomes")))
+    moved = F.size(F.collect_set("day_offset").over(Window.partitionBy("segment_id"))) > 1
+    rules = was.join(becomes, slot, "full").withColumn("is_moved", moved)
+
+    def mailed(rules: str) -> Column:
+        return F.coalesce(F.exists(rules, lambda rule: mails(rule, F.col("plans"))), F.lit(False))
+
+    judged = address_days(sources, offsets, policy).crossJoin(F.broadcast(rules)).select(
+        F.date_add("activation_date", F.col("day_offset")).alias("run_date"), "segment_id", "email", "is_moved",
+        mailed("was").alias("in_old"), mailed("becomes").alias("in_new"),
+    )
+    per_address = judged.where((F.col("in_old") != F.col("in_new")) | F.col("is_moved")).groupBy("run_date", "segment_id", "email")
+    changed = per_address.agg(F.max("in_old").alias("in_old"), F.max("in_new").alias("in_new")).where("in_old != in_new")
     return changed.select("run_date", "segment_id", "email", F.when(F.col("in_new"), "added").otherwise("removed").alias("change"))
 
 

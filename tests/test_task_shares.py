@@ -60,7 +60,7 @@ def test_steps_after_activation_days_are_shared(spark, sf001):
     assert tasks(aud.all_segments(tables.load_sources(spark, sf001), catalog, days)) > 1
 
 
-@pytest.mark.parametrize("job", [coverage_jobs.uncovered_subscribers])
+@pytest.mark.parametrize("job", [coverage_jobs.uncovered_subscribers, upkeep_jobs.catalog_change_preview])
 def test_steps_are_judged_without_stored_rows(spark, sf001, job):
     before = stored(spark)
     job(spark, sf001).count()
@@ -72,3 +72,14 @@ def test_late_orders_are_found_without_stored_rows(spark, sf001):
     orders = sources.subscription_orders.withColumn("arrived_on", F.date_add(F.to_date("activated_at"), 3))
     late = tables.Sources(**(sources.tables() | {"subscription_orders": orders}))
     assert checks.late_order_catchup(late, cat.default_catalog(spark)).count() > 0 and stored(spark) == before
+
+
+def test_a_step_moved_to_another_day(spark, sf0001):
+    sources, current = tables.load_sources(spark, sf0001), cat.default_catalog(spark)
+    new = current.withColumn("day_offset", F.when(F.col("segment_id") == "b3", 4).otherwise(F.col("day_offset")))
+    slot = ["run_date", "segment_id", "email"]
+    was, becomes = (
+        {tuple(r) for r in aud.all_segments(sources, c, EveryDay(tuple(aud.catalog_offsets(c)))).select(*slot).collect()} for c in (current, new)
+    )
+    found = {tuple(r) for r in checks.catalog_change(sources, current, new).collect()}
+    assert found == {(*r, "removed") for r in was - becomes} | {(*r, "added") for r in becomes - was} and found
