@@ -93,7 +93,8 @@ def join_contact_subscriber(spark: SparkSession, location: str) -> DataFrame:
 def join_contact_line(spark: SparkSession, location: str) -> DataFrame:
     """Contacts with the order lines delivered to them, whoever bought them."""
     src = _sources(spark, location)
-    c, lines = src.contacts, src.order_lines
+    # only the contacts of a task are held in memory; a recipient's lines may be very many
+    c, lines = src.contacts.hint("shuffle_hash"), src.order_lines
     return c.join(lines, c["subscriber_id"] == lines["recipient_id"]).select(
         c["subscriber_id"], c["email"], lines["order_id"], lines["product"], lines["product_code"]
     )

@@ -60,6 +60,11 @@ def test_steps_after_activation_days_are_shared(spark, sf001):
     assert tasks(aud.all_segments(tables.load_sources(spark, sf001), catalog, days)) > 1
 
 
+def test_only_contacts_are_held_in_memory(spark, sf001, capsys):
+    audience_jobs.join_contact_line(spark, sf001).explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("job", [coverage_jobs.uncovered_subscribers, upkeep_jobs.catalog_change_preview])
 def test_steps_are_judged_without_stored_rows(spark, sf001, job):
     before = stored(spark)
