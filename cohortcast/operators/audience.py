@@ -70,9 +70,7 @@ def _as_dates(run_dates: dt.date | list[dt.date] | tuple[dt.date, ...]) -> list[
 
 def reachable_people(sources: Sources, policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
     """Primary contacts with a valid address and eligible subscribers, with the columns kept."""
-    contacts = primary_contacts(valid_contacts(sources.contacts), policy).select(
-        "subscriber_id", F.col("email").alias("raw_email"), normalize_email("email").alias("email")
-    )
+    contacts = primary_contacts(valid_contacts(sources.contacts), policy).select("subscriber_id", F.col("email").alias("raw_email"))
     people = eligible_subscribers(sources.subscribers, policy).select("subscriber_id", "name")
     return contacts, people
 
@@ -108,7 +106,8 @@ def joined_lines(
         cohort = cohort.withColumn("n_lines", F.lit(1).cast("long"))
     contacts, people = reachable_people(sources, policy)
     with_contacts = cohort.join(contacts, cohort["recipient_id"] == contacts["subscriber_id"]).drop("recipient_id")
-    return with_contacts.join(people, "subscriber_id")
+    # normalized only now, so that the joins move each address once
+    return with_contacts.join(people, "subscriber_id").withColumn("email", normalize_email("raw_email"))
 
 
 @dataclass(frozen=True)

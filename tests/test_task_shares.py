@@ -88,3 +88,8 @@ def test_a_step_moved_to_another_day(spark, sf0001):
     )
     found = {tuple(r) for r in checks.catalog_change(sources, current, new).collect()}
     assert found == {(*r, "removed") for r in was - becomes} | {(*r, "added") for r in becomes - was} and found
+
+
+def test_joins_move_each_address_once(spark, sf0001):
+    contacts, _ = aud.reachable_people(tables.load_sources(spark, sf0001))
+    assert contacts.columns == ["subscriber_id", "raw_email"]
