@@ -15,7 +15,8 @@ from cohortcast.sources import tables
 from cohortcast.sources.partitions import spread
 from cohortcast.sources.warehouse import Database, replace_tables
 
-#: The column each table is joined by. Tables bucketed by it are joined where they lie.
+#: The column each table is joined by. Tables bucketed by it can be joined where they lie;
+#: audiences deal out lines and orders anew, so that no task has to hold a whole bucket.
 BUCKETED_BY = {
     "contacts": "subscriber_id",
     "subscribers": "subscriber_id",

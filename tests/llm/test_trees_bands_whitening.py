@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -133,13 +134,18 @@ def test_whitening_with_equal_few_or_no_variances(spark, tmp_path):
     assert whitened(spark, [[1.0, 2.0]] * 3, tmp_path / "same") == [] == whitened(spark, [None], tmp_path / "none")
 
 
+def exact_determinant(m):
+    """By expansion along the first row, in whole numbers: floats round the last digits of large coefficients."""
+    return 1 if not len(m) else sum((-1) ** j * m[0, j] * exact_determinant(np.delete(m[1:], j, axis=1)) for j in range(len(m)))
+
+
 @pytest.mark.parametrize("size", [1, 2, 7])
 def test_exact_polynomials(spark, size):
     draw = np.random.default_rng(size)
     a = draw.integers(-9, 9, (size, size + 1))
     matrix = (a @ a.T).astype(object)
     found = whitening.characteristic_polynomial(spark, matrix)
-    assert found == [int(round(c)) for c in np.poly(matrix.astype(float))]
+    assert found == [(-1) ** k * sum(exact_determinant(matrix[np.ix_(c, c)]) for c in combinations(range(size), k)) for k in range(size + 1)]
 
 
 def test_quality_of_whole_tables(spark, odd):
