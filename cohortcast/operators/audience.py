@@ -102,6 +102,8 @@ def joined_lines(
         cohort = cohort.groupBy("activation_date", "recipient_id", "subscription_type", "product_code", *carry).agg(
             F.count(F.lit(1)).alias("n_lines")
         )
+        # for both joins that follow; uncollapsed lines are left to Spark, which splits those of a large account
+        cohort = spread(cohort, "recipient_id")
     else:
         cohort = cohort.withColumn("n_lines", F.lit(1).cast("long"))
     contacts, people = reachable_people(sources, policy)

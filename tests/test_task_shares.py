@@ -10,7 +10,7 @@ from cohortcast import catalog as cat
 from cohortcast.jobs import audience_jobs, coverage_jobs, upkeep_jobs
 from cohortcast.operators import audience as aud
 from cohortcast.operators import checks
-from cohortcast.operators.selection import EveryDay, date_range, days_after
+from cohortcast.operators.selection import EveryDay, cohort_days, date_range, days_after
 from cohortcast.sources import tables
 from cohortcast.sources.locations import shared_folder
 from cohortcast.sources.warehouse import Database, replace_tables
@@ -48,6 +48,11 @@ def test_backfilled_recipients_are_shared(spark, sf001):
     assert tasks(final.where("NOT is_seed"), F.input_file_name) > 1
 
 
+def test_contacts_are_joined_by_all_tasks(spark, sf001):
+    sources, catalog = tables.load_sources(spark, sf001), cat.default_catalog(spark)
+    assert tasks(aud.joined_lines(sources, cohort_days(spark, DATES, aud.catalog_offsets(catalog)))) > 1
+
+
 def test_recipients_before_fallback_are_shared(spark, sf001):
     seeds = tables.load_seeds(spark, sf001)
     final = aud.final_audience(tables.load_sources(spark, sf001), cat.default_catalog(spark), seeds, DATES, stored=False)
