@@ -17,6 +17,7 @@ from cohortcast.catalog import DEFAULT_POLICY, Policy
 from cohortcast.functions.clock import ntz_literal
 from cohortcast.functions.text import matches_like, normalize_email, valid_email
 from cohortcast.sources.local import local_frame
+from cohortcast.sources.partitions import spread
 
 
 def valid_contacts(contacts: DataFrame) -> DataFrame:
@@ -118,6 +119,11 @@ def days_after(spark: SparkSession, activation_dates: list[dt.date], offsets: li
     return _cohort(spark, [(a + dt.timedelta(days=int(n)), int(n), a) for a in activation_dates for n in sorted(set(offsets))])
 
 
+def _listed(destinations: DataFrame) -> DataFrame:
+    """Each bounced ``_destination`` once. A list too long to broadcast is matched by all shuffle partitions."""
+    return spread(destinations.where(F.col("_destination").isNotNull()), "_destination").distinct()
+
+
 def suppress(
     df: DataFrame,
     bounces: DataFrame,
@@ -143,7 +149,7 @@ def suppress(
     dest = bounces.select(F.col("destination").alias("_destination"))
     if normalize:
         dest = dest.select(normalize_email("_destination").alias("_destination"))
-    listed = dest.where(F.col("_destination").isNotNull()).distinct()
+    listed = _listed(dest)
     match = F.col(column) == F.col("_destination")
     if keep_at is not None:
         match = match & keep_at
@@ -162,7 +168,7 @@ def suppress(
 def mark_bounced(df: DataFrame, bounces: DataFrame, column: str = "email") -> DataFrame:
     """``df`` with ``is_bounced``: whether ``suppress`` would drop the row. ``column`` has no NULL."""
     dest = bounces.select(F.col("destination").alias("_destination"))
-    listed = dest.where(F.col("_destination").isNotNull()).distinct()
+    listed = _listed(dest)
     has_null = dest.agg(F.coalesce(F.max(F.col("_destination").isNull()), F.lit(False))).scalar()
     return (
         df.join(listed, F.col(column) == F.col("_destination"), "left")

@@ -10,7 +10,7 @@ from cohortcast import catalog as cat
 from cohortcast.jobs import audience_jobs, coverage_jobs, upkeep_jobs
 from cohortcast.operators import audience as aud
 from cohortcast.operators import checks
-from cohortcast.operators.selection import EveryDay, cohort_days, date_range, days_after
+from cohortcast.operators.selection import EveryDay, cohort_days, date_range, days_after, mark_bounced, suppress
 from cohortcast.sources import tables
 from cohortcast.sources.locations import shared_folder
 from cohortcast.sources.warehouse import Database, replace_tables
@@ -53,6 +53,17 @@ def test_contacts_are_joined_by_all_tasks(spark, sf001):
     assert tasks(aud.joined_lines(sources, cohort_days(spark, DATES, aud.catalog_offsets(catalog)))) > 1
 
 
+def test_long_bounce_lists_are_matched_by_all_tasks(spark, sf001):
+    sources, threshold = tables.load_sources(spark, sf001), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        assert tasks(suppress(sources.contacts, sources.hard_bounces)) > 1
+        assert tasks(mark_bounced(sources.contacts, sources.hard_bounces).where("is_bounced")) > 1
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_recipients_before_fallback_are_shared(spark, sf001):
     seeds = tables.load_seeds(spark, sf001)
     final = aud.final_audience(tables.load_sources(spark, sf001), cat.default_catalog(spark), seeds, DATES, stored=False)
