@@ -48,9 +48,10 @@ def test_backfilled_recipients_are_shared(spark, sf001):
     assert tasks(final.where("NOT is_seed"), F.input_file_name) > 1
 
 
-def test_contacts_are_joined_by_all_tasks(spark, sf001):
+@pytest.mark.parametrize("days", [cohort_days, days_after])
+def test_contacts_are_joined_by_all_tasks(spark, sf001, days):
     sources, catalog = tables.load_sources(spark, sf001), cat.default_catalog(spark)
-    assert tasks(aud.joined_lines(sources, cohort_days(spark, DATES, aud.catalog_offsets(catalog)))) > 1
+    assert tasks(aud.joined_lines(sources, days(spark, DATES, aud.catalog_offsets(catalog)))) > 1
 
 
 def test_long_bounce_lists_are_matched_by_all_tasks(spark, sf001):
