@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cohortcast.sources.local import local_frame
-from cohortcast.sources.partitions import task_count
+from cohortcast.sources.partitions import share, task_count
 
 
 def _text(value: str) -> str:
@@ -109,7 +109,12 @@ class OutputTable:
         return rows.select(*[_name(f.name) for f in self.schema.fields])  # the reader puts keys last
 
     def write(
-        self, df: DataFrame, slots: Sequence[tuple] = (), spread: Sequence | None = None, only: bool = False
+        self,
+        df: DataFrame,
+        slots: Sequence[tuple] = (),
+        spread: Sequence | None = None,
+        only: bool = False,
+        sizes: dict | None = None,
     ) -> str:
         """Replace the partitions ``slots`` (tuples of key values; the whole table without keys) by
         the rows of ``df``, which may hold no others. Returns the folder written.
@@ -117,12 +122,16 @@ class OutputTable:
         Slots without rows become empty. With ``only``, other partitions that share a slot's first
         key go as well. ``spread`` (column names or expressions) puts equal rows in one task, for
         one file per folder; otherwise rows are balanced, so that a slot with an outsized share of
-        them is split.
+        them is split. A task sorts its rows by slot, and balancing gives it Spark's advisory size,
+        which takes many times that in memory. Large writes therefore name the ``sizes`` of their
+        slots (rows by value of the first key, or numbers in proportion), which bound a task's rows.
         """
         folder = self.database.new_folder(self.name)
         rows = df.select(*[_name(f.name) for f in self.schema.fields])
         if spread:
             rows = rows.repartition(*spread)
+        elif sizes:
+            rows = share(rows, self.keys[0], sizes)
         elif self.keys:
             rows = rows.hint("rebalance", *self.keys)
         rows.write.options(**self.options).format(self.fmt).partitionBy(*self.keys).save(folder)

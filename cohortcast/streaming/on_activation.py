@@ -12,6 +12,7 @@ judged at arrival rather than afresh on the send day.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,10 @@ def _planned_table(spark: SparkSession, out: str) -> OutputTable:
     return OutputTable(Database(spark, out), "planned_audience", _PLANNED, keys=("activation_date",))
 
 
+def _orders_by_day(orders: DataFrame) -> Counter:
+    return Counter(dict(map(tuple, orders.groupBy("activation_date").count().collect())))
+
+
 def plan_on_activation(
     spark: SparkSession,
     sources: Sources,
@@ -54,15 +59,19 @@ def plan_on_activation(
         new = live_orders(batch).where(dated).withColumns(
             {"batch_id": F.lit(epoch_id).cast("long"), "activation_date": F.to_date("activated_at")}
         )
-        days = [r[0] for r in new.select("activation_date").distinct().collect()]
-        if not days:
+        sizes = _orders_by_day(new)
+        if not sizes:
             return
+        days = list(sizes)
         before = arrived.read().where(F.col("activation_date").isin(days) & (F.col("batch_id") != epoch_id))
-        stored = arrived.read_folder(arrived.write(before.unionByName(new), [(day,) for day in days]))
+        sizes += _orders_by_day(before)
+        slots = [(day,) for day in days]
+        stored = arrived.read_folder(arrived.write(before.unionByName(new), slots, sizes=sizes))
         now = replace(sources, subscription_orders=stored.drop("batch_id", "activation_date"))
         audience = aud.all_segments(now, catalog, days_after(spark, days, offsets)).join(steps, "segment_id")
         activated = F.date_sub("run_date", F.col("day_offset"))
-        planned.write(audience.withColumn("activation_date", activated), [(day,) for day in days])
+        # a day has a few recipients for each of its orders
+        planned.write(audience.withColumn("activation_date", activated), slots, sizes=sizes)
 
     orders = read_feed(spark, feed_path, schemas.SUBSCRIPTION_ORDERS, max_files_per_trigger)
     return (

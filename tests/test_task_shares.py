@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortcast import catalog as cat
-from cohortcast.jobs import audience_jobs, coverage_jobs, upkeep_jobs
+from cohortcast.jobs import audience_jobs, coverage_jobs, stream_jobs, upkeep_jobs
 from cohortcast.operators import audience as aud
 from cohortcast.operators import checks
 from cohortcast.operators.selection import EveryDay, cohort_days, date_range, days_after, mark_bounced, suppress
-from cohortcast.sources import tables
+from cohortcast.sources import partitions, tables
 from cohortcast.sources.locations import shared_folder
 from cohortcast.sources.warehouse import Database, replace_tables
 
@@ -110,3 +110,26 @@ def test_a_step_moved_to_another_day(spark, sf0001):
 def test_joins_move_each_address_once(spark, sf0001):
     contacts, _ = aud.reachable_people(tables.load_sources(spark, sf0001))
     assert contacts.columns == ["subscriber_id", "raw_email"]
+
+
+def written_by_task(df):
+    """Rows that each task wrote, by the number in its files' names."""
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    return [n for _, n in df.groupBy(task.alias("task")).count().collect()]
+
+
+def test_a_large_slot_is_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    rows = spark.range(2000).select("id", F.when(F.col("id") < 1500, "a").otherwise(F.col("id").cast("string").substr(1, 2)).alias("slot"))
+    sizes = dict(map(tuple, rows.groupBy("slot").count().collect()))
+    shared = partitions.share(rows, "slot", sizes)
+    by_task = [n for _, n in shared.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(by_task) == 20 and max(by_task) < 150 and sorted(shared.collect()) == sorted(rows.collect())
+
+
+def test_tasks_write_a_bounded_number_of_arrived_orders(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    out = str(tmp_path / "planned")
+    planned = written_by_task(stream_jobs.audience_on_activation(spark, sf0001, out))
+    orders = written_by_task(spark.table(Database(spark, out).table("arrived_orders")))
+    assert max(orders) < 150 and len(planned) > 8 and max(planned) < sum(planned) / 4
